@@ -131,7 +131,7 @@ def age_at(birthday: str | Column, as_of: str, malformed: int = -1) -> Column:
     b = col(birthday)
     pattern = r"^([0-9]+)-([0-9]{2})-([0-9]{2})$"
     ok = b.rlike(pattern)
-    year = F.regexp_extract(b, pattern, 1).cast("bigint")
+    year = F.regexp_extract(b, pattern, 1).try_cast("bigint")
     month_day = F.concat(F.regexp_extract(b, pattern, 2), F.lit("-"),
                          F.regexp_extract(b, pattern, 3))
     as_of_year = int(as_of[:4])
