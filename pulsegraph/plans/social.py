@@ -125,14 +125,14 @@ def rec_hit_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over views named like the tables.
-ACTIVE_USERS_SQL = """
+_ACTIVE_FOLLOWS_SQL = """
 active AS (SELECT DISTINCT uid AS user_id FROM login_log
            WHERE login_time >= 1748707200000 AND uid >= 1075),
 fl AS (SELECT DISTINCT leader_id, follower_id FROM follow_edges WHERE leader_id <> follower_id)
 """
 
 SIMILAR_USERS_SQL = f"""
-WITH {ACTIVE_USERS_SQL},
+WITH {_ACTIVE_FOLLOWS_SQL},
 e AS (SELECT * FROM fl WHERE leader_id IN (SELECT user_id FROM active)),
 p AS (SELECT x.leader_id AS a, y.leader_id AS b, count(*) AS common
       FROM e x JOIN e y ON x.follower_id = y.follower_id AND x.leader_id <> y.leader_id
@@ -142,7 +142,7 @@ SELECT a AS user_id, b AS similar_id, common FROM r WHERE rn <= 200
 """
 
 ALSO_FOLLOWED_RECS_SQL = f"""
-WITH {ACTIVE_USERS_SQL},
+WITH {_ACTIVE_FOLLOWS_SQL},
 fb AS (SELECT try_cast(json_extract_string(line, '$.id') AS BIGINT) AS user_id,
               json_extract_string(line, '$.action') AS action,
               CAST(json_extract(line, '$.candidates') AS VARCHAR[]) AS candidates
