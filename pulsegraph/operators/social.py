@@ -251,22 +251,30 @@ def rerank_users(candidates: DataFrame, profile: DataFrame, followee_prof: DataF
 
 def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
              run_id: str | None = None, max_rounds: int = 500,
-             steps_per_round: int = 4) -> DataFrame:
+             steps_per_round: int = 8) -> DataFrame:
     """Unnormalised PageRank over follower -> leader edges.
 
     ``r(v) = reset + (1 - reset) * sum(r(u) / outdegree(u))`` iterated until
-    no rank changes by more than ``tol`` in one step. Every
-    ``steps_per_round`` steps the ranks are written to the shared state
-    folder, which cuts the lineage and lets a restarted run resume.
+    no rank changes by more than ``tol`` in one step. Each step is cached in
+    memory; every ``steps_per_round`` steps the ranks are written to the
+    shared state folder, which cuts the lineage and lets a restarted run
+    resume, so a lost executor costs at most that many steps.
     """
     edges = (follow_edges.select(F.col("follower_id").alias("src"), F.col("leader_id").alias("dst"))
              .where(F.col("src") != F.col("dst")).distinct())
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).cache()
+    vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
+    # Each vertex also gets a zero-weight edge to itself that carries its
+    # current rank, so one join per step yields both the contributions and
+    # the previous rank (and keeps vertices without in-edges).
+    weighted = (edges.join(outdeg, "src")
+                .select("src", "dst", (1.0 / F.col("deg")).alias("w"), F.lit(False).alias("own"))
+                .unionByName(vertices.select(F.col("v").alias("src"), F.col("v").alias("dst"),
+                                             F.lit(0.0).alias("w"), F.lit(True).alias("own")))
+                .cache())
     store = RoundStore(follow_edges.sparkSession, "pagerank", run_id)
     last = store.last_complete()
     if last is None:
-        vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
         ranks = store.write(0, vertices.withColumn("rank", F.lit(reset)))
         n = 0
     else:
@@ -275,17 +283,26 @@ def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
         while True:
             if n >= max_rounds:
                 raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
+            cached = []
             new = ranks
+            delta = None
             for _ in range(steps_per_round):
-                prev = new.select("v", "rank")
-                contrib = (weighted.join(prev.withColumnRenamed("v", "src"), "src")
-                           .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-                new_rank = F.lit(reset) + (1 - reset) * F.coalesce("s", F.lit(0.0))
-                new = (prev.join(contrib, "v", "left")
-                       .select("v", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")))
-            n += 1
+                prev = new.select(F.col("v").alias("src"), "rank")
+                summed = (weighted.join(prev, "src")
+                          .groupBy(F.col("dst").alias("v"))
+                          .agg(F.sum(F.col("rank") * F.col("w")).alias("s"),
+                               F.max(F.when(F.col("own"), F.col("rank"))).alias("old")))
+                new_rank = F.lit(reset) + (1 - reset) * F.col("s")
+                new = summed.select("v", new_rank.alias("rank"),
+                                    F.abs(new_rank - F.col("old")).alias("delta")).persist()
+                cached.append(new)
+                delta = new.agg(F.max("delta")).first()[0]
+                n += 1
+                if delta is None or delta <= tol:
+                    break
             new = store.write(n, new)
-            delta = new.agg(F.max("delta")).first()[0]
+            for c in cached:
+                c.unpersist()
             ranks = new.select("v", "rank")
             if delta is None or delta <= tol:
                 return ranks.select(F.col("v").alias("user_id"), "rank")
