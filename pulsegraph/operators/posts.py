@@ -145,7 +145,8 @@ def nearby_posts(neighbours: DataFrame, posts: DataFrame, likes: DataFrame, foll
     cards = card_posts(posts).select("post_id")
     liked = likes.select(F.col("user_id").alias("neighbour_id"), "post_id").distinct().join(cards, "post_id")
     cands = nb.join(liked, "neighbour_id").select("user_id", "post_id").distinct().join(like_counts(likes), "post_id")
-    return top_k(cands, ["user_id"], [F.col("likes").desc(), F.col("post_id")], k)
+    return top_k(cands, ["user_id"], [F.col("likes").desc(), F.col("post_id")], k) \
+        .select("user_id", "post_id", "likes")
 
 
 # ------------------------------------------------------ similar users ----
