@@ -179,6 +179,43 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
     return out if rank_col else out.drop(name)
 
 
+def pair_within_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str,
+                       right_id: str, chunk_rows: int = 2000) -> DataFrame:
+    """Equi-join ``left`` and ``right`` on ``keys`` (all pairs of rows that
+    share a group), splitting large groups so that no task pairs a whole
+    large group.
+
+    A group with ``n`` rows on the left is cut into ``s = ceil(n /
+    chunk_rows)`` chunks on each side by a hash of the row's id; every left
+    chunk meets every right chunk in its own task, so a group holding a
+    third of all rows becomes ``s * s`` tasks of ``chunk_rows ** 2`` pairs
+    each. Small groups (``s = 1``) are joined as they are.
+    """
+    keys = list(keys)
+    parts = (left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+             .select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk_rows)).cast("int").alias("_s")))
+    lhs = (left.join(parts, keys)
+           .withColumn("_ca", F.pmod(F.xxhash64(left_id), F.col("_s")).cast("int"))
+           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+           .drop("_s"))
+    rhs = (right.join(parts, keys)
+           .withColumn("_cb", F.pmod(F.xxhash64(right_id), F.col("_s")).cast("int"))
+           .withColumn("_ca", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+           .drop("_s"))
+    return lhs.join(rhs, keys + ["_ca", "_cb"]).drop("_ca", "_cb")
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Inner join on low-cardinality ``keys`` (such as gender) where each key
+    holds a large share of ``big``: ``big`` rows are spread over ``buckets``
+    by a hash of all their columns and ``small`` is repeated once per
+    bucket, so one key's rows are joined by many tasks."""
+    keys = list(keys)
+    b = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)).cast("int"))
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return b.join(s, keys + ["_salt"]).drop("_salt")
+
+
 # ------------------------------------------------------------ entities ----
 
 def distinct_follows(follow_edges: DataFrame, drop_self: bool = True) -> DataFrame:

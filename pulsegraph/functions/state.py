@@ -6,13 +6,14 @@ round is complete once its ``_SUCCESS`` marker exists, so a stopped run that
 is restarted with the same ``run_id`` resumes after its last complete round,
 and lineage never grows past one round.
 
-Incremental daily jobs keep one snapshot folder per run key; a snapshot is
-written to a fresh folder and becomes visible only through its marker, so a
+Incremental daily jobs keep one snapshot folder per run key; every write is
+a new version folder that becomes visible only through its marker, so a
 failed run can simply be redone.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,13 @@ class RoundStore:
 
 
 class SnapshotStore:
-    """Keyed snapshots (one per run key, e.g. a day) of a carried state."""
+    """Keyed snapshots (one per run key, e.g. a day) of a carried state.
+
+    Every write of a key goes to a new version folder under ``run=<key>``;
+    a version counts only once Spark's commit has written its ``_SUCCESS``
+    marker, and readers take the newest complete version. A failed or
+    repeated run therefore never damages the state another run reads.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -91,21 +98,32 @@ class SnapshotStore:
     def _key_path(self, key: str) -> str:
         return f"{self.path}/run={key}"
 
+    def _versions(self, key: str) -> list[str]:
+        base = self._key_path(key)
+        return [name for name in list_children(self.spark, base)
+                if name.startswith("v=") and path_exists(self.spark, f"{base}/{name}/_SUCCESS")]
+
     def keys(self) -> list[str]:
         return [name.split("=", 1)[1] for name in list_children(self.spark, self.path)
-                if name.startswith("run=")
-                and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
+                if name.startswith("run=") and self._versions(name.split("=", 1)[1])]
 
     def latest_before(self, key: str) -> str | None:
         earlier = [k for k in self.keys() if k < key]
         return max(earlier) if earlier else None
 
+    def location(self, key: str) -> str:
+        """Folder of the newest complete version of ``key``."""
+        versions = self._versions(key)
+        if not versions:
+            raise FileNotFoundError(f"no complete snapshot for {key!r} under {self.path}")
+        return f"{self._key_path(key)}/{max(versions)}"
+
     def read(self, key: str) -> DataFrame:
-        return self.spark.read.parquet(self._key_path(key))
+        return self.spark.read.parquet(self.location(key))
 
     def write(self, key: str, df: DataFrame) -> DataFrame:
-        """Write the state of run ``key``; Spark's commit protocol publishes the
-        folder with its ``_SUCCESS`` marker only when every task succeeded."""
-        path = self._key_path(key)
-        df.write.mode("overwrite").parquet(path)
+        """Write the state of run ``key`` as a new version and return it."""
+        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._key_path(key)}/{version}"
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, is_real, local_date,
-                                         norm_text, top_k)
+                                         norm_text, salted_join, top_k)
 
 
 def gender_goals(members: DataFrame, accounts: DataFrame, min_members: int = 30,
@@ -27,12 +27,13 @@ def gender_goal_recs(members: DataFrame, accounts: DataFrame, assigned: DataFram
                      min_id: int = REAL_USER_MIN_ID) -> DataFrame:
     """Every goal assigned to a real user's gender that they have not joined.
 
-    The assigned goals are at most one row per goal, a catalogue-sized table,
-    so it is broadcast.
+    Gender has very few values, so each one holds a large share of all
+    users; the join is salted so one gender's users are spread over many
+    tasks.
     """
     users = (accounts.where(is_real("user_id", min_id))
              .select("user_id", norm_text("gender").alias("gender")).where(F.col("gender").isNotNull()))
-    recs = users.join(F.broadcast(assigned.select("goal_id", "gender")), "gender")
+    recs = salted_join(users, assigned.select("goal_id", "gender"), ["gender"])
     return recs.join(members.select("user_id", "goal_id"), ["user_id", "goal_id"], "left_anti") \
         .select("user_id", "goal_id", "gender")
 

@@ -64,7 +64,7 @@ def approx_step_quantiles(totals: DataFrame, qs=(0.1, 0.25, 0.5, 0.75, 0.9, 0.99
     arr = totals.agg(F.percentile_approx("total", list(qs), accuracy).alias("v"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     return arr.select(F.posexplode("v").alias("i", "steps")).select(
-        qarr.getItem(F.col("i")).alias("q"), F.col("steps").cast("bigint"))
+        F.element_at(qarr, F.col("i") + 1).alias("q"), F.col("steps").cast("bigint"))
 
 
 def calories_burned(activity: DataFrame, week: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, is_real, norm_text,
-                                         top_k, ts_lit, utc_instant)
+                                         pair_within_groups, top_k, ts_lit, utc_instant)
 
 
 def like_counts(likes: DataFrame, name: str = "likes") -> DataFrame:
@@ -118,7 +118,10 @@ def _deg(c):
 
 def nearby_users(positions: DataFrame, radius: float = 10000.0) -> DataFrame:
     """Ordered pairs of users in the same 0.1-degree cell closer than
-    ``radius`` metres. ``positions``: user_id, lat, lon (non-null)."""
+    ``radius`` metres. ``positions``: user_id, lat, lon (non-null).
+
+    A crowded cell (a city centre) is split into chunk pairs so its pairs
+    are spread over many tasks."""
     cells = positions.select("user_id", "lat", "lon",
                              (F.col("lat") * 10).cast("bigint").alias("cx"),
                              (F.col("lon") * 10).cast("bigint").alias("cy"))
@@ -129,7 +132,8 @@ def nearby_users(positions: DataFrame, radius: float = 10000.0) -> DataFrame:
               + F.cos(_deg("lat1")) * F.cos(_deg("lat2")) * F.cos(_deg("lon1") - _deg("lon2")))
     clamped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cosang))
     metres = F.round(F.degrees(F.acos(clamped)) * 60 * 1.1515 * 1609.344).cast("bigint")
-    return (a.join(b, ["cx", "cy"]).where(F.col("user_id") != F.col("neighbour_id"))
+    return (pair_within_groups(a, b, ["cx", "cy"], "user_id", "neighbour_id")
+            .where(F.col("user_id") != F.col("neighbour_id"))
             .select("user_id", "neighbour_id", metres.alias("metres"))
             .where(F.col("metres") < radius))
 
@@ -210,7 +214,7 @@ def tag_good_posts(posts: DataFrame, likes: DataFrame, min_posts: int = 100, ski
         .where(F.col("tag_id").isNotNull())
     hot = (post_tags.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > min_posts)
            .select("tag_id"))
-    cands = (post_tags.where(F.col("type") == "card").join(F.broadcast(hot), "tag_id")
+    cands = (post_tags.where(F.col("type") == "card").join(hot, "tag_id", "left_semi")
              .join(like_counts(likes), "post_id"))
     ranked = top_k(cands, ["tag_id"], [F.col("likes").desc(), F.col("post_id")], skip + k, rank_col="rank")
     return ranked.where(F.col("rank") > skip).select("tag_id", "post_id", "rank", "likes")
@@ -261,7 +265,7 @@ def hot_posts_by_category(scores: DataFrame, posts: DataFrame, topics: DataFrame
         .select(F.col("topic_id").alias("tag_id"), "parent_id")
     tagged = (posts.select("post_id", F.explode(F.array_distinct("tag_ids")).alias("tag_id"))
               .join(scores.select("post_id", "owner_id", "decayed"), "post_id")
-              .join(F.broadcast(parents), "tag_id"))
+              .join(parents, "tag_id"))
     return top_k(tagged, ["parent_id"], [F.col("decayed").desc(), F.col("post_id"), F.col("tag_id")], k) \
         .select("parent_id", "tag_id", "post_id", "owner_id", "decayed")
 
@@ -314,18 +318,34 @@ def als_training_ratings(likes: DataFrame, posts: DataFrame, accounts: DataFrame
 
 
 def als_candidates(likes: DataFrame, posts: DataFrame, min_likes: int = 5,
-                   min_id: int = REAL_USER_MIN_ID) -> DataFrame:
+                   min_id: int = REAL_USER_MIN_ID, users: DataFrame | None = None,
+                   items: DataFrame | None = None) -> DataFrame:
     """Popular posts carrying a tag the user has used on their own posts, for
-    every user with a like."""
+    every user with a like (optionally only ``users`` and ``items``, each a
+    one-column DataFrame of ids).
+
+    Users meet posts through a join on tag, split for crowded tags. A pair
+    that shares several tags is kept only from its smallest shared tag, so
+    each (user, post) comes out once without a shuffle to remove repeats.
+    """
     real = likes.where(is_real("user_id", min_id)).select("user_id", "post_id").distinct()
     popular = real.groupBy("post_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_likes)
-    post_tags = posts.select("post_id", "owner_id", F.explode(F.array_distinct("tag_ids")).alias("tag_id")) \
-        .where(F.col("tag_id").isNotNull())
-    user_tags = post_tags.select(F.col("owner_id").alias("user_id"), "tag_id").distinct()
+    if items is not None:
+        popular = popular.join(items.select("post_id"), "post_id", "left_semi")
+    tag_sets = posts.select("post_id", "owner_id",
+                            F.array_distinct(F.filter("tag_ids", lambda x: x.isNotNull())).alias("tags"))
     likers = likes.select("user_id").distinct()
-    popular_tags = post_tags.join(popular.select("post_id"), "post_id", "left_semi").select("post_id", "tag_id")
-    return (likers.join(user_tags, "user_id").join(popular_tags, "tag_id")
-            .select("user_id", "post_id").distinct())
+    if users is not None:
+        likers = likers.join(users.select("user_id"), "user_id", "left_semi")
+    user_tags = (tag_sets.select(F.col("owner_id").alias("user_id"), F.explode("tags").alias("tag_id"))
+                 .join(likers, "user_id", "left_semi")
+                 .groupBy("user_id").agg(F.array_sort(F.collect_set("tag_id")).alias("utags")))
+    by_user = user_tags.select("user_id", F.explode("utags").alias("tag_id"), "utags")
+    by_post = (tag_sets.join(popular.select("post_id"), "post_id", "left_semi")
+               .select("post_id", F.explode("tags").alias("tag_id"), F.col("tags").alias("ptags")))
+    pairs = pair_within_groups(by_user, by_post, ["tag_id"], "user_id", "post_id")
+    first_shared = F.array_min(F.array_intersect("utags", "ptags"))
+    return pairs.where(F.col("tag_id") == first_shared).select("user_id", "post_id")
 
 
 def dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Edges are ``(leader_id, follower_id)``: the follower follows the leader.
 Pair counts are built by a self-join on the follower and aggregated with
-map-side partial counts; adaptive skew splitting handles followers who
-follow very many leaders. Per-user top-k cuts use ranked lists joined on
+map-side partial counts; a follower who follows very many leaders is split
+into chunk pairs so that no task enumerates all of that follower's pairs. Per-user top-k cuts use ranked lists joined on
 ``(group, rank)`` so no user ever meets a whole large group.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, age_at, is_real,
-                                         strict_gender, top_k)
+                                         pair_within_groups, strict_gender, top_k)
 from pulsegraph.functions.state import RoundStore
 
 
@@ -28,7 +28,7 @@ def common_follower_pairs(follows: DataFrame, leaders: DataFrame) -> DataFrame:
     e = follows.join(leaders.withColumnRenamed("user_id", "leader_id"), "leader_id", "left_semi")
     a = e.select(F.col("follower_id"), F.col("leader_id").alias("a"))
     b = e.select(F.col("follower_id"), F.col("leader_id").alias("b"))
-    return (a.join(b, "follower_id").where(F.col("a") != F.col("b"))
+    return (pair_within_groups(a, b, ["follower_id"], "a", "b").where(F.col("a") != F.col("b"))
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")))
 
 
@@ -279,6 +279,11 @@ def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
         n = 0
     else:
         ranks, n = store.read(last), last
+        if "delta" in ranks.columns:
+            done = ranks.agg(F.max("delta")).first()[0]
+            if done is None or done <= tol:
+                weighted.unpersist()
+                return ranks.select(F.col("v").alias("user_id"), "rank")
     try:
         while True:
             if n >= max_rounds:
