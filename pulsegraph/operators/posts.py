@@ -321,8 +321,12 @@ def als_candidates(likes: DataFrame, posts: DataFrame, min_likes: int = 5,
                    min_id: int = REAL_USER_MIN_ID, users: DataFrame | None = None,
                    items: DataFrame | None = None) -> DataFrame:
     """Popular posts carrying a tag the user has used on their own posts, for
-    every user with a like (optionally only ``users`` and ``items``, each a
-    one-column DataFrame of ids).
+    every user with a like.
+
+    ``users`` (keyed by ``user_id``) and ``items`` (keyed by ``post_id``)
+    optionally limit the candidates to their ids; their other columns are
+    carried into every candidate row, which lets a scorer attach per-user
+    and per-post data before the pairs are expanded.
 
     Users meet posts through a join on tag, split for crowded tags. A pair
     that shares several tags is kept only from its smallest shared tag, so
@@ -330,42 +334,51 @@ def als_candidates(likes: DataFrame, posts: DataFrame, min_likes: int = 5,
     """
     real = likes.where(is_real("user_id", min_id)).select("user_id", "post_id").distinct()
     popular = real.groupBy("post_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_likes)
-    if items is not None:
-        popular = popular.join(items.select("post_id"), "post_id", "left_semi")
     tag_sets = posts.select("post_id", "owner_id",
                             F.array_distinct(F.filter("tag_ids", lambda x: x.isNotNull())).alias("tags"))
     likers = likes.select("user_id").distinct()
-    if users is not None:
-        likers = likers.join(users.select("user_id"), "user_id", "left_semi")
     user_tags = (tag_sets.select(F.col("owner_id").alias("user_id"), F.explode("tags").alias("tag_id"))
                  .join(likers, "user_id", "left_semi")
                  .groupBy("user_id").agg(F.array_sort(F.collect_set("tag_id")).alias("utags")))
-    by_user = user_tags.select("user_id", F.explode("utags").alias("tag_id"), "utags")
+    if users is not None:
+        user_tags = user_tags.join(users, "user_id")
+    by_user = user_tags.select("*", F.explode("utags").alias("tag_id"))
+    # each post row carries its tags smaller than the join tag (few, since
+    # posts carry few tags)
+    sorted_tags = F.array_sort("tags")
     by_post = (tag_sets.join(popular.select("post_id"), "post_id", "left_semi")
-               .select("post_id", F.explode("tags").alias("tag_id"), F.col("tags").alias("ptags")))
+               .select("post_id", F.posexplode(sorted_tags).alias("i", "tag_id"), sorted_tags.alias("ptags"))
+               .select("post_id", "tag_id", F.slice("ptags", 1, F.col("i")).alias("smaller")))
+    if items is not None:
+        by_post = by_post.join(items, "post_id")
     pairs = pair_within_groups(by_user, by_post, ["tag_id"], "user_id", "post_id")
-    first_shared = F.array_min(F.array_intersect("utags", "ptags"))
-    return pairs.where(F.col("tag_id") == first_shared).select("user_id", "post_id")
+    first_shared = (F.size("smaller") == 0) | ~F.arrays_overlap("utags", "smaller")
+    extra = [c for c in pairs.columns if c not in ("user_id", "post_id", "tag_id", "utags", "smaller")]
+    return pairs.where(first_shared).select("user_id", "post_id", *extra)
 
 
 def dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
     """Map the distinct values of ``col`` to dense 0-based integers.
 
-    ``zipWithIndex`` numbers rows partition by partition after one pass that
-    counts each partition, so no task sees all ids.
+    Rows are numbered within each partition; a partition's offset is the
+    number of rows in the partitions before it, from a table with one row
+    per partition. No task sees more than its own partition.
     """
-    distinct = ids.select(col).distinct()
-    schema = f"{col} bigint, {out} int"
-    return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])).toDF(schema)
+    distinct = ids.select(col).distinct().withColumn("_p", F.spark_partition_id())
+    numbered = distinct.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy(col)))
+    sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_o"))
+    return (numbered.join(F.broadcast(offsets), "_p")
+            .select(col, (F.col("_o") + F.col("_r") - 1).cast("int").alias(out)))
 
 
-def als_post_recs(ratings: DataFrame, candidates: DataFrame, rank: int = 10, iterations: int = 10,
-                  reg: float = 0.1, min_score: float = 0.5, k: int = 100, seed: int = 7) -> DataFrame:
-    """Fit ALS on the ratings and score the candidates; top ``k`` per user with
-    score at least ``min_score``.
+def als_factors(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.1,
+                seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Fit explicit ALS on (user_id, post_id, rating) and return the factor
+    tables ``(user_id, uf)`` and ``(post_id, pf)``.
 
     ALS needs 32-bit ids, so users and posts are mapped to dense indexes
-    first; candidates of users or posts unseen in training are dropped.
+    first and mapped back afterwards.
     """
     from pyspark.ml.recommendation import ALS
     users = dense_index(ratings, "user_id", "u")
@@ -374,9 +387,28 @@ def als_post_recs(ratings: DataFrame, candidates: DataFrame, rank: int = 10, ite
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i",
               ratingCol="rating", coldStartStrategy="drop", seed=seed)
     model = als.fit(train)
-    to_score = candidates.select("user_id", "post_id").join(users, "user_id").join(items, "post_id")
-    scored = model.transform(to_score).select(
-        "user_id", "post_id", F.round(F.col("prediction").cast("double"), 6).alias("score"))
+    uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf")).join(users, "u")
+    pf = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("pf")).join(items, "i")
+    return uf.select("user_id", "uf"), pf.select("post_id", "pf")
+
+
+def als_post_recs(ratings: DataFrame, likes: DataFrame, posts: DataFrame, min_likes: int = 5,
+                  rank: int = 10, iterations: int = 10, reg: float = 0.1, min_score: float = 0.5,
+                  k: int = 100, seed: int = 7) -> DataFrame:
+    """Fit ALS on the ratings and score the tag-matched candidates; top ``k``
+    per user with score at least ``min_score``.
+
+    The factor vectors join the two small sides before the candidate pairs
+    are expanded, and each pair is scored by a built-in dot product, so the
+    expanded pairs are never shuffled for scoring. Users and posts unseen in
+    training have no factors and get no recommendations.
+    """
+    uf, pf = als_factors(ratings, rank, iterations, reg, seed)
+    cands = als_candidates(likes, posts, min_likes, users=uf, items=pf)
+    # the rank is fixed, so the dot product is a plain sum that whole-stage
+    # code generation compiles
+    dot = sum((F.col("uf")[j] * F.col("pf")[j] for j in range(1, rank)), F.col("uf")[0] * F.col("pf")[0])
+    scored = cands.select("user_id", "post_id", F.round(dot.cast("double"), 6).alias("score"))
     out = scored.where(F.col("score") >= min_score)
     return top_k(out, ["user_id"], [F.col("score").desc(), F.col("post_id")], k)
 

@@ -215,12 +215,10 @@ def als_candidates(spark: SparkSession, root: str) -> DataFrame:
 def als_post_recs(spark: SparkSession, root: str) -> DataFrame:
     """ALS post recommendations scored on tag-matched candidates."""
     t = Tables(spark, root)
-    ratings = P.als_training_ratings(t.post_likes, t.posts, t.accounts)
-    # Only users and posts seen in training can be scored, so candidates are
-    # generated for those alone.
-    candidates = P.als_candidates(t.post_likes, t.posts, users=ratings.select("user_id").distinct(),
-                                  items=ratings.select("post_id").distinct())
-    return P.als_post_recs(ratings, candidates)
+    # The ratings feed two id indexes and the fit, so they are materialised
+    # once in the checkpoint folder.
+    ratings = P.als_training_ratings(t.post_likes, t.posts, t.accounts).checkpoint()
+    return P.als_post_recs(ratings, t.post_likes, t.posts)
 
 
 def post_like_counts(spark: SparkSession, root: str) -> DataFrame:
