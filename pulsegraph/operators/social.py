@@ -255,10 +255,10 @@ def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     """Unnormalised PageRank over follower -> leader edges.
 
     ``r(v) = reset + (1 - reset) * sum(r(u) / outdegree(u))`` iterated until
-    no rank changes by more than ``tol`` in one step. Each step is cached in
-    memory; every ``steps_per_round`` steps the ranks are written to the
+    no rank changes by more than ``tol`` in one step. Each round chains
+    ``steps_per_round`` steps into one job and writes the ranks to the
     shared state folder, which cuts the lineage and lets a restarted run
-    resume, so a lost executor costs at most that many steps.
+    resume, so a lost executor costs at most one round.
     """
     edges = (follow_edges.select(F.col("follower_id").alias("src"), F.col("leader_id").alias("dst"))
              .where(F.col("src") != F.col("dst")).distinct())
@@ -288,9 +288,9 @@ def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
         while True:
             if n >= max_rounds:
                 raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
-            cached = []
+            # one job per round: the round's steps are chained lazily and the
+            # result is written once, which also cuts the lineage
             new = ranks
-            delta = None
             for _ in range(steps_per_round):
                 prev = new.select(F.col("v").alias("src"), "rank")
                 summed = (weighted.join(prev, "src")
@@ -298,16 +298,10 @@ def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
                           .agg(F.sum(F.col("rank") * F.col("w")).alias("s"),
                                F.max(F.when(F.col("own"), F.col("rank"))).alias("old")))
                 new_rank = F.lit(reset) + (1 - reset) * F.col("s")
-                new = summed.select("v", new_rank.alias("rank"),
-                                    F.abs(new_rank - F.col("old")).alias("delta")).persist()
-                cached.append(new)
-                delta = new.agg(F.max("delta")).first()[0]
+                new = summed.select("v", new_rank.alias("rank"), F.abs(new_rank - F.col("old")).alias("delta"))
                 n += 1
-                if delta is None or delta <= tol:
-                    break
             new = store.write(n, new)
-            for c in cached:
-                c.unpersist()
+            delta = new.agg(F.max("delta")).first()[0]
             ranks = new.select("v", "rank")
             if delta is None or delta <= tol:
                 return ranks.select(F.col("v").alias("user_id"), "rank")
