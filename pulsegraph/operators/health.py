@@ -29,6 +29,25 @@ def step_records(activity: DataFrame) -> DataFrame:
     return activity.select("uid", "record_id", "record_ts", "steps")
 
 
+def total_distance(activity: DataFrame) -> DataFrame:
+    """Per uid: ``km``, the summed step-record distance in km (two
+    decimals), and the single longest record as ``max_km`` at ``max_ts``
+    (ties: the later record, then the larger record id)."""
+    longest = F.max_by(F.struct((F.col("distance_m") / 1000).alias("km"), F.col("record_ts").alias("ts")),
+                       F.struct("distance_m", "record_ts", "record_id"))
+    agg = activity.groupBy("uid").agg(F.round(F.sum("distance_m") / 1000, 2).alias("km"), longest.alias("m"))
+    return agg.select("uid", "km", F.col("m.km").alias("max_km"), F.col("m.ts").alias("max_ts"))
+
+
+def step_trend(activity: DataFrame) -> DataFrame:
+    """Per uid the step records in time order (ties by record id) as a list
+    of (steps, ts); records are not merged by day."""
+    ordered = F.array_sort(F.collect_list(F.struct("record_ts", "record_id", "steps")))
+    return activity.groupBy("uid").agg(
+        F.transform(ordered, lambda r: F.struct(r["steps"].alias("steps"), r["record_ts"].alias("ts")))
+        .alias("trend"))
+
+
 def step_rank_in_followees(totals: DataFrame, follow_edges: DataFrame,
                            min_id: int = REAL_USER_MIN_ID) -> DataFrame:
     """``min(1 + followees with fewer steps, n)`` for real users with a total

@@ -39,6 +39,22 @@ def step_records(spark: SparkSession, root: str) -> DataFrame:
     return H.step_records(W.step_activity(_week(spark, root)))
 
 
+def weekly_step_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total steps of the week per walking user."""
+    totals = H.step_totals(W.step_activity(_week(spark, root)))
+    return totals.select("uid", F.col("total").alias("total_step"))
+
+
+def weekly_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of the week per walking user, with the longest record."""
+    return H.total_distance(W.step_activity(_week(spark, root)))
+
+
+def step_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Time-ordered step records of the week per walking user."""
+    return H.step_trend(W.step_activity(_week(spark, root)))
+
+
 def step_rank_in_followees(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each real user's weekly steps among walking followees."""
     totals = H.step_totals(W.step_activity(_week(spark, root)))
@@ -168,6 +184,29 @@ WITH {_STEP_ROWS}
 SELECT uid, record_id, make_timestamp(record_time * 1000) AS record_ts, steps FROM sr
 """
 
+WEEKLY_STEP_TOTALS_SQL = f"""
+WITH {_STEP_ROWS}
+SELECT uid, total AS total_step FROM tot
+"""
+
+WEEKLY_DISTANCE_SQL = f"""
+WITH {_STEP_ROWS},
+longest AS (SELECT uid, distance_m / 1000 AS max_km, make_timestamp(record_time * 1000) AS max_ts,
+                   row_number() OVER (PARTITION BY uid ORDER BY distance_m DESC, record_time DESC,
+                                      record_id DESC) AS rn
+            FROM sr)
+SELECT t.uid, t.km, l.max_km, l.max_ts
+FROM (SELECT uid, round(sum(distance_m) / 1000, 2) AS km FROM sr GROUP BY uid) t
+JOIN longest l ON l.uid = t.uid AND l.rn = 1
+"""
+
+STEP_TREND_SQL = f"""
+WITH {_STEP_ROWS}
+SELECT uid, list(struct_pack(steps := steps, ts := make_timestamp(record_time * 1000))
+                 ORDER BY record_time, record_id) AS trend
+FROM sr GROUP BY uid
+"""
+
 STEP_PERCENTILE_SQL = f"""
 WITH {_STEP_ROWS}
 SELECT uid AS user_id,

@@ -302,6 +302,18 @@ SELECT owner_id, tier, post_id, score, score * exp(-ln(2) * 8 / 8) AS decayed FR
   (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY score DESC, post_id) rn FROM s) WHERE rn = 1
 """
 
+ALS_CANDIDATES_SQL = """
+WITH real AS (SELECT DISTINCT user_id, post_id FROM post_likes WHERE user_id >= 1075),
+popular AS (SELECT post_id FROM real GROUP BY post_id HAVING count(*) >= 5),
+post_tags AS (SELECT DISTINCT post_id, owner_id, t.tag_id
+              FROM posts, unnest(tag_ids) AS t(tag_id) WHERE t.tag_id IS NOT NULL),
+user_tags AS (SELECT DISTINCT owner_id AS user_id, tag_id FROM post_tags
+              WHERE owner_id IN (SELECT DISTINCT user_id FROM post_likes))
+SELECT DISTINCT u.user_id, p.post_id
+FROM user_tags u JOIN post_tags p ON p.tag_id = u.tag_id
+WHERE p.post_id IN (SELECT post_id FROM popular)
+"""
+
 ALS_TRAINING_RATINGS_SQL = """
 WITH r AS (SELECT DISTINCT user_id, post_id FROM post_likes WHERE user_id >= 1075),
 pop AS (SELECT post_id FROM r GROUP BY 1 HAVING count(*) >= 5),

@@ -33,6 +33,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
