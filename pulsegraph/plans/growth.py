@@ -182,3 +182,29 @@ c AS (SELECT cohort_day, coalesce(gender, 'all') AS gender, coalesce(platform, '
                                      (cohort_day, gender, platform)))
 SELECT *, active / signed AS rate FROM c WHERE active > 0
 """
+
+_AGE_AS_OF_JULY = """CASE WHEN regexp_full_match(birthday, '([0-9]+)-([0-9]{2})-([0-9]{2})')
+            THEN 2025 - CAST(substr(birthday, 1, strpos(birthday, '-') - 1) AS INT)
+                 + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
+            ELSE -1 END"""
+
+NEW_USER_AGES_SQL = f"""
+SELECT coalesce(lower(trim(gender)), 'unknown') AS gender, CAST({_AGE_AS_OF_JULY} AS INT) AS age, count(*) AS n
+FROM accounts
+WHERE user_id >= 1075 AND registered_at >= TIMESTAMPTZ '2025-05-31 16:00:00+00'
+  AND registered_at < TIMESTAMPTZ '2025-06-30 16:00:00+00'
+GROUP BY 1, 2
+"""
+
+ONE_VISIT_USERS_SQL = """
+WITH s AS (SELECT user_id, registered_at, CAST(registered_at + INTERVAL 8 HOUR AS DATE) AS day
+           FROM accounts WHERE user_id >= 1075),
+l AS (SELECT uid, login_time, CAST(make_timestamp(login_time * 1000) + INTERVAL 8 HOUR AS DATE) AS lday
+      FROM login_log),
+last AS (SELECT s.user_id, max(l.login_time) AS last_ms
+         FROM s JOIN l ON l.uid = s.user_id AND l.lday BETWEEN s.day AND s.day + 3 GROUP BY 1),
+flag AS (SELECT s.day, CASE WHEN last.last_ms IS NOT NULL
+                             AND last.last_ms * 1000 - epoch_us(s.registered_at) < 60000000 THEN 1 ELSE 0 END AS one
+         FROM s LEFT JOIN last USING (user_id))
+SELECT day, sum(one) AS users, 100.0 * sum(one) / count(*) AS pct FROM flag GROUP BY day
+"""

@@ -272,3 +272,28 @@ WITH h AS (SELECT uid, CAST(pos - 1 AS INT) AS hour, avg(r.step) AS mean FROM
 k AS (SELECT * FROM (SELECT *, mean / sum(mean) OVER (PARTITION BY uid) AS raw FROM h) WHERE raw > 0.05)
 SELECT uid, hour, mean / sum(mean) OVER (PARTITION BY uid) AS share FROM k
 """
+
+COHORT_STEPS_SQL = f"""
+WITH {_STEP_ROWS},
+per AS (SELECT uid, avg(steps) AS m FROM sr GROUP BY uid),
+who AS (SELECT user_id AS uid, lower(trim(gender)) AS gender,
+               CASE WHEN regexp_full_match(birthday, '([0-9]+)-([0-9]{{2}})-([0-9]{{2}})')
+                    THEN 2025 - CAST(substr(birthday, 1, strpos(birthday, '-') - 1) AS INT)
+                         + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
+                    ELSE -1 END AS a
+        FROM accounts)
+SELECT gender, CAST(CASE WHEN a BETWEEN 10 AND 130 THEN a ELSE -1 END AS INT) AS age, avg(m) AS steps
+FROM per JOIN who USING (uid) GROUP BY 1, 2
+"""
+
+STEPS_BMI_HISTOGRAM_SQL = """
+WITH rows AS (
+  SELECT uid,
+         CASE WHEN lower(trim(device)) = 'mi_band' THEN info.step ELSE info.sum.step END AS steps
+  FROM wearable_records
+  WHERE goal_type = 3 AND info IS NOT NULL AND lower(trim(device)) NOT IN ('health', 'pedometer')),
+per AS (SELECT uid, CAST(floor(avg(steps) / 1000) AS BIGINT) AS ksteps FROM rows WHERE steps >= 100 GROUP BY uid),
+body AS (SELECT user_id AS uid, CAST(floor(weight_kg / ((height_cm / 100) * (height_cm / 100))) AS BIGINT) AS bmi
+         FROM accounts WHERE height_cm IS NOT NULL AND height_cm <> 0 AND weight_kg IS NOT NULL AND weight_kg <> 0)
+SELECT ksteps, bmi, count(*) AS users FROM per JOIN body USING (uid) GROUP BY 1, 2
+"""

@@ -4,7 +4,6 @@ and recovery of planted structure with fixed seeds."""
 import datetime as dt
 import random
 
-
 from pulsegraph.operators import clustering, health, posts
 
 
