@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, is_real, norm_text,
-                                         pair_within_groups, top_k, ts_lit, utc_instant)
+                                         pair_within_groups, ranked_head, top_k, ts_lit,
+                                         utc_instant)
 
 
 def like_counts(likes: DataFrame, name: str = "likes") -> DataFrame:
@@ -86,19 +87,21 @@ def same_goal_posts(members: DataFrame, posts: DataFrame, likes: DataFrame, foll
     act_members = members.join(active, "user_id", "left_semi")
     best = best_post_per_owner(posts, likes, like_range).select(
         F.col("owner_id").alias("peer_id"), "post_id", "likes")
-    goal_list = (act_members.select("goal_id", F.col("user_id").alias("peer_id")).join(best, "peer_id")
-                 .withColumn("grank", F.row_number().over(
-                     Window.partitionBy("goal_id").orderBy(F.col("likes").desc(), F.col("post_id")))))
+    candidates = act_members.select("goal_id", F.col("user_id").alias("peer_id")).join(best, "peer_id")
     followers = follows.select(F.col("follower_id").alias("user_id")).distinct()
     users = act_members.join(followers, "user_id", "left_semi")
     exclusions = (follows.select(F.col("follower_id").alias("user_id"), F.col("leader_id").alias("peer_id"))
                   .unionByName(users.select("user_id", F.col("user_id").alias("peer_id"))).distinct())
     excl_per_goal = (exclusions.join(users, "user_id")
-                     .join(goal_list.select("goal_id", "peer_id"), ["goal_id", "peer_id"], "left_semi")
+                     .join(candidates.select("goal_id", "peer_id"), ["goal_id", "peer_id"], "left_semi")
                      .groupBy("user_id", "goal_id").agg(F.count(F.lit(1)).alias("nexcl")))
-    wanted = (users.join(excl_per_goal, ["user_id", "goal_id"], "left")
-              .select("user_id", "goal_id",
-                      F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("nexcl", F.lit(0)))).alias("grank")))
+    per_user = (users.join(excl_per_goal, ["user_id", "goal_id"], "left")
+                .select("user_id", "goal_id", (F.lit(k) + F.coalesce("nexcl", F.lit(0))).alias("need")))
+    # only the head of a goal's list that some member can use is ranked
+    need = per_user.groupBy("goal_id").agg(F.max("need").alias("need"))
+    goal_list = ranked_head(candidates, ["goal_id"], [F.col("likes").desc(), F.col("post_id")], need,
+                            rank_col="grank")
+    wanted = per_user.select("user_id", "goal_id", F.explode(F.sequence(F.lit(1), F.col("need"))).alias("grank"))
     picks = (wanted.join(goal_list, ["goal_id", "grank"])
              .join(exclusions, ["user_id", "peer_id"], "left_anti")
              .select("user_id", "peer_id", "post_id", "likes").distinct())

@@ -9,11 +9,11 @@ into chunk pairs so that no task enumerates all of that follower's pairs. Per-us
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, age_at, is_real,
-                                         pair_within_groups, strict_gender, top_k)
+                                         pair_within_groups, ranked_head, strict_gender, top_k)
 from pulsegraph.functions.state import RoundStore
 
 
@@ -134,7 +134,8 @@ def component_candidates(follows: DataFrame, components: DataFrame, active: Data
                          min_id: int = REAL_USER_MIN_ID) -> DataFrame:
     """Suggest users followed by members of the user's mutual-follow component.
 
-    Candidates are ranked once per component by follower count; each user
+    Candidates are ranked once per component by follower count (only the
+    head any member can use, in chunks for a large component); each user
     takes the first ``k`` plus as many as they exclude (self, followed,
     disliked) through an equi-join on (component, rank), so a large
     component never pairs all members with all candidates.
@@ -147,19 +148,21 @@ def component_candidates(follows: DataFrame, components: DataFrame, active: Data
                   .select("component", F.col("leader_id").alias("candidate_id")).distinct()
                   .join(active.withColumnRenamed("user_id", "candidate_id"), "candidate_id", "left_semi")
                   .join(followers.withColumnRenamed("leader_id", "candidate_id"), "candidate_id"))
-    ranked = comp_cands.withColumn("crank", F.row_number().over(
-        Window.partitionBy("component").orderBy(F.col("followers").desc(), F.col("candidate_id"))))
     users = components.where(is_real("user_id", min_id))
     exclusions = (users.select("user_id", F.col("user_id").alias("candidate_id"))
                   .unionByName(follows.select(F.col("follower_id").alias("user_id"),
                                               F.col("leader_id").alias("candidate_id")))
                   .unionByName(dislikes.select("user_id", "candidate_id")).distinct())
     user_excl = (exclusions.join(users, "user_id")
-                 .join(ranked.select("component", "candidate_id"), ["component", "candidate_id"], "left_semi")
+                 .join(comp_cands.select("component", "candidate_id"), ["component", "candidate_id"], "left_semi")
                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("nexcl")))
-    wanted = (users.join(user_excl, "user_id", "left")
-              .select("user_id", "component",
-                      F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("nexcl", F.lit(0)))).alias("crank")))
+    per_user = (users.join(user_excl, "user_id", "left")
+                .select("user_id", "component", (F.lit(k) + F.coalesce("nexcl", F.lit(0))).alias("need")))
+    # only the head of a component's list that some member can use is ranked
+    need = per_user.groupBy("component").agg(F.max("need").alias("need"))
+    ranked = ranked_head(comp_cands, ["component"], [F.col("followers").desc(), F.col("candidate_id")], need,
+                         rank_col="crank")
+    wanted = per_user.select("user_id", "component", F.explode(F.sequence(F.lit(1), F.col("need"))).alias("crank"))
     picks = (wanted.join(ranked, ["component", "crank"])
              .join(exclusions, ["user_id", "candidate_id"], "left_anti"))
     return top_k(picks, ["user_id"], [F.col("followers").desc(), F.col("candidate_id")], k) \

@@ -2,12 +2,14 @@
 tests build, including repeated edges, self-edges and a hot group."""
 
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.common import pair_within_groups, salted_join
+from pulsegraph.functions.common import pair_within_groups, ranked_head, salted_join
 from pulsegraph.operators import social
 
 
@@ -134,3 +136,18 @@ def test_also_followed_excludes_self_followed_and_disliked(spark):
     # followers of all three leaders get nothing: they follow every candidate
     assert not any(u in range(2000, 2010) for u, _ in got)
     assert all(u != c for u, c in got)
+
+
+def test_ranked_head_matches_a_plain_window(spark):
+    rnd = random.Random(2)
+    # group 1 is large enough to be split into chunks; group 3 has no need row
+    rows = [(1, i, rnd.randint(0, 20)) for i in range(300)] + [(2, i, rnd.randint(0, 5)) for i in range(10)]
+    rows += [(3, 1, 1)]
+    df = spark.createDataFrame(rows, "g bigint, item bigint, score bigint")
+    need = spark.createDataFrame([(1, 37), (2, 4)], "g bigint, need int")
+    order = [F.col("score").desc(), F.col("item")]
+    got = sorted(tuple(r) for r in ranked_head(df, ["g"], order, need, rank_col="r", chunk_rows=25)
+                 .select("g", "item", "r").collect())
+    plain = (df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+             .join(need, "g").where(F.col("r") <= F.col("need")).select("g", "item", "r"))
+    assert got == sorted(tuple(r) for r in plain.collect())
