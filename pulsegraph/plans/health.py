@@ -297,3 +297,64 @@ body AS (SELECT user_id AS uid, CAST(floor(weight_kg / ((height_cm / 100) * (hei
          FROM accounts WHERE height_cm IS NOT NULL AND height_cm <> 0 AND weight_kg IS NOT NULL AND weight_kg <> 0)
 SELECT ksteps, bmi, count(*) AS users FROM per JOIN body USING (uid) GROUP BY 1, 2
 """
+
+_WHO = """who AS (SELECT user_id AS uid, lower(trim(gender)) AS gender,
+               CASE WHEN regexp_full_match(birthday, '([0-9]+)-([0-9]{2})-([0-9]{2})')
+                    THEN 2025 - CAST(substr(birthday, 1, strpos(birthday, '-') - 1) AS INT)
+                         + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
+                    END AS a
+        FROM accounts)"""
+
+COHORT_SLEEP_SQL = f"""
+WITH per AS (SELECT uid, avg(info.shallowSleepTime) AS s, avg(info.deepSleepTime) AS d
+             FROM wearable_records
+             WHERE {_WEEK} AND lower(trim(device)) = 'mi_band'
+               AND info.shallowSleepTime > 0 AND info.deepSleepTime > 0
+             GROUP BY uid),
+{_WHO}
+SELECT gender, CAST(CASE WHEN a BETWEEN 10 AND 130 THEN a ELSE -1 END AS INT) AS age,
+       avg(s) AS shallow, avg(d) AS deep
+FROM per JOIN who USING (uid) GROUP BY 1, 2
+"""
+
+COHORT_BODY_FAT_SQL = f"""
+WITH per AS (SELECT uid, avg(info.body_fat_race) AS f FROM wearable_records
+             WHERE lower(trim(device)) = 'picooc' AND info.body_fat_race > 0 GROUP BY uid),
+{_WHO}
+SELECT gender, CAST(CASE WHEN a BETWEEN 10 AND 130 THEN a ELSE -1 END AS INT) AS age, avg(f) AS fat
+FROM per JOIN who USING (uid) GROUP BY 1, 2
+"""
+
+CALORIE_BALANCE_SQL = """
+WITH day AS (SELECT uid, goal_type, lower(trim(device)) AS dev, info FROM wearable_records
+             WHERE record_time >= 1751126400000 AND record_time < 1751212800000),
+parts AS (
+  SELECT uid,
+         coalesce(sum(CASE WHEN goal_type = 8 THEN info.calories END), 0) AS intake,
+         coalesce(sum(CASE WHEN dev = 'mi_band' AND info.runCalorie > 0 THEN info.runCalorie END), 0) AS band,
+         coalesce(sum(CASE WHEN dev = 'pedometer'
+                           THEN coalesce(list_sum(list_transform(info.steps, lambda x: coalesce(x, 0))), 0) END), 0)
+           AS ped,
+         coalesce(sum(CASE WHEN dev = 'run_tracker' THEN info.calorie END), 0) AS run
+  FROM day WHERE goal_type = 8 OR dev IN ('mi_band', 'pedometer', 'run_tracker')
+  GROUP BY uid)
+SELECT uid, intake - (band + 7.332 * floor(ped / 120)) - run AS kcal FROM parts
+"""
+
+MAX_HEART_RATE_SQL = """
+WITH sleep AS (
+  SELECT uid, info.shallowSleepTime AS s, info.deepSleepTime AS d,
+         row_number() OVER (PARTITION BY uid ORDER BY info.created DESC, record_id DESC) AS rn
+  FROM wearable_records
+  WHERE lower(trim(device)) = 'mi_band' AND info.created IS NOT NULL
+    AND info.shallowSleepTime IS NOT NULL AND info.deepSleepTime IS NOT NULL),
+latest AS (SELECT uid, (s + d > 360 AND d > 180) AS good FROM sleep WHERE rn = 1),
+acc AS (SELECT user_id,
+               CASE WHEN regexp_full_match(birthday, '([0-9]+)-([0-9]{2})-([0-9]{2})')
+                    THEN 2025 - CAST(substr(birthday, 1, strpos(birthday, '-') - 1) AS INT)
+                         + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
+                    ELSE 22 END AS age
+        FROM accounts)
+SELECT a.user_id, CAST(220 - a.age - CASE WHEN l.good = false THEN 20 ELSE 0 END AS INT) AS bpm
+FROM acc a LEFT JOIN latest l ON l.uid = a.user_id
+"""
