@@ -96,3 +96,16 @@ s AS (SELECT user_id, goal_id, count(*) AS streak FROM g GROUP BY user_id, goal_
 SELECT user_id, CAST(streak AS INT) AS streak, goal_id FROM
   (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY streak DESC, goal_id) rn FROM s) WHERE rn = 1
 """
+
+STREAK_HISTOGRAMS_SQL = f"""
+WITH streaks AS ({MAX_GOAL_STREAK_SQL}),
+acts AS (
+  SELECT 'following' AS feature, follower_id AS user_id, count(*) AS v FROM follow_edges GROUP BY 2
+  UNION ALL SELECT 'likes', user_id, count(*) FROM post_likes GROUP BY 2
+  UNION ALL SELECT 'comments', user_id, count(*) FROM social_log WHERE kind = 'comment' GROUP BY 2
+  UNION ALL SELECT 'posts', owner_id, count(*) FROM posts GROUP BY 2),
+rows AS (SELECT 'all' AS feature, user_id, 0 AS v FROM streaks
+         UNION ALL SELECT a.feature, a.user_id, a.v FROM acts a JOIN streaks s USING (user_id) WHERE a.v > 0)
+SELECT r.feature, s.streak, CAST(r.v AS BIGINT) AS value, count(*) AS users
+FROM rows r JOIN streaks s USING (user_id) GROUP BY 1, 2, 3
+"""

@@ -208,3 +208,15 @@ flag AS (SELECT s.day, CASE WHEN last.last_ms IS NOT NULL
          FROM s LEFT JOIN last USING (user_id))
 SELECT day, sum(one) AS users, 100.0 * sum(one) / count(*) AS pct FROM flag GROUP BY day
 """
+
+NEW_USER_INTERESTS_SQL = """
+WITH new AS (SELECT user_id, coalesce(lower(trim(gender)), 'unknown') AS gender FROM accounts
+             WHERE user_id >= 1075 AND registered_at >= TIMESTAMPTZ '2025-05-31 16:00:00+00'
+               AND registered_at < TIMESTAMPTZ '2025-06-30 16:00:00+00'),
+tags AS (SELECT DISTINCT owner_id AS user_id, t.id FROM posts, unnest(tag_ids) AS t(id) WHERE t.id IS NOT NULL),
+goals AS (SELECT DISTINCT user_id, goal_id AS id FROM goal_log WHERE action = 'join'),
+uses AS (SELECT 'tag' AS kind, user_id, id FROM tags UNION ALL SELECT 'goal', user_id, id FROM goals)
+SELECT u.kind, u.id, n.gender, t.name, count(DISTINCT u.user_id) AS n
+FROM uses u JOIN new n USING (user_id) LEFT JOIN topics t ON t.topic_id = u.id
+GROUP BY u.kind, u.id, n.gender, t.name
+"""

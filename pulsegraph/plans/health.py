@@ -358,3 +358,46 @@ acc AS (SELECT user_id,
 SELECT a.user_id, CAST(220 - a.age - CASE WHEN l.good = false THEN 20 ELSE 0 END AS INT) AS bpm
 FROM acc a LEFT JOIN latest l ON l.uid = a.user_id
 """
+
+SPORT_NEED_MASK_SQL = """
+WITH fat AS (
+  SELECT uid, info.body_fat_race > 30 AS high,
+         row_number() OVER (PARTITION BY uid ORDER BY info.created DESC, record_id DESC) AS rn
+  FROM wearable_records WHERE lower(trim(device)) = 'picooc' AND info.created IS NOT NULL),
+sleep AS (
+  SELECT uid, (info.shallowSleepTime + info.deepSleepTime <= 360 OR info.deepSleepTime <= 180) AS poor,
+         row_number() OVER (PARTITION BY uid ORDER BY info.created DESC, record_id DESC) AS rn
+  FROM wearable_records
+  WHERE lower(trim(device)) = 'mi_band' AND info.created IS NOT NULL
+    AND info.shallowSleepTime IS NOT NULL AND info.deepSleepTime IS NOT NULL),
+ids AS (SELECT user_id FROM accounts UNION SELECT uid FROM fat WHERE rn = 1
+        UNION SELECT uid FROM sleep WHERE rn = 1)
+SELECT i.user_id,
+       CAST(CASE WHEN lower(trim(a.gender)) = 'f' THEN 1 ELSE 0 END
+            + CASE WHEN f.high THEN 2 ELSE 0 END + CASE WHEN s.poor THEN 4 ELSE 0 END AS INT) AS mask
+FROM ids i LEFT JOIN accounts a ON a.user_id = i.user_id
+LEFT JOIN fat f ON f.uid = i.user_id AND f.rn = 1
+LEFT JOIN sleep s ON s.uid = i.user_id AND s.rn = 1
+"""
+
+BODY_COMPOSITION_SQL = """
+WITH rows AS (
+  SELECT uid, CASE WHEN lower(trim(device)) = 'mi_band' THEN info.step ELSE info.sum.step END AS steps
+  FROM wearable_records
+  WHERE goal_type = 3 AND info IS NOT NULL AND lower(trim(device)) NOT IN ('health', 'pedometer')),
+buckets AS (SELECT uid, CAST(floor(avg(steps) / 1000) AS BIGINT) AS ksteps FROM rows WHERE steps >= 100 GROUP BY uid),
+scale AS (SELECT uid, info FROM wearable_records WHERE lower(trim(device)) = 'picooc'),
+long AS (
+  SELECT uid, 'viseral_fat_level' AS metric, info.viseral_fat_level AS v FROM scale
+  UNION ALL SELECT uid, 'muscle_rate', info.muscle_rate FROM scale
+  UNION ALL SELECT uid, 'bmr', info.bmr FROM scale
+  UNION ALL SELECT uid, 'weight', info.weight FROM scale
+  UNION ALL SELECT uid, 'water_rate', info.water_rate FROM scale
+  UNION ALL SELECT uid, 'bmi', info.bmi FROM scale
+  UNION ALL SELECT uid, 'protein_race', info.protein_race FROM scale
+  UNION ALL SELECT uid, 'body_score', info.body_score FROM scale
+  UNION ALL SELECT uid, 'body_fat_race', info.body_fat_race FROM scale
+  UNION ALL SELECT uid, 'bone_mass', info.bone_mass FROM scale),
+means AS (SELECT uid, metric, avg(v) AS mean FROM long WHERE v IS NOT NULL GROUP BY uid, metric)
+SELECT m.uid, b.ksteps, m.metric, m.mean FROM means m JOIN buckets b USING (uid) WHERE m.mean > 0
+"""
