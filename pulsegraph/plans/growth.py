@@ -220,3 +220,27 @@ SELECT u.kind, u.id, n.gender, t.name, count(DISTINCT u.user_id) AS n
 FROM uses u JOIN new n USING (user_id) LEFT JOIN topics t ON t.topic_id = u.id
 GROUP BY u.kind, u.id, n.gender, t.name
 """
+
+_ACTIVITY_COUNTS = """activity AS (
+  SELECT user_id, feature, count(*) AS n FROM (
+    SELECT follower_id AS user_id, 'following' AS feature FROM follow_edges
+    UNION ALL SELECT leader_id, 'followers' FROM follow_edges
+    UNION ALL SELECT user_id, 'likes' FROM post_likes
+    UNION ALL SELECT user_id, 'comments' FROM social_log WHERE kind = 'comment'
+    UNION ALL SELECT owner_id, 'posts' FROM posts) GROUP BY 1, 2)"""
+
+STAY_HISTOGRAMS_SQL = f"""
+WITH {_ACTIVITY_COUNTS},
+cohort AS (SELECT user_id FROM accounts
+           WHERE user_id >= 1075 AND registered_at >= TIMESTAMPTZ '2025-04-30 16:00:00+00'
+             AND registered_at < TIMESTAMPTZ '2025-05-07 16:00:00+00'),
+status AS (SELECT c.user_id,
+                  CASE WHEN EXISTS (SELECT 1 FROM login_log l WHERE l.uid = c.user_id
+                                    AND l.login_time >= 1748707200000) THEN 'S' ELSE 'L' END AS status
+           FROM cohort c),
+features AS (SELECT unnest(['following', 'followers', 'likes', 'comments', 'posts']) AS feature)
+SELECT s.status, f.feature, coalesce(a.n, 0) AS value, count(*) AS users
+FROM status s CROSS JOIN features f
+LEFT JOIN activity a ON a.user_id = s.user_id AND a.feature = f.feature
+GROUP BY 1, 2, 3
+"""
