@@ -109,3 +109,11 @@ rows AS (SELECT 'all' AS feature, user_id, 0 AS v FROM streaks
 SELECT r.feature, s.streak, CAST(r.v AS BIGINT) AS value, count(*) AS users
 FROM rows r JOIN streaks s USING (user_id) GROUP BY 1, 2, 3
 """
+
+GENDER_GOAL_RECS_SQL = f"""
+WITH gg AS ({GENDER_GOALS_SQL}),
+u AS (SELECT user_id, lower(trim(gender)) AS g FROM accounts WHERE user_id >= 1075 AND gender IS NOT NULL),
+m AS (SELECT DISTINCT user_id, goal_id FROM goal_log WHERE action = 'join')
+SELECT u.user_id, gg.goal_id, gg.gender FROM u JOIN gg ON gg.gender = u.g
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.user_id = u.user_id AND m.goal_id = gg.goal_id)
+"""

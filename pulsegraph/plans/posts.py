@@ -13,6 +13,7 @@ from pulsegraph.functions.common import (active_users, distinct_follows, is_real
 from pulsegraph.functions.state import SnapshotStore, checkpoint_root
 from pulsegraph.operators import posts as P
 from pulsegraph.operators import social, tags
+from pulsegraph.plans import social as social_plans
 from pulsegraph.sources.sinks import publish_keyed, upsert_keyed
 from pulsegraph.sources.tables import Tables
 
@@ -359,3 +360,13 @@ SELECT owner_id, class, greatest(max(m), 3) AS max_likes FROM
    UNION ALL SELECT owner_id, 'N', no FROM c WHERE no >= 1)
 GROUP BY 1, 2
 """
+
+SIMILAR_USER_POSTS_SQL = f"""
+WITH sim AS ({social_plans.SIMILAR_USERS_SQL}),
+counted AS (SELECT p.post_id, p.owner_id, count(*) AS likes
+            FROM posts p JOIN post_likes l ON l.post_id = p.post_id
+            WHERE p.type = 'card' GROUP BY p.post_id, p.owner_id HAVING count(*) BETWEEN 5 AND 50),
+c AS (SELECT DISTINCT s.user_id, c.post_id, c.likes FROM sim s JOIN counted c ON c.owner_id = s.similar_id)
+SELECT user_id, post_id, likes FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY likes DESC, post_id) AS rn FROM c) WHERE rn <= 100
+"""
