@@ -72,3 +72,13 @@ a AS (SELECT "by", key, count(*) AS users, count(s.user_id) AS senders FROM l LE
 SELECT "by", key, senders / users AS rate, users FROM a
 WHERE senders > 0 AND (("by" = 'screen' AND users >= 100) OR ("by" = 'model' AND users > 100))
 """
+
+CHAT_CORPUS_SQL = """
+WITH light AS (SELECT "from" AS user_id FROM chat_messages GROUP BY 1 HAVING count(*) <= 100),
+texts AS (SELECT "from" AS user_id, sent_at, msg_id,
+                 regexp_replace(payload.bodies[1].msg, '[\\s()\\[\\]{}<>,.!?;:''"]', '', 'g') AS text
+          FROM chat_messages)
+SELECT user_id, list(text ORDER BY sent_at, msg_id) AS messages
+FROM texts WHERE text IS NOT NULL AND user_id IN (SELECT user_id FROM light)
+GROUP BY user_id
+"""

@@ -370,3 +370,27 @@ c AS (SELECT DISTINCT s.user_id, c.post_id, c.likes FROM sim s JOIN counted c ON
 SELECT user_id, post_id, likes FROM
   (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY likes DESC, post_id) AS rn FROM c) WHERE rn <= 100
 """
+
+PEER_LIKED_POSTS_SQL = f"""
+WITH sim AS ({social_plans.SIMILAR_USERS_SQL}),
+liked AS (SELECT DISTINCT user_id, post_id FROM post_likes),
+users AS (SELECT user_id FROM sim GROUP BY user_id HAVING count(*) >= 2
+          INTERSECT SELECT user_id FROM liked),
+c AS (SELECT DISTINCT s.user_id, l.post_id
+      FROM sim s JOIN liked l ON l.user_id = s.similar_id
+      WHERE s.user_id IN (SELECT user_id FROM users)
+        AND NOT EXISTS (SELECT 1 FROM liked m WHERE m.user_id = s.user_id AND m.post_id = l.post_id))
+SELECT user_id, post_id FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY post_id) AS rn FROM c) WHERE rn <= 100
+"""
+
+HOT_POSTS_BY_CATEGORY_SQL = f"""
+WITH s AS ({HOT_POST_SCORES_SQL}),
+tagged AS (SELECT DISTINCT p.post_id, t.tag_id FROM posts p, unnest(p.tag_ids) AS t(tag_id)),
+rows AS (SELECT tp.parent_id, g.tag_id, s.post_id, s.owner_id, s.decayed
+         FROM s JOIN tagged g ON g.post_id = s.post_id
+         JOIN topics tp ON tp.topic_id = g.tag_id AND tp.kind = 'tag' AND tp.parent_id IS NOT NULL)
+SELECT parent_id, tag_id, post_id, owner_id, decayed FROM
+  (SELECT *, row_number() OVER (PARTITION BY parent_id ORDER BY decayed DESC, post_id, tag_id) AS rn FROM rows)
+WHERE rn <= 200
+"""
