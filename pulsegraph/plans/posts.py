@@ -394,3 +394,39 @@ SELECT parent_id, tag_id, post_id, owner_id, decayed FROM
   (SELECT *, row_number() OVER (PARTITION BY parent_id ORDER BY decayed DESC, post_id, tag_id) AS rn FROM rows)
 WHERE rn <= 200
 """
+
+FOLLOWEE_LIKED_POSTS_SQL = f"""
+WITH {_ACTIVE},
+f AS (SELECT DISTINCT leader_id, follower_id FROM follow_edges WHERE leader_id >= 1075 AND follower_id >= 1075),
+l AS (SELECT DISTINCT user_id, post_id FROM post_likes WHERE user_id >= 1075),
+nf AS (SELECT leader_id AS owner_id, count(*) AS nf FROM f GROUP BY 1),
+cand AS (SELECT f.follower_id AS user_id, l.post_id, count(*) AS nliking, min(f.leader_id) AS liker
+         FROM f JOIN l ON l.user_id = f.leader_id
+         WHERE f.follower_id IN (SELECT user_id FROM active) GROUP BY 1, 2),
+e AS (SELECT c.*, p.owner_id FROM cand c JOIN posts p ON p.post_id = c.post_id JOIN nf ON nf.owner_id = p.owner_id
+      WHERE c.nliking BETWEEN 1 AND 100 AND nf.nf BETWEEN 1 AND 1000
+        AND NOT EXISTS (SELECT 1 FROM l m WHERE m.user_id = c.user_id AND m.post_id = c.post_id)
+        AND NOT EXISTS (SELECT 1 FROM f g WHERE g.follower_id = c.user_id AND g.leader_id = p.owner_id)),
+lk AS (SELECT post_id, count(*) AS likes FROM l GROUP BY 1)
+SELECT user_id, post_id, likes, liker FROM
+  (SELECT e.user_id, e.post_id, lk.likes, e.liker,
+          row_number() OVER (PARTITION BY e.user_id ORDER BY lk.likes DESC, e.post_id) AS rn
+   FROM e JOIN lk USING (post_id))
+WHERE rn <= 100
+"""
+
+NEARBY_POSTS_SQL = f"""
+WITH nb AS ({NEARBY_USERS_SQL}),
+f AS (SELECT DISTINCT leader_id, follower_id FROM follow_edges),
+c AS (SELECT DISTINCT nb.user_id, l.post_id
+      FROM nb JOIN post_likes l ON l.user_id = nb.neighbour_id
+      JOIN posts p ON p.post_id = l.post_id AND p.type = 'card'
+      WHERE nb.user_id IN (SELECT follower_id FROM f)
+        AND NOT EXISTS (SELECT 1 FROM f g WHERE g.follower_id = nb.user_id AND g.leader_id = nb.neighbour_id)),
+lk AS (SELECT post_id, count(*) AS likes FROM post_likes GROUP BY 1)
+SELECT user_id, post_id, likes FROM
+  (SELECT c.user_id, c.post_id, lk.likes,
+          row_number() OVER (PARTITION BY c.user_id ORDER BY lk.likes DESC, c.post_id) AS rn
+   FROM c JOIN lk USING (post_id))
+WHERE rn <= 100
+"""
