@@ -430,3 +430,24 @@ SELECT user_id, post_id, likes FROM
    FROM c JOIN lk USING (post_id))
 WHERE rn <= 100
 """
+
+SAME_GOAL_POSTS_SQL = f"""
+WITH {_ACTIVE},
+am AS (SELECT DISTINCT user_id, goal_id FROM goal_log
+       WHERE action = 'join' AND user_id IN (SELECT user_id FROM active)),
+lc AS (SELECT post_id, count(*) AS likes FROM post_likes GROUP BY 1),
+best AS (SELECT owner_id AS peer_id, post_id, likes FROM
+           (SELECT p.owner_id, p.post_id, lc.likes,
+                   row_number() OVER (PARTITION BY p.owner_id ORDER BY lc.likes DESC, p.post_id) AS rn
+            FROM posts p JOIN lc USING (post_id) WHERE p.type = 'card' AND lc.likes BETWEEN 3 AND 30)
+         WHERE rn = 1),
+f AS (SELECT DISTINCT leader_id, follower_id FROM follow_edges),
+pairs AS (SELECT a.user_id, b.user_id AS peer_id, min(a.goal_id) AS goal_id
+          FROM am a JOIN am b ON a.goal_id = b.goal_id AND a.user_id <> b.user_id
+          WHERE a.user_id IN (SELECT follower_id FROM f) GROUP BY 1, 2),
+c AS (SELECT pr.user_id, b.post_id, b.likes, pr.goal_id FROM pairs pr JOIN best b ON b.peer_id = pr.peer_id
+      WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.follower_id = pr.user_id AND f.leader_id = pr.peer_id))
+SELECT user_id, post_id, likes, goal_id FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY likes DESC, post_id) AS rn FROM c)
+WHERE rn <= 100
+"""
