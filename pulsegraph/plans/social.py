@@ -125,6 +125,16 @@ def rec_hit_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over views named like the tables.
+_DISLIKES_SQL = """fb AS (SELECT try_cast(json_extract_string(line, '$.id') AS BIGINT) AS user_id,
+              json_extract_string(line, '$.action') AS action,
+              CAST(json_extract(line, '$.candidates') AS VARCHAR[]) AS candidates
+       FROM app_log_lines WHERE source = 'feedback' AND json_valid(line)),
+dis AS (SELECT DISTINCT user_id, CAST(trim(piece) AS BIGINT) AS candidate_id
+        FROM (SELECT user_id, unnest(string_split(c, ',')) AS piece
+              FROM (SELECT user_id, unnest(candidates) AS c FROM fb
+                    WHERE action = 'dislike' AND candidates IS NOT NULL))
+        WHERE regexp_full_match(trim(piece), '[0-9]+') AND user_id IS NOT NULL)"""
+
 _ACTIVE_FOLLOWS_SQL = """
 active AS (SELECT DISTINCT uid AS user_id FROM login_log
            WHERE login_time >= 1748707200000 AND uid >= 1075),
@@ -143,15 +153,7 @@ SELECT a AS user_id, b AS similar_id, common FROM r WHERE rn <= 200
 
 ALSO_FOLLOWED_RECS_SQL = f"""
 WITH {_ACTIVE_FOLLOWS_SQL},
-fb AS (SELECT try_cast(json_extract_string(line, '$.id') AS BIGINT) AS user_id,
-              json_extract_string(line, '$.action') AS action,
-              CAST(json_extract(line, '$.candidates') AS VARCHAR[]) AS candidates
-       FROM app_log_lines WHERE source = 'feedback' AND json_valid(line)),
-dis AS (SELECT DISTINCT user_id, CAST(trim(piece) AS BIGINT) AS candidate_id
-        FROM (SELECT user_id, unnest(string_split(c, ',')) AS piece
-              FROM (SELECT user_id, unnest(candidates) AS c FROM fb
-                    WHERE action = 'dislike' AND candidates IS NOT NULL))
-        WHERE regexp_full_match(trim(piece), '[0-9]+') AND user_id IS NOT NULL),
+{_DISLIKES_SQL},
 nf AS (SELECT leader_id, count(*) AS n FROM fl GROUP BY 1),
 ld AS (SELECT user_id FROM active WHERE user_id IN (SELECT leader_id FROM nf WHERE n <= 500)),
 e AS (SELECT * FROM fl WHERE leader_id IN (SELECT user_id FROM ld)),
@@ -209,3 +211,23 @@ SELECT a.user_id,
 FROM accounts a LEFT JOIN ning USING (user_id) LEFT JOIN ners USING (user_id) LEFT JOIN top USING (user_id)
 WHERE a.user_id >= 1075
 """
+
+COMPONENT_CANDIDATES_SQL = f"""
+WITH {_ACTIVE_FOLLOWS_SQL},
+{_DISLIKES_SQL},
+comp AS ({MUTUAL_COMPONENTS_SQL}),
+nfollowing AS (SELECT follower_id, count(*) AS n FROM fl GROUP BY 1),
+src AS (SELECT c.user_id, c.component FROM comp c JOIN nfollowing n ON n.follower_id = c.user_id WHERE n.n <= 5000),
+cc AS (SELECT DISTINCT s.component, f.leader_id AS candidate_id FROM src s JOIN fl f ON f.follower_id = s.user_id
+       WHERE f.leader_id IN (SELECT user_id FROM active)),
+nfl AS (SELECT leader_id, count(*) AS followers FROM fl GROUP BY 1),
+u AS (SELECT user_id, component FROM comp WHERE user_id >= 1075),
+c AS (SELECT u.user_id, cc.candidate_id, nfl.followers
+      FROM u JOIN cc USING (component) JOIN nfl ON nfl.leader_id = cc.candidate_id
+      WHERE cc.candidate_id <> u.user_id
+        AND NOT EXISTS (SELECT 1 FROM fl WHERE fl.follower_id = u.user_id AND fl.leader_id = cc.candidate_id)
+        AND NOT EXISTS (SELECT 1 FROM dis WHERE dis.user_id = u.user_id AND dis.candidate_id = cc.candidate_id))
+SELECT user_id, candidate_id, followers FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY followers DESC, candidate_id) AS rn FROM c)
+WHERE rn <= 200
+"""
