@@ -231,3 +231,41 @@ SELECT user_id, candidate_id, followers FROM
   (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY followers DESC, candidate_id) AS rn FROM c)
 WHERE rn <= 200
 """
+
+FOLLOWEE_PROFILE_SQL = f"""
+WITH prof AS ({USER_PROFILE_SQL}),
+f AS (SELECT DISTINCT follower_id AS user_id, leader_id AS followee FROM follow_edges WHERE follower_id >= 1075),
+j AS (SELECT f.user_id, p.gender AS g, p.age, p.ratio, p.top_tags
+      FROM f JOIN prof p ON p.user_id = f.followee WHERE p.gender IS NOT NULL),
+means AS (SELECT user_id, g, coalesce(avg(CASE WHEN age <> -1 THEN age END), 0.0) AS mean_age,
+                 coalesce(avg(ratio), 0.0) AS mean_ratio
+          FROM j GROUP BY 1, 2),
+tc AS (SELECT user_id, g, tag, count(*) AS n FROM (SELECT user_id, g, unnest(top_tags) AS tag FROM j) GROUP BY 1, 2, 3),
+top AS (SELECT user_id, g, list(tag ORDER BY n DESC, tag) AS tags FROM
+          (SELECT *, row_number() OVER (PARTITION BY user_id, g ORDER BY n DESC, tag) AS rn FROM tc)
+        WHERE rn <= 5 GROUP BY 1, 2)
+SELECT m.user_id, m.g AS followee_gender, m.mean_age, m.mean_ratio, coalesce(t.tags, []::VARCHAR[]) AS tags
+FROM means m LEFT JOIN top t USING (user_id, g)
+"""
+
+RERANK_USER_RECS_SQL = f"""
+WITH af AS ({ALSO_FOLLOWED_RECS_SQL}),
+cc AS ({COMPONENT_CANDIDATES_SQL}),
+prof AS ({USER_PROFILE_SQL}),
+fp AS ({FOLLOWEE_PROFILE_SQL}),
+cand AS (SELECT user_id, candidate_id FROM af UNION SELECT user_id, candidate_id FROM cc),
+j AS (SELECT c.user_id, c.candidate_id, me.gender AS ug, fp.mean_age, fp.mean_ratio, fp.tags AS ptags,
+             cp.gender AS cg, cp.age AS cage, cp.ratio AS cratio, cp.top_tags AS ctags
+      FROM cand c JOIN prof me ON me.user_id = c.user_id AND me.gender IS NOT NULL
+      JOIN fp ON fp.user_id = c.user_id AND fp.followee_gender = me.gender
+      LEFT JOIN prof cp ON cp.user_id = c.candidate_id),
+d AS (SELECT user_id, candidate_id,
+             0.1 * abs(CASE WHEN cage IS NULL OR cage = -1 THEN 22 ELSE cage END - mean_age)
+             + 0.5 * abs(coalesce(cratio, 0.0) - mean_ratio) + 5
+             - len(list_intersect(coalesce(ctags, []::VARCHAR[]), ptags))
+             + CASE WHEN ug = 'm' AND cg = 'm' THEN 10.0 ELSE 0.0 END AS distance
+      FROM j)
+SELECT user_id, candidate_id, distance FROM
+  (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY distance, candidate_id) AS rn FROM d)
+WHERE rn <= 100
+"""
