@@ -401,3 +401,28 @@ long AS (
 means AS (SELECT uid, metric, avg(v) AS mean FROM long WHERE v IS NOT NULL GROUP BY uid, metric)
 SELECT m.uid, b.ksteps, m.metric, m.mean FROM means m JOIN buckets b USING (uid) WHERE m.mean > 0
 """
+
+NORMALIZE_STEP_ACTIVITY_SQL = """
+WITH rows AS (
+  SELECT record_id, uid, lower(trim(device)) AS device, make_timestamp(record_time * 1000) AS record_ts,
+         CASE WHEN lower(trim(device)) = 'mi_band' THEN info.step ELSE info.sum.step END AS steps,
+         CASE WHEN lower(trim(device)) = 'mi_band'
+              THEN coalesce(info.walkDistance, 0) + coalesce(info.runDistance, 0)
+              ELSE coalesce(info.sum.distance, 0) END AS distance_m
+  FROM wearable_records
+  WHERE goal_type = 3 AND info IS NOT NULL AND lower(trim(device)) NOT IN ('health', 'pedometer'))
+SELECT record_id, uid, device, record_ts, steps, distance_m FROM rows WHERE steps > 0
+"""
+
+BODY_CORRELATION_SQL = f"""
+WITH comp AS ({BODY_COMPOSITION_SQL}),
+names AS (SELECT DISTINCT unnest(['viseral_fat_level', 'muscle_rate', 'bmr', 'weight', 'water_rate', 'bmi',
+                                  'protein_race', 'body_score', 'body_fat_race', 'bone_mass']) AS m),
+stats AS (SELECT a.metric AS metric_a, b.metric AS metric_b, count(*) AS n,
+                 covar_samp(a.mean, b.mean) AS cov, stddev_samp(a.mean) AS sx, stddev_samp(b.mean) AS sy
+          FROM comp a JOIN comp b ON a.uid = b.uid GROUP BY 1, 2)
+SELECT x.m AS metric_a, y.m AS metric_b,
+       CASE WHEN s.n >= 2 AND s.sx > 0 AND s.sy > 0 THEN s.cov / (s.sx * s.sy) END AS r
+FROM names x CROSS JOIN names y
+LEFT JOIN stats s ON s.metric_a = x.m AND s.metric_b = y.m
+"""
