@@ -82,3 +82,50 @@ SELECT user_id, list(text ORDER BY sent_at, msg_id) AS messages
 FROM texts WHERE text IS NOT NULL AND user_id IN (SELECT user_id FROM light)
 GROUP BY user_id
 """
+
+_ACTIVITY = """activity AS (
+  SELECT user_id, feature, count(*) AS n FROM (
+    SELECT follower_id AS user_id, 'following' AS feature FROM follow_edges
+    UNION ALL SELECT leader_id, 'followers' FROM follow_edges
+    UNION ALL SELECT user_id, 'likes' FROM post_likes
+    UNION ALL SELECT owner_id, 'posts' FROM posts) GROUP BY 1, 2)"""
+
+MODEL_ACTIVITY_MEANS_SQL = f"""
+WITH {_PHONES},
+{_ACTIVITY},
+p AS (SELECT user_id, model FROM ph WHERE model IS NOT NULL),
+tagged AS (SELECT model, user_id FROM p WHERE model IN ('Mi6', 'iPhone7', 'P20Pro')
+           UNION ALL SELECT 'All', user_id FROM p)
+SELECT t.model, a.feature, avg(a.n) AS mean
+FROM tagged t JOIN activity a USING (user_id) WHERE a.n > 0 GROUP BY 1, 2
+"""
+
+MODEL_CROSSTABS_SQL = f"""
+WITH {_PHONES},
+{_ACTIVITY},
+p AS (SELECT user_id, model FROM ph WHERE model IS NOT NULL),
+base AS (SELECT user_id, nullif(lower(trim(gender)), '') AS gender, nullif(substr(birthday, 1, 4), '') AS birth_year
+         FROM accounts),
+long AS (SELECT 'gender' AS feature, user_id, gender AS value FROM base
+         UNION ALL SELECT 'birth_year', user_id, birth_year FROM base
+         UNION ALL SELECT feature, user_id, CAST(n AS VARCHAR) FROM activity WHERE n > 0)
+SELECT l.feature, p.model, l.value, count(*) AS users
+FROM p JOIN long l USING (user_id) WHERE l.value IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CHAT_CROSSTABS_SQL = f"""
+WITH {_PHONES},
+{_ACTIVITY},
+partners AS (SELECT "from" AS user_id, count(DISTINCT "to") AS partners FROM chat_messages GROUP BY 1),
+base AS (SELECT user_id, nullif(lower(trim(gender)), '') AS gender, nullif(substr(birthday, 1, 4), '') AS birth_year
+         FROM accounts),
+long AS (SELECT 'gender' AS feature, user_id, gender AS value FROM base
+         UNION ALL SELECT 'birth_year', user_id, birth_year FROM base
+         UNION ALL SELECT feature, user_id, CAST(n AS VARCHAR) FROM activity WHERE n > 0
+         UNION ALL SELECT 'screen', user_id, CAST(screen AS VARCHAR) FROM ph
+         UNION ALL SELECT 'model', user_id, model FROM ph)
+SELECT l.feature, c.partners, l.value, count(*) AS users
+FROM partners c JOIN long l USING (user_id)
+WHERE l.value IS NOT NULL AND c.user_id IN (SELECT user_id FROM accounts)
+GROUP BY 1, 2, 3
+"""
