@@ -244,3 +244,30 @@ FROM status s CROSS JOIN features f
 LEFT JOIN activity a ON a.user_id = s.user_id AND a.feature = f.feature
 GROUP BY 1, 2, 3
 """
+
+CHURNED_USER_PROFILE_SQL = f"""
+WITH {_ACTIVITY_COUNTS},
+span AS (SELECT uid AS user_id, min(login_time) AS first_ms, max(login_time) AS last_ms
+         FROM login_log WHERE uid >= 1075 GROUP BY 1),
+churned AS (SELECT user_id FROM span
+            WHERE last_ms - first_ms <= 5 * 86400000 AND last_ms < 1751299200000 - 5 * 86400000),
+wide AS (SELECT c.user_id, lower(trim(a.gender)) AS gender,
+                CASE WHEN regexp_full_match(substr(a.birthday, 1, 4), '[0-9]{{4}}') THEN substr(a.birthday, 1, 4)
+                     ELSE 'unknown' END AS birth_year,
+                CAST(coalesce((SELECT n FROM activity x WHERE x.user_id = c.user_id AND x.feature = 'following'), 0)
+                     AS VARCHAR) AS following,
+                CAST(coalesce((SELECT n FROM activity x WHERE x.user_id = c.user_id AND x.feature = 'followers'), 0)
+                     AS VARCHAR) AS followers,
+                CAST(coalesce((SELECT n FROM activity x WHERE x.user_id = c.user_id AND x.feature = 'likes'), 0)
+                     AS VARCHAR) AS likes,
+                CAST(coalesce((SELECT n FROM activity x WHERE x.user_id = c.user_id AND x.feature = 'posts'), 0)
+                     AS VARCHAR) AS posts
+         FROM churned c LEFT JOIN accounts a USING (user_id)),
+long AS (SELECT 'gender' AS feature, gender AS value FROM wide
+         UNION ALL SELECT 'birth_year', birth_year FROM wide
+         UNION ALL SELECT 'following', following FROM wide
+         UNION ALL SELECT 'followers', followers FROM wide
+         UNION ALL SELECT 'likes', likes FROM wide
+         UNION ALL SELECT 'posts', posts FROM wide)
+SELECT feature, value, count(*) AS users FROM long GROUP BY 1, 2
+"""
