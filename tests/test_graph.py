@@ -151,3 +151,20 @@ def test_ranked_head_matches_a_plain_window(spark):
     plain = (df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
              .join(need, "g").where(F.col("r") <= F.col("need")).select("g", "item", "r"))
     assert got == sorted(tuple(r) for r in plain.collect())
+
+
+def test_rec_hit_rate_and_histograms_match_brute_force(spark):
+    # user 1: 3 distinct recs (one repeated), acted on 2 of them and on 1 other item;
+    # user 2: recs but no actions (left out); user 3: actions only (left out)
+    recs = [(1, 10), (1, 11), (1, 12), (1, 12), (2, 20), (4, 40), (4, 41)]
+    actions = [(1, 10), (1, 11), (1, 99), (1, 10), (3, 30), (4, 50)]
+    r = spark.createDataFrame(recs, "user_id bigint, item_id bigint")
+    a = spark.createDataFrame(actions, "user_id bigint, item_id bigint")
+    rate = social.rec_hit_rate(r, a)
+    got = {x.user_id: (x.hits, x.n, round(x.precision, 6)) for x in rate.collect()}
+    assert got == {1: (2, 3, round(2 / 3, 6)), 4: (0, 2, 0.0)}
+    users = spark.createDataFrame([(1, " F"), (4, None)], "user_id bigint, gender string")
+    hist = {(x.kind, x.gender, x.value): x.users for x in social.rec_hit_histograms(rate, a, users).collect()}
+    assert hist == {("hits", None, 2): 1, ("hits", None, 0): 1,
+                    ("acted_items", None, 3): 1, ("acted_items", None, 1): 1,
+                    ("gender_hits", "f", 2): 1, ("gender_hits", None, 0): 1}
