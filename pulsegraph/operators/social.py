@@ -99,24 +99,27 @@ def connected_components(edges: DataFrame, job: str = "components",
         labels = store.write(0, labels)
         n = 0
     else:
-        labels, n = store.read(last), last
+        labels, n = store.read(last).select("v", "label"), last
     while True:
         if n >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         nbr = (e.join(labels.withColumnRenamed("v", "b"), "b")
-               .select(F.col("a").alias("v"), "label"))
-        prop = (labels.unionByName(nbr).groupBy("v").agg(F.min("label").alias("label")))
+               .select(F.col("a").alias("v"), "label", F.lit(False).alias("own")))
+        # the vertex's own row carries its previous label, so the written
+        # round tells by itself whether anything changed
+        prop = (labels.withColumn("own", F.lit(True)).unionByName(nbr).groupBy("v")
+                .agg(F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
         jumped = (prop.alias("p")
                   .join(prop.select(F.col("v").alias("l"), F.col("label").alias("ll")).alias("q"),
                         F.col("p.label") == F.col("q.l"), "left")
                   .select(F.col("p.v").alias("v"),
                           F.least(F.col("p.label"), F.coalesce(F.col("q.ll"), F.col("p.label")))
-                          .alias("label")))
+                          .alias("label"),
+                          F.col("p.old").alias("old")))
         n += 1
         new = store.write(n, jumped)
-        changed = (new.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("v", "label")
         if changed == 0:
             return labels
 
