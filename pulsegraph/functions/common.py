@@ -223,25 +223,23 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], buckets:
 
 
 def ranked_head(df: DataFrame, keys: Sequence[str], order: Sequence[Column], need: DataFrame,
-                rank_col: str = "rank", chunk_rows: int = 100_000) -> DataFrame:
+                rank_col: str = "rank", chunks: int = 32) -> DataFrame:
     """Rank the rows of each ``keys`` group under the total ``order`` and keep
     ranks 1 to ``need`` (a DataFrame of ``keys`` plus a ``need`` column;
     groups without a row are dropped).
 
-    A group larger than ``chunk_rows`` is cut into hash chunks; each chunk
-    keeps its own first ``need`` rows, and only those heads are ranked
-    together. The result is exact, and no task sorts a whole large group.
+    Every group is cut into ``chunks`` hash chunks; each chunk keeps its own
+    first ``need`` rows, and only those heads are ranked together. The
+    result is exact, and no task sorts a whole large group.
     """
     keys = list(keys)
-    parts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-             .select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk_rows)).cast("int").alias("_s")))
-    d = (df.join(parts, keys).join(need.select(*keys, F.col("need").alias("_need")), keys)
-         .withColumn("_c", F.pmod(F.xxhash64(*df.columns), F.col("_s"))))
+    d = (df.join(need.select(*keys, F.col("need").alias("_need")), keys)
+         .withColumn("_c", F.pmod(F.xxhash64(*df.columns), F.lit(chunks))))
     local = (d.withColumn("_l", F.row_number().over(Window.partitionBy(*keys, "_c").orderBy(*order)))
              .where(F.col("_l") <= F.col("_need")))
     ranked = (local.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
               .where(F.col(rank_col) <= F.col("_need")))
-    return ranked.drop("_s", "_c", "_l", "_need")
+    return ranked.drop("_c", "_l", "_need")
 
 
 # ------------------------------------------------------------ entities ----

@@ -9,8 +9,11 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.common import pair_within_groups, ranked_head, salted_join
+from pulsegraph.functions.common import (active_users, distinct_follows, memberships,
+                                         pair_within_groups, ranked_head, salted_join)
+from pulsegraph.operators import posts as post_ops
 from pulsegraph.operators import social
+from pulsegraph.sources.tables import Tables
 
 
 def _edges(spark, rows):
@@ -146,7 +149,7 @@ def test_ranked_head_matches_a_plain_window(spark):
     df = spark.createDataFrame(rows, "g bigint, item bigint, score bigint")
     need = spark.createDataFrame([(1, 37), (2, 4)], "g bigint, need int")
     order = [F.col("score").desc(), F.col("item")]
-    got = sorted(tuple(r) for r in ranked_head(df, ["g"], order, need, rank_col="r", chunk_rows=25)
+    got = sorted(tuple(r) for r in ranked_head(df, ["g"], order, need, rank_col="r", chunks=7)
                  .select("g", "item", "r").collect())
     plain = (df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
              .join(need, "g").where(F.col("r") <= F.col("need")).select("g", "item", "r"))
@@ -168,3 +171,19 @@ def test_rec_hit_rate_and_histograms_match_brute_force(spark):
     assert hist == {("hits", None, 2): 1, ("hits", None, 0): 1,
                     ("acted_items", None, 3): 1, ("acted_items", None, 1): 1,
                     ("gender_hits", "f", 2): 1, ("gender_hits", None, 0): 1}
+
+
+def test_chunked_group_ranking_gives_the_same_recommendations(spark, root):
+    t = Tables(spark, root)
+    follows = distinct_follows(t.follow_edges)
+    active = active_users(t.login_log, "2025-06-01")
+    comps = social.mutual_components(t.follow_edges)
+    dislikes = spark.createDataFrame([], "user_id bigint, candidate_id bigint")
+    plain = social.component_candidates(follows, comps, active, dislikes)
+    split = social.component_candidates(follows, comps, active, dislikes, split_above=0)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+    args = (memberships(t.goal_log), t.posts, t.post_likes,
+            t.follow_edges.select("leader_id", "follower_id").distinct(), active)
+    plain = post_ops.same_goal_posts(*args)
+    split = post_ops.same_goal_posts(*args, split_above=0)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
