@@ -22,15 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for job state.
 
-    Uses ``spark.checkpoint.dir`` or the context's checkpoint directory. When
-    neither is set, a folder under the SQL warehouse is used (shared storage
-    on a cluster) and registered as the context's checkpoint directory.
+    Uses ``spark.checkpoint.dir`` or the context's checkpoint directory. On
+    a cluster one of them must name shared storage, so a missing setting is
+    an error there; a local session falls back to a folder under the SQL
+    warehouse and registers it as the context's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_pulsegraph_state"
         spark.sparkContext.setCheckpointDir(root)

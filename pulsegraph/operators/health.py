@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, age_at, cohort_age, is_real,
                                          local_date_ms, norm_device, norm_text)
+from pulsegraph.functions.state import checkpoint_root
 from pulsegraph.sources.wearables import (ACTIVITY, BODY_METRICS, FOOD, HEART_RATE, RUN, STEPS,
-                                          VIDEO, step_activity)
+                                          VIDEO, step_activity, step_fields)
 
 # Calories burned per 120 steps: (0.0076 * 4.5 + 0.0786) * 65.
 KCAL_PER_120_STEPS = 7.332
@@ -291,32 +292,41 @@ def weekly_health_report(week: DataFrame, follow_edges: DataFrame, report_date:
                          updated=None) -> DataFrame:
     """One JSON document per user merging the week's health metrics.
 
-    All per-user metrics come from one grouped pass over the week's uploads;
-    rank and percentile are joined back from the per-user totals. Absent
+    Every per-user metric, the step ones included, comes from one grouped
+    pass over the week's uploads, which is materialised once in the
+    checkpoint folder; rank, percentile and the cohort heart-rate mean are
+    derived from that table, so the uploads are scanned once. Absent
     metrics are omitted from the document.
     """
-    act = step_activity(week)
-    per_steps = act.groupBy("uid").agg(
-        F.sum("steps").alias("total_step"),
-        F.round(F.sum("distance_m") / 1000, 2).alias("user_distance"),
-        F.max_by(F.struct((F.col("distance_m") / 1000).alias("km"), F.col("record_ts").alias("time")),
-                 F.struct("distance_m", "record_ts", "record_id")).alias("user_daily_max_distance"),
-        F.transform(F.array_sort(F.collect_list(F.struct("record_ts", "record_id", "steps"))),
-                    lambda s: F.struct(s["steps"].alias("steps"), s["record_ts"].alias("ts"))).alias("step_trend"))
-    totals = per_steps.select("uid", F.col("total_step").alias("total"))
-    other = week.groupBy("uid").agg(
+    checkpoint_root(week.sparkSession)
+    device = norm_device("device")
+    steps, distance = step_fields(device)
+    is_step = ((F.col("goal_type") == STEPS) & F.col("info").isNotNull()
+               & ~device.isin("health", "pedometer") & (steps > 0))
+    ts = F.timestamp_millis("record_time")
+    step_row = F.struct(ts.alias("record_ts"), F.col("record_id"), steps.alias("steps"))
+    per_user = week.groupBy("uid").agg(
+        F.sum(F.when(is_step, steps)).alias("total_step"),
+        F.round(F.sum(F.when(is_step, distance)) / 1000, 2).alias("user_distance"),
+        F.max_by(F.when(is_step, F.struct((distance / 1000).alias("km"), ts.alias("time"))),
+                 F.when(is_step, F.struct(distance, ts, F.col("record_id")))).alias("user_daily_max_distance"),
+        F.array_sort(F.collect_list(F.when(is_step, step_row))).alias("_trend"),
         F.sum(F.when(F.col("goal_type") == RUN, F.coalesce(F.col("info.calorie"), F.lit(0.0)))).alias("run_kcal"),
         F.max(F.when(F.col("goal_type") == RUN, F.lit(True))).alias("has_run"),
         F.sum(F.when((F.col("goal_type") == ACTIVITY) & (F.col("sum.duration") > 0), F.col("sum.duration")))
         .alias("activity_time"),
         F.min(F.when(F.col("info.bpm") > 0, F.col("info.bpm"))).alias("hr_min"),
         F.max(F.when(F.col("info.bpm") > 0, F.col("info.bpm"))).alias("hr_max"),
-        F.avg(F.when(F.col("info.bpm") > 0, F.col("info.bpm"))).alias("hr_mean"))
-    hr_cohort = other.agg(F.avg("hr_mean").alias("info_user_heart_ratio_mean"))
+        F.avg(F.when(F.col("info.bpm") > 0, F.col("info.bpm"))).alias("hr_mean")).checkpoint()
+    per_user = per_user.withColumn("step_trend", F.when(
+        F.col("total_step").isNotNull(),
+        F.transform("_trend", lambda r: F.struct(r["steps"].alias("steps"), r["record_ts"].alias("ts"))))).drop("_trend")
+    totals = per_user.where(F.col("total_step").isNotNull()).select("uid", F.col("total_step").alias("total"))
+    hr_cohort = per_user.agg(F.avg("hr_mean").alias("info_user_heart_ratio_mean"))
     rank = step_rank_in_followees(totals, follow_edges).select(
         F.col("user_id").alias("uid"), F.col("rank").alias("ranking_in_following"))
     pct = step_percentile(totals).select(F.col("user_id").alias("uid"), F.col("pct").alias("user_step_rank_ratio"))
-    merged = (per_steps.join(other, "uid", "full").join(rank, "uid", "left").join(pct, "uid", "left")
+    merged = (per_user.join(rank, "uid", "left").join(pct, "uid", "left")
               .join(F.broadcast(hr_cohort), how="cross"))
     has_hr = F.col("hr_mean").isNotNull()
     calories = F.when(F.col("total_step").isNotNull() | F.col("has_run").isNotNull(),

@@ -66,7 +66,8 @@ def with_device(records: DataFrame) -> DataFrame:
     return records.withColumn("device", norm_device("device"))
 
 
-def _step_fields(device: F.Column):
+def step_fields(device: F.Column):
+    """Steps and distance (m) of a step upload, read by device."""
     info = F.col("info")
     is_band = device == "mi_band"
     steps = F.when(is_band, info["step"]).otherwise(info["sum"]["step"])
@@ -80,7 +81,7 @@ def classify_step_records(records: DataFrame) -> DataFrame:
     """Every step upload with its parsed steps and distance and a ``reason``
     that is null for a usable row."""
     device = norm_device("device")
-    steps, distance = _step_fields(device)
+    steps, distance = step_fields(device)
     reason = (F.when(F.col("info").isNull(), F.lit("info missing"))
               .when(device.isin("health", "pedometer"), F.lit("no daily total"))
               .when(steps.isNull(), F.lit("steps missing"))
