@@ -109,6 +109,7 @@ def heart_rate_summary(week: DataFrame) -> DataFrame:
            .agg(F.min("info.bpm").alias("min_bpm"), F.max("info.bpm").alias("max_bpm"),
                 F.avg("info.bpm").alias("mean_bpm")))
     cohort = per.agg(F.avg("mean_bpm").alias("cohort_mean"))
+    # the cohort mean is a one-row aggregate, broadcast to every row
     return per.join(F.broadcast(cohort), how="cross")
 
 
@@ -326,6 +327,7 @@ def weekly_health_report(week: DataFrame, follow_edges: DataFrame, report_date:
     rank = step_rank_in_followees(totals, follow_edges).select(
         F.col("user_id").alias("uid"), F.col("rank").alias("ranking_in_following"))
     pct = step_percentile(totals).select(F.col("user_id").alias("uid"), F.col("pct").alias("user_step_rank_ratio"))
+    # hr_cohort is a one-row aggregate, broadcast to every row
     merged = (per_user.join(rank, "uid", "left").join(pct, "uid", "left")
               .join(F.broadcast(hr_cohort), how="cross"))
     has_hr = F.col("hr_mean").isNotNull()
