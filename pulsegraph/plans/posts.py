@@ -218,6 +218,7 @@ def als_post_recs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     # The ratings feed two id indexes and the fit, so they are materialised
     # once in the checkpoint folder.
+    checkpoint_root(spark)
     ratings = P.als_training_ratings(t.post_likes, t.posts, t.accounts).checkpoint()
     return P.als_post_recs(ratings, t.post_likes, t.posts)
 
