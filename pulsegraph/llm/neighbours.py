@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulsegraph.functions.common import top_k
 from pulsegraph.functions.state import checkpoint_root
 
-_BLOCK = 256
+_BLOCK = 2048
 _LINKS = "array<struct<s:float,w:long>>"
 
 
@@ -40,7 +40,7 @@ class NeighbourGraph:
     """
 
     def __init__(self, vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
-                 degree: int = 20, orders: int = 4, rounds: int = 6, least_change: float = 0.01, most: int = 20):
+                 degree: int = 20, orders: int = 6, rounds: int = 6, least_change: float = 0.01, most: int = 20):
         """``most`` is the largest number of neighbours that searches will ask for."""
         self.spark, self.degree, self.most = vectors.sparkSession, degree, most
         self.folder = f"{checkpoint_root(self.spark)}/neighbour_graph/{uuid.uuid4().hex}"

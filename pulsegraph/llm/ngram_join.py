@@ -16,6 +16,8 @@ from pulsegraph.llm import runs
 
 # N-grams counted at a time in a task before it reports the repeated ones.
 _COUNT_AT_ONCE = 2_000_000
+# Rows of two numbers that may be broadcast, about 32 MB.
+_SENT_IDS = 1_000_000
 
 
 def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -46,6 +48,7 @@ def _describe(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
         names = ["doc_id", "size", "node", "gram", "sets"]
         seen: set[int] = set()
         held: list[np.ndarray] = []
+        waiting = 0
 
         def counts() -> pa.RecordBatch:
             grams, sets = _repeated(held)
@@ -63,7 +66,9 @@ def _describe(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
                 if node is not None and node not in seen:
                     seen.add(node)
                     held.append(grams)
-                if sum(map(len, held[-1:])) and len(held) % 256 == 0 and sum(map(len, held)) > _COUNT_AT_ONCE:
+                    waiting += len(grams)
+                if waiting > _COUNT_AT_ONCE:
+                    waiting = 0
                     yield counts()
             none = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -167,6 +172,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(checked, "a long, b long"))
 
 
+def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, text) for every node in ``pairs``. Few ids go to the texts; beyond
+    ``_SENT_IDS`` both are shuffled."""
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    needed = nodes.join(needed, "node", "left_semi").select("node", F.col("first").alias("doc_id"))
+    few = pairs.count() * 2 <= _SENT_IDS
+    return docs.join(F.broadcast(needed) if few else needed, "doc_id").select("node", "text")
+
+
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs that their sizes and their overlap within the prefixes allow.
 
@@ -196,9 +210,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     1. Each node keeps the few rarest entries one of which any partner must
        share. The ``common_grams`` commonest n-grams are broadcast to put them
        last; that number only decides the order, never the result.
-    2. Each node is compared with the best partner among the first nodes of
-       its columns. That joins most copies of a text at a cost that is linear
-       in their number.
+    2. Each node is compared with the first node of its columns that it shares
+       most with. That joins most copies of a text at a cost that is linear in
+       their number.
     3. Columns whose nodes are all in one component are done. In the others,
        overlaps of nodes from different components are added up, pairs below
        the bounds that follow from their sizes are discarded, and the rest
@@ -218,13 +232,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
                .where("head < tail").select("gram", "head"))
     entries = _saved(entries.join(columns, "gram").distinct(), folder, "shared_entries")
 
-    sizes = entries.select("node", "size").distinct()
-    best = (entries.where("node != head").groupBy("node", "head").agg(F.count(F.lit(1)).alias("shared"))
-            .groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("b")))
-    texts = (nodes.join(sizes, "node", "left_semi").select("node", F.col("first").alias("doc_id"))
-             .join(docs, "doc_id"))
-    sets = _saved(_sets(texts, "text", words), folder, "sets")
-    first_links = _saved(_linked(best.select(F.col("node").alias("a"), "b"), sets, percent), folder, "first_links")
+    sizes = entries.select(F.col("node").alias("b"), F.col("size").alias("size_b")).distinct()
+    best = (entries.where("node != head").groupBy("node", "size", "head").agg(F.count(F.lit(1)).alias("shared"))
+            .groupBy(F.col("node").alias("a"), F.col("size").alias("size_a"))
+            .agg(F.max_by("head", F.struct("shared", "head")).alias("b"), F.max("shared").alias("shared")))
+    best = _saved(_promising(best.join(sizes, "b"), percent).select("a", "b"), folder, "first_pairs")
+    first_links = _saved(_linked(best, _sets(_texts(docs, nodes, best), "text", words), percent), folder, "first_links")
     labels = connected_components(first_links, "near_duplicates")
 
     grouped = (entries.select("gram", "node", "size").join(labels.withColumnRenamed("v", "node"), "node", "left")
@@ -239,7 +252,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
              .where((F.col("label_a") < F.col("label_b"))
                     & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
              .groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared")))
-    more_links = _linked(_promising(pairs, percent), sets, percent)
+    pairs = _saved(_promising(pairs, percent).select("a", "b"), folder, "more_pairs")
+    more_links = _linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent)
     links = _saved(first_links.unionByName(more_links), folder, "links")
     labels = connected_components(links, "near_duplicates")
 
