@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulsegraph.functions.common import top_k
 from pulsegraph.functions.state import checkpoint_root
 
-_BLOCK = 2048
+_BLOCK = 4096
 _LINKS = "array<struct<s:float,w:long>>"
 
 
@@ -40,7 +40,7 @@ class NeighbourGraph:
     """
 
     def __init__(self, vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
-                 degree: int = 20, orders: int = 6, rounds: int = 6, least_change: float = 0.01, most: int = 20):
+                 degree: int = 20, orders: int = 4, rounds: int = 6, least_change: float = 0.01, most: int = 20):
         """``most`` is the largest number of neighbours that searches will ask for."""
         self.spark, self.degree, self.most = vectors.sparkSession, degree, most
         self.folder = f"{checkpoint_root(self.spark)}/neighbour_graph/{uuid.uuid4().hex}"
@@ -107,13 +107,12 @@ class NeighbourGraph:
                 ids, units = batch.column(0).to_numpy(), _matrix(batch.column(1), np.float16).astype(np.float32)
                 parts = max(1, round(len(ids) / _BLOCK))
                 for own in np.array_split(np.arange(len(ids)), parts):
-                    close = _closeness(units[own])
-                    np.fill_diagonal(close, -np.inf)
                     k = min(degree, len(own) - 1)
-                    if k < 1:
-                        continue
-                    best = np.argpartition(-close, k - 1, axis=1)[:, :k]
-                    yield _link_batch(ids[own], ids[own][best], np.take_along_axis(close, best, 1))
+                    for some in np.array_split(own, max(1, len(own) // 512)) if k else ():
+                        close = _closeness(units[some], units[own])
+                        close[np.arange(len(some)), some - own[0]] = -np.inf
+                        best = np.argpartition(-close, k - 1, axis=1)[:, :k]
+                        yield _link_batch(ids[some], ids[own][best], np.take_along_axis(close, best, 1))
 
         found = None
         for i in range(orders):
@@ -149,7 +148,7 @@ class NeighbourGraph:
                     own = members.values
                     ids, floor = own.field("w").to_numpy(), own.field("floor").to_numpy()
                     units = _matrix(own.field("unit"), np.float16).astype(np.float32)
-                    close = _closeness(units)
+                    close = _closeness(units, units)
                     np.fill_diagonal(close, -np.inf)
                     a, b = np.nonzero(close > floor[:, None])
                     for column, values in zip(out, (ids[a], ids[b], close[a, b])):
@@ -239,10 +238,10 @@ class NeighbourGraph:
                 .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
 
 
-def _closeness(units: np.ndarray) -> np.ndarray:
+def _closeness(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Inner products of all pairs, rounded so that a pair gets the same value
     wherever it meets."""
-    return np.round(units @ units.T, 5)
+    return np.round(some @ others.T, 5)
 
 
 def _link_batch(nodes: np.ndarray, others: np.ndarray, close: np.ndarray) -> pa.RecordBatch:

@@ -36,7 +36,7 @@ def nearest_vectors(spark: SparkSession, root: str, every: int = 20, k: int = 20
     other rows with the largest inner product: query_id, rank, vec_id, score."""
     vectors = _table(spark, root, "embeddings")
     graph = NeighbourGraph(vectors, degree=32, most=k)
-    return graph.search(vectors.where(F.col("vec_id") % every == 0), k, beam=96, expand=24)
+    return graph.search(vectors.where(F.col("vec_id") % every == 0), k, beam=128, expand=32)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
