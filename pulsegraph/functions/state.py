@@ -52,6 +52,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):

@@ -135,13 +135,14 @@ def calorie_balance(day_records: DataFrame) -> DataFrame:
 
 
 def hourly_step_plan(records: DataFrame, min_share: float = 0.05) -> DataFrame:
-    """Typical share of daily steps per hour from hourly step arrays."""
+    """Typical share of daily steps per hour from hourly step arrays. A user
+    without any step has no plan."""
     h = (records.where((F.col("goal_type") == STEPS) & (norm_device("device") == "health"))
          .select("uid", F.posexplode("info.records").alias("hour", "r"))
          .where(F.col("r.step").isNotNull())
          .groupBy("uid", "hour").agg(F.avg("r.step").alias("mean")))
     w = Window.partitionBy("uid")
-    kept = h.withColumn("raw", F.col("mean") / F.sum("mean").over(w)).where(F.col("raw") > min_share)
+    kept = h.withColumn("raw", F.try_divide("mean", F.sum("mean").over(w))).where(F.col("raw") > min_share)
     return kept.select("uid", F.col("hour").cast("int"), (F.col("mean") / F.sum("mean").over(w)).alias("share"))
 
 

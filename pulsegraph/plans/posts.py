@@ -141,11 +141,11 @@ def daily_class_maxima(t: Tables, start: str, end: str, hours: int = 12) -> Data
     first, last = utc_instant(start, -hours), utc_instant(end)
 
     def run_day(c):
-        shifted = F.timestamp_micros(F.unix_micros(c) + F.lit(hours * 3_600_000_000))
-        return F.to_date(shifted)
+        # From epoch values, so that the session's time zone does not matter.
+        return F.date_from_unix_date(F.floor((F.unix_seconds(c) + hours * 3600) / 86_400).cast("int"))
 
     def in_window(c):
-        h = F.hour(c)
+        h = F.floor(F.pmod(F.unix_seconds(c), F.lit(86_400)) / 3600)
         return (c >= ts_lit(first)) & (c < ts_lit(last)) & (h >= 24 - hours)
 
     p = t.posts.where(in_window(F.col("created_at"))).withColumn("run", run_day(F.col("created_at")))
@@ -170,13 +170,14 @@ def daily_class_maxima(t: Tables, start: str, end: str, hours: int = 12) -> Data
 def run_like_high_water(spark: SparkSession, root: str, state_dir: str,
                         start: str = "2025-06-01", end: str = "2025-06-30") -> DataFrame:
     """Run the daily high-water job for each day in order, one snapshot per
-    day under ``state_dir``. Days already written are skipped, so a stopped
-    backfill resumes where it failed."""
+    day under ``state_dir``, from the newest state before ``start``. Days already
+    written are skipped, so a stopped backfill resumes where it failed."""
     t = Tables(spark, root)
     store = SnapshotStore(spark, state_dir)
     maxima = daily_class_maxima(t, start, end).cache()
     done = set(store.keys())
-    state = None
+    before = store.latest_before(start)
+    state = store.read(before) if before else None
     for day in _days(start, end):
         if day in done:
             state = store.read(day)

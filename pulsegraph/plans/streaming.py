@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsegraph.functions.state import checkpoint_root
+from pulsegraph.functions.state import checkpoint_root, is_folder
 from pulsegraph.sources.tables import Tables
 from pulsegraph.streaming import likes as S
 
@@ -21,8 +21,10 @@ def stream_hourly_post_likes(spark: SparkSession, root: str, run_dir: str | None
     """
     base = run_dir or f"{checkpoint_root(spark)}/hourly_likes/{uuid.uuid4().hex}"
     tables = Tables(spark, root)
-    query = S.start_hourly_like_stream(spark, tables.root, f"{base}/out", f"{base}/checkpoint",
-                                       file_glob="post_likes.parquet")
+    # The table may be one file or a folder of part files.
+    path = tables.path("post_likes")
+    folder, files = (path, "*.parquet") if is_folder(spark, path) else (tables.root, "post_likes.parquet")
+    query = S.start_hourly_like_stream(spark, folder, f"{base}/out", f"{base}/checkpoint", file_glob=files)
     query.awaitTermination()
     return S.hourly_like_counts(spark, f"{base}/out")
 
