@@ -18,6 +18,10 @@ from pulsegraph.llm import runs
 _COUNT_AT_ONCE = 2_000_000
 # Rows of two numbers that may be broadcast, about 32 MB.
 _SENT_IDS = 1_000_000
+# Bits of a set's signature, a power of two.
+_BITS = 1024
+# Nodes of a column that are compared with as many others in one step.
+_BLOCK = 256
 
 
 def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -32,6 +36,14 @@ def _set_hash(grams: np.ndarray) -> int:
     return int(runs.shingles(both, 2)[0].astype(np.int64))
 
 
+def _signature(grams: np.ndarray) -> bytes:
+    """One bit for each of ``_BITS`` classes of hashes: whether the set has an odd
+    number of them. Two signatures never differ in more bits than the sets
+    differ in n-grams."""
+    odd = np.bincount((grams & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _repeated(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -41,11 +53,11 @@ def _repeated(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _describe(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
     """Two kinds of rows in one pass over the texts. For each document its set's
-    ``size`` and hash ``node`` (null without words); for n-grams that a task met
-    in several different sets, ``gram`` and how many."""
+    ``size``, hash ``node`` (null without words) and ``signature``; for n-grams
+    that a task met in several different sets, ``gram`` and how many."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "size", "node", "gram", "sets"]
+        names = ["doc_id", "size", "node", "signature", "gram", "sets"]
         seen: set[int] = set()
         held: list[np.ndarray] = []
         waiting = 0
@@ -55,14 +67,16 @@ def _describe(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
             held.clear()
             none = pa.nulls(len(grams), pa.int64())
             return pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(grams.view(np.int64)), pa.array(sets)], names)
+                [none, none, none, pa.nulls(len(grams), pa.binary()), pa.array(grams.view(np.int64)),
+                 pa.array(sets)], names)
 
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, signatures = [], [], []
             for grams in runs.word_shingle_sets(batch.column(1), words):
                 node = _set_hash(grams) if len(grams) else None
                 sizes.append(len(grams))
                 nodes.append(node)
+                signatures.append(_signature(grams) if len(grams) else None)
                 if node is not None and node not in seen:
                     seen.add(node)
                     held.append(grams)
@@ -72,11 +86,12 @@ def _describe(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
                     yield counts()
             none = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), none, none], names)
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(signatures, pa.binary()), none, none], names)
         yield counts()
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(
-        found, "doc_id long, size long, node long, gram long, sets long")
+        found, "doc_id long, size long, node long, signature binary, gram long, sets long")
 
 
 def _prefixes(docs: DataFrame, text: str, words: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -193,8 +208,88 @@ def _promising(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where((100 * F.least(a, b) >= percent * F.greatest(a, b)) & (F.col("shared") + left >= needed))
 
 
+def _allowed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """In how many n-grams two linked sets of sizes ``a`` and ``b`` may differ;
+    below 0 if sizes so different cannot be linked."""
+    needed = -(-percent * (a + b) // (100 + percent))
+    return np.where(100 * np.minimum(a, b) >= percent * np.maximum(a, b), a + b - 2 * needed, -1)
+
+
+def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of nodes with different labels that share a column and whose
+    sizes and signatures allow a link; with ``nearest`` only the most alike
+    partner of each node.
+
+    The nodes of a column are dealt to blocks of about ``_BLOCK``, and every two
+    blocks are compared on their own, wherever Spark puts them. So no task holds
+    a whole column, and only pairs that pass leave it.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if waiting is not None:
+                rows = pa.concat_tables([waiting, rows])
+            keys = np.column_stack([rows.column(i).to_numpy() for i in range(3)])
+            new = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            end = int(new[-1]) if len(new) else 0
+            waiting = rows.slice(end).combine_chunks()
+            if end:
+                yield _compare(rows.slice(0, end), percent, nearest)
+        if waiting is not None:
+            yield _compare(waiting, percent, nearest)
+
+    columns = entries.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("long").alias("blocks"))
+    own, other = F.col("own"), F.col("other")
+    dealt = (entries.join(columns, "gram").join(signatures, "node")
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("gram", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
+                     "own", "node", "size", "label", "signature"))
+    pairs = (dealt.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
+             .mapInArrow(compared, "a long, b long, slack long"))
+    if nearest:
+        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("slack", "b")).alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _compare(rows: pa.Table, percent: int, nearest: bool) -> pa.RecordBatch:
+    """Compare each row with all later ones of its pair of blocks: first with the
+    next row, then with the one after it, and so on, for all rows at once."""
+    gram, low, high, own, node, size, label = (rows.column(i).to_numpy() for i in range(7))
+    bits = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(node), -1)
+    best, partner = np.full(len(node), -1), np.zeros(len(node), np.int64)
+    found = []
+    left, step = np.arange(len(node)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(node)]
+        right = left + step
+        same = (gram[left] == gram[right]) & (low[left] == low[right]) & (high[left] == high[right])
+        left, right = left[same], right[same]
+        use = (label[left] != label[right]) & ((own[left] != own[right]) | (low[left] == high[left]))
+        p, q = left[use], right[use]
+        slack = _allowed(size[p], size[q], percent)
+        p, q, slack = p[slack >= 0], q[slack >= 0], slack[slack >= 0]
+        slack = slack - np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64)
+        p, q, slack = p[slack >= 0], q[slack >= 0], slack[slack >= 0]
+        if not nearest:
+            found.append(np.stack((node[p], node[q])))
+            continue
+        for one, two in ((p, q), (q, p)):
+            better = slack > best[one]
+            best[one[better]], partner[one[better]] = slack[better], node[two[better]]
+    if nearest:
+        a, b, slack = node[best >= 0], partner[best >= 0], best[best >= 0]
+    else:
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        slack = np.zeros(len(a), np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(slack)], ["a", "b", "slack"])
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
-                    text: str = "text", common_grams: int = 200_000) -> DataFrame:
+                    text: str = "text", common_grams: int = 200_000, passes: int = 2) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least
     ``percent`` per cent between their sets of ``words``-word shingles.
 
@@ -213,10 +308,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     2. Each node is compared with the first node of its columns that it shares
        most with. That joins most copies of a text at a cost that is linear in
        their number.
-    3. Columns whose nodes are all in one component are done. In the others,
-       overlaps of nodes from different components are added up, pairs below
-       the bounds that follow from their sizes are discarded, and the rest
-       are compared in full.
+    3. Columns whose nodes are all in one component are done. The others are
+       cut into blocks of nodes, and every two blocks are multiplied on their
+       own: pairs below the bounds that follow from their sizes are discarded
+       there. ``passes`` times only the most alike partner of each node in
+       another component is compared in full, which joins large groups by few
+       pairs; then all pairs that are left.
     """
     folder = f"{checkpoint_root(docs.sparkSession)}/near_duplicates/{uuid.uuid4().hex}"
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -226,6 +323,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     common = common.to_numpy(np.int64).view(np.uint64)[::-1].copy()
     described = about.where("doc_id is not null").select("doc_id", "size", "node")
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
+    signatures = (about.where("node is not null").groupBy("node").agg(F.first("signature").alias("signature")))
 
     entries = _saved(_prefixes(docs, "text", words, percent, common), folder, "entries")
     columns = (entries.groupBy("gram").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
@@ -237,26 +335,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
             .groupBy(F.col("node").alias("a"), F.col("size").alias("size_a"))
             .agg(F.max_by("head", F.struct("shared", "head")).alias("b"), F.max("shared").alias("shared")))
     best = _saved(_promising(best.join(sizes, "b"), percent).select("a", "b"), folder, "first_pairs")
-    first_links = _saved(_linked(best, _sets(_texts(docs, nodes, best), "text", words), percent), folder, "first_links")
-    labels = connected_components(first_links, "near_duplicates")
-
-    grouped = (entries.select("gram", "node", "size").join(labels.withColumnRenamed("v", "node"), "node", "left")
-               .withColumn("label", F.coalesce("label", "node")))
-    grouped = _saved(grouped, folder, "grouped")
-    open_columns = (grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                    .where("low < high").select("gram"))
-    rest = _saved(grouped.join(open_columns, "gram", "left_semi"), folder, "open_entries")
-    one = rest.select("gram", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("label_a"))
-    two = rest.select("gram", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
-    pairs = (one.join(two, "gram")
-             .where((F.col("label_a") < F.col("label_b"))
-                    & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-             .groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared")))
-    pairs = _saved(_promising(pairs, percent).select("a", "b"), folder, "more_pairs")
-    more_links = _linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent)
-    links = _saved(first_links.unionByName(more_links), folder, "links")
+    links = _saved(_linked(best, _sets(_texts(docs, nodes, best), "text", words), percent), folder, "first_links")
     labels = connected_components(links, "near_duplicates")
 
+    for n in range(passes + 1):
+        grouped = (entries.select("gram", "node", "size").join(labels.withColumnRenamed("v", "node"), "node", "left")
+                   .withColumn("label", F.coalesce("label", "node")))
+        grouped = _saved(grouped, folder, f"grouped_{n}")
+        open_columns = (grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                        .where("low < high").select("gram"))
+        entries = _saved(grouped.join(open_columns, "gram", "left_semi"), folder, f"open_entries_{n}")
+        pairs = _saved(_pairs_in_blocks(entries, signatures, percent, nearest=n < passes), folder, f"pairs_{n}")
+        more = _linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent)
+        links = _saved(links.unionByName(more), folder, f"links_{n}")
+        labels = connected_components(links, "near_duplicates")
+
     grouped = nodes.join(labels.withColumnRenamed("v", "node"), "node").select("node", "label", "first")
     smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
     member = _saved(grouped.join(smallest, "label").select("node", "component_id")
