@@ -215,10 +215,10 @@ def _allowed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return np.where(100 * np.minimum(a, b) >= percent * np.maximum(a, b), a + b - 2 * needed, -1)
 
 
-def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, one_each: bool) -> DataFrame:
     """Pairs (a, b) of nodes with different labels that share a column and whose
-    sizes and signatures allow a link; with ``nearest`` only the most alike
-    partner of each node.
+    sizes and signatures allow a link; with ``one_each`` only the partner with the
+    smallest id of each node.
 
     The nodes of a column are dealt to blocks of about ``_BLOCK``, and every two
     blocks are compared on their own, wherever Spark puts them. So no task holds
@@ -236,9 +236,9 @@ def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, ne
             end = int(new[-1]) if len(new) else 0
             waiting = rows.slice(end).combine_chunks()
             if end:
-                yield _compare(rows.slice(0, end), percent, nearest)
+                yield _compare(rows.slice(0, end), percent, one_each)
         if waiting is not None:
-            yield _compare(waiting, percent, nearest)
+            yield _compare(waiting, percent, one_each)
 
     columns = entries.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("long").alias("blocks"))
     own, other = F.col("own"), F.col("other")
@@ -248,18 +248,18 @@ def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, ne
              .select("gram", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
                      "own", "node", "size", "label", "signature"))
     pairs = (dealt.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
-             .mapInArrow(compared, "a long, b long, slack long"))
-    if nearest:
-        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("slack", "b")).alias("b"))
+             .mapInArrow(compared, "a long, b long"))
+    if one_each:
+        pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _compare(rows: pa.Table, percent: int, nearest: bool) -> pa.RecordBatch:
+def _compare(rows: pa.Table, percent: int, one_each: bool) -> pa.RecordBatch:
     """Compare each row with all later ones of its pair of blocks: first with the
     next row, then with the one after it, and so on, for all rows at once."""
     gram, low, high, own, node, size, label = (rows.column(i).to_numpy() for i in range(7))
     bits = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(node), -1)
-    best, partner = np.full(len(node), -1), np.zeros(len(node), np.int64)
+    first = node.copy()
     found = []
     left, step = np.arange(len(node)), 0
     while len(left):
@@ -272,24 +272,21 @@ def _compare(rows: pa.Table, percent: int, nearest: bool) -> pa.RecordBatch:
         p, q = left[use], right[use]
         slack = _allowed(size[p], size[q], percent)
         p, q, slack = p[slack >= 0], q[slack >= 0], slack[slack >= 0]
-        slack = slack - np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64)
-        p, q, slack = p[slack >= 0], q[slack >= 0], slack[slack >= 0]
-        if not nearest:
+        alike = np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= slack
+        p, q = p[alike], q[alike]
+        if one_each:
+            first[q] = np.minimum(first[q], node[p])
+            first[p] = np.minimum(first[p], node[q])
+        else:
             found.append(np.stack((node[p], node[q])))
-            continue
-        for one, two in ((p, q), (q, p)):
-            better = slack > best[one]
-            best[one[better]], partner[one[better]] = slack[better], node[two[better]]
-    if nearest:
-        a, b, slack = node[best >= 0], partner[best >= 0], best[best >= 0]
-    else:
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-        slack = np.zeros(len(a), np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(slack)], ["a", "b", "slack"])
+    if one_each:
+        found = [np.stack((node, first))[:, first < node]]
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
-                    text: str = "text", common_grams: int = 200_000, passes: int = 2) -> DataFrame:
+                    text: str = "text", common_grams: int = 200_000) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least
     ``percent`` per cent between their sets of ``words``-word shingles.
 
@@ -311,9 +308,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     3. Columns whose nodes are all in one component are done. The others are
        cut into blocks of nodes, and every two blocks are multiplied on their
        own: pairs below the bounds that follow from their sizes are discarded
-       there. ``passes`` times only the most alike partner of each node in
-       another component is compared in full, which joins large groups by few
-       pairs; then all pairs that are left.
+       there. In a first pass each node is compared in full with one partner in
+       another component only, which joins large groups by few pairs; in a
+       second pass, with all that are left.
     """
     folder = f"{checkpoint_root(docs.sparkSession)}/near_duplicates/{uuid.uuid4().hex}"
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -338,14 +335,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     links = _saved(_linked(best, _sets(_texts(docs, nodes, best), "text", words), percent), folder, "first_links")
     labels = connected_components(links, "near_duplicates")
 
-    for n in range(passes + 1):
+    for n, one_each in enumerate((True, False)):
         grouped = (entries.select("gram", "node", "size").join(labels.withColumnRenamed("v", "node"), "node", "left")
                    .withColumn("label", F.coalesce("label", "node")))
         grouped = _saved(grouped, folder, f"grouped_{n}")
-        open_columns = (grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                        .where("low < high").select("gram"))
+        # Columns with the same nodes would give the same pairs; one of them is enough.
+        same_nodes = [F.count(F.lit(1)).alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("one_hash"),
+                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("other_hash")]
+        open_columns = (grouped.groupBy("gram")
+                        .agg(F.min("label").alias("low"), F.max("label").alias("high"), *same_nodes)
+                        .where("low < high").groupBy("nodes", "one_hash", "other_hash").agg(F.min("gram").alias("gram"))
+                        .select("gram"))
         entries = _saved(grouped.join(open_columns, "gram", "left_semi"), folder, f"open_entries_{n}")
-        pairs = _saved(_pairs_in_blocks(entries, signatures, percent, nearest=n < passes), folder, f"pairs_{n}")
+        pairs = _saved(_pairs_in_blocks(entries, signatures, percent, one_each), folder, f"pairs_{n}")
         more = _linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent)
         links = _saved(links.unionByName(more), folder, f"links_{n}")
         labels = connected_components(links, "near_duplicates")
