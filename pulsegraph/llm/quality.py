@@ -131,7 +131,7 @@ class CoTrained:
 
 
 def _rows(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(np.float64)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",

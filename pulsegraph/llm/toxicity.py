@@ -63,7 +63,7 @@ class Chain:
         for target in categories:
             self.models.append(Logistic(features, target))
             logits = out_of_fold(features, target, folds)
-            features = np.column_stack((features, probability(logits)))
+            features = np.column_stack((features, probability(logits).astype(features.dtype)))
 
     def predict(self, features: np.ndarray) -> list[np.ndarray]:
         out = []
@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 def _fit(sample: DataFrame, table: np.ndarray) -> Chain:
     wanted = F.array(*(F.lit(int(t)) for t in table.view(np.int64)))
     rows = sample.select("label", F.array_intersect("terms", wanted).alias("terms")).toArrow()
-    features = np.zeros((rows.num_rows, len(table)))
+    features = np.zeros((rows.num_rows, len(table)), np.float32)
     for i, terms in enumerate(rows["terms"].to_pylist()):
         features[i, np.searchsorted(table, np.array(terms, np.int64).view(np.uint64))] = 1
     toxic = rows["label"].to_numpy().astype(float)
