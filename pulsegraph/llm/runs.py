@@ -156,7 +156,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 def word_shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct word shingles of each text, A-Z lower-cased."""
     values = word_values(lower_values(), WORD)
-    for block in blocks(texts):
+    for block in blocks(texts, 1 << 20):
         starts, _, first = find_runs(block, WORD)
         words = hash_runs(block.data, starts, values)
         for a, b in zip(first[:-1], first[1:]):

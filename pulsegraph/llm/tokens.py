@@ -126,8 +126,10 @@ class UnitEncoder:
         if len(alone) < len(units):
             plain = [u if self.mark not in u else "" for u in units]
             groups = [[x for u in plain[i:i + 1000] for x in (u, self.mark)] for i in range(0, len(plain), 1000)]
-            found = np.concatenate([np.array(e.ids, np.int32) for e in self.library.encode_batch_fast(
-                groups, is_pretokenized=True, add_special_tokens=False)])
+            # The library's results take far more memory than the ids; few are held at a time.
+            found = np.concatenate([
+                np.array(e.ids, np.int32) for i in range(0, len(groups), 32)
+                for e in self.library.encode_batch_fast(groups[i:i + 32], is_pretokenized=True, add_special_tokens=False)])
             ends = np.flatnonzero(found == self.mark_id)
             counts = np.diff(ends, prepend=-1) - 1
             if not alone:
