@@ -180,25 +180,22 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
 
 
 def pair_within_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str,
-                       right_id: str, chunk_rows: int = 2000, max_split_groups: int = 10_000) -> DataFrame:
+                       right_id: str, chunk_rows: int = 2000) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``keys`` (all pairs of rows that
     share a group), splitting large groups so that no task pairs a whole
     large group.
 
-    A group with ``n > chunk_rows`` rows on the left is cut into ``s =
+    Every group with ``n > chunk_rows`` rows on the left is cut into ``s =
     ceil(n / chunk_rows)`` chunks on each side by a hash of the row's id;
     every left chunk meets every right chunk in its own task, so a group
     holding a third of all rows becomes ``s * s`` tasks of ``chunk_rows **
-    2`` pairs each. The chunk counts of at most ``max_split_groups`` largest
-    groups are kept in a table of that bounded size, which is broadcast;
-    every other group is joined as it is. The chunking never changes the
-    result, only how the work is spread.
+    2`` pairs each. The table of chunk counts has no broadcast hint: the
+    planner broadcasts it only when its measured size allows. The chunking
+    never changes the result, only how the work is spread.
     """
     keys = list(keys)
-    sizes = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
-    hot = (sizes.orderBy(F.col("_n").desc()).limit(max_split_groups)
+    hot = (left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows)
            .select(*keys, F.ceil(F.col("_n") / chunk_rows).cast("int").alias("_s")))
-    hot = F.broadcast(hot)
     chunks = F.coalesce(F.col("_s"), F.lit(1))
     lhs = (left.join(hot, keys, "left")
            .withColumn("_ca", F.pmod(F.xxhash64(left_id), chunks).cast("int"))

@@ -76,10 +76,11 @@ def best_post_per_owner(posts: DataFrame, likes: DataFrame, like_range=(3, 30))
 
 
 def same_goal_posts(members: DataFrame, posts: DataFrame, likes: DataFrame, follows: DataFrame,
-                    active: DataFrame, like_range=(3, 30), k: int = 100, split_above: int = 100_000) -> DataFrame:
+                    active: DataFrame, like_range=(3, 30), k: int = 100) -> DataFrame:
     """Best posts of unfollowed active peers who joined the same goals.
 
-    Peers' best posts are ranked once per goal. A user takes from each of
+    Peers' best posts are ranked once per goal, only as far down as some member
+    can use. A user takes from each of
     their goals the first ``k`` entries plus as many as they exclude
     (themselves and peers they follow), so no goal's member list is paired
     with itself.
@@ -98,15 +99,8 @@ def same_goal_posts(members: DataFrame, posts: DataFrame, likes: DataFrame, foll
     per_user = (users.join(excl_per_goal, ["user_id", "goal_id"], "left")
                 .select("user_id", "goal_id", (F.lit(k) + F.coalesce("nexcl", F.lit(0))).alias("need")))
     order = [F.col("likes").desc(), F.col("post_id")]
-    # a goal's list has at most one post per active member; when the largest
-    # goal exceeds ``split_above`` members, only the head some member can use
-    # is ranked, in chunks
-    largest = act_members.groupBy("goal_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if (largest or 0) <= split_above:
-        goal_list = candidates.withColumn("grank", F.row_number().over(Window.partitionBy("goal_id").orderBy(*order)))
-    else:
-        need = per_user.groupBy("goal_id").agg(F.max("need").alias("need"))
-        goal_list = ranked_head(candidates, ["goal_id"], order, need, rank_col="grank")
+    need = per_user.groupBy("goal_id").agg(F.max("need").alias("need"))
+    goal_list = ranked_head(candidates, ["goal_id"], order, need, rank_col="grank")
     wanted = per_user.select("user_id", "goal_id", F.explode(F.sequence(F.lit(1), F.col("need"))).alias("grank"))
     picks = (wanted.join(goal_list, ["goal_id", "grank"])
              .join(exclusions, ["user_id", "peer_id"], "left_anti")

@@ -9,7 +9,7 @@ into chunk pairs so that no task enumerates all of that follower's pairs. Per-us
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, age_at, is_real,
@@ -89,15 +89,14 @@ def mutual_components(follow_edges: DataFrame, run_id: str | None = None) -> Dat
 
 def component_candidates(follows: DataFrame, components: DataFrame, active: DataFrame,
                          dislikes: DataFrame, max_following: int = 5000, k: int = 200,
-                         min_id: int = REAL_USER_MIN_ID, split_above: int = 100_000) -> DataFrame:
+                         min_id: int = REAL_USER_MIN_ID) -> DataFrame:
     """Suggest users followed by members of the user's mutual-follow component.
 
-    Candidates are ranked once per component by follower count (when the
-    lists can exceed ``split_above`` rows, only the head any member can use,
-    in chunks); each user
-    takes the first ``k`` plus as many as they exclude (self, followed,
-    disliked) through an equi-join on (component, rank), so a large
-    component never pairs all members with all candidates.
+    Candidates are ranked once per component by follower count, only as far
+    down as some member can use; each user takes the first ``k`` plus as many
+    as they exclude (self, followed, disliked) through an equi-join on
+    (component, rank), so a large component never pairs all members with all
+    candidates.
     """
     following = follows.groupBy("follower_id").agg(F.count(F.lit(1)).alias("nfollowing"))
     sources = (components.join(following.where(F.col("nfollowing") <= max_following)
@@ -118,14 +117,8 @@ def component_candidates(follows: DataFrame, components: DataFrame, active: Data
     per_user = (users.join(user_excl, "user_id", "left")
                 .select("user_id", "component", (F.lit(k) + F.coalesce("nexcl", F.lit(0))).alias("need")))
     order = [F.col("followers").desc(), F.col("candidate_id")]
-    # a component's list holds active users only, so their number bounds every
-    # list; above the bound only the head some member can use is ranked, in
-    # chunks
-    if active.count() <= split_above:
-        ranked = comp_cands.withColumn("crank", F.row_number().over(Window.partitionBy("component").orderBy(*order)))
-    else:
-        need = per_user.groupBy("component").agg(F.max("need").alias("need"))
-        ranked = ranked_head(comp_cands, ["component"], order, need, rank_col="crank")
+    need = per_user.groupBy("component").agg(F.max("need").alias("need"))
+    ranked = ranked_head(comp_cands, ["component"], order, need, rank_col="crank")
     wanted = per_user.select("user_id", "component", F.explode(F.sequence(F.lit(1), F.col("need"))).alias("crank"))
     picks = (wanted.join(ranked, ["component", "crank"])
              .join(exclusions, ["user_id", "candidate_id"], "left_anti"))

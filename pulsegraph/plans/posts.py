@@ -105,16 +105,18 @@ def _trending_counts(t: Tables, end_day: str) -> DataFrame:
 def hot_post_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Trending score per owner over the 12 hours before 2025-06-30 UTC.
 
-    With ``out`` the trending list, the per-category list and the like
-    high-water state are written under it for the next run.
+    The trending list, the per-category list and the like high-water state are
+    written under ``out`` (default: the shared state folder), a snapshot per run
+    day. The high-water state continues from that of the newest earlier day.
     """
     t = Tables(spark, root)
+    out = out or f"{checkpoint_root(spark)}/trending_posts"
     counts = _trending_counts(t, TRENDING_END)
-    scores = P.hot_post_scores(counts, decay=8.0)
-    if out:
-        scores.write.mode("overwrite").parquet(f"{out}/trending")
-        P.hot_posts_by_category(scores, t.posts, t.topics).write.mode("overwrite").parquet(f"{out}/by_category")
-        P.like_high_water_step(None, P.class_maxima(counts)).write.mode("overwrite").parquet(f"{out}/high_water")
+    scores = SnapshotStore(spark, f"{out}/trending").write(TRENDING_END, P.hot_post_scores(counts, decay=8.0))
+    SnapshotStore(spark, f"{out}/by_category").write(TRENDING_END, P.hot_posts_by_category(scores, t.posts, t.topics))
+    water = SnapshotStore(spark, f"{out}/high_water")
+    before = water.latest_before(TRENDING_END)
+    water.write(TRENDING_END, P.like_high_water_step(water.read(before) if before else None, P.class_maxima(counts)))
     return scores
 
 
@@ -188,18 +190,22 @@ def run_like_high_water(spark: SparkSession, root: str, state_dir: str,
     return state
 
 
-def like_high_water(spark: SparkSession, root: str) -> DataFrame:
-    """Highest per-owner, per-class like count over the June daily runs.
+def like_high_water(spark: SparkSession, root: str, state_dir: str | None = None,
+                    start: str = "2025-06-01", end: str = "2025-06-30") -> DataFrame:
+    """Highest per-owner, per-class like count after the daily runs from
+    ``start`` to ``end``.
 
-    Folding the daily step ``greatest(run max, stored or 3)`` from an empty
-    state gives ``max(3, max over runs)`` for every key seen in any run, so
-    the backfill is one aggregate; ``run_like_high_water`` runs the same
-    step day by day with durable state.
+    Reads the newest state before ``start`` and writes the state of ``end``
+    under ``state_dir`` (default: the shared state folder). Folding the daily
+    step ``greatest(run max, stored or 3)`` over several days equals one step
+    over the maxima of all of them, so the backfill is one aggregate;
+    ``run_like_high_water`` keeps a snapshot of every day.
     """
     t = Tables(spark, root)
-    maxima = daily_class_maxima(t, "2025-06-01", "2025-06-30")
-    return (maxima.groupBy("owner_id", "class")
-            .agg(F.greatest(F.max("m"), F.lit(3)).cast("bigint").alias("max_likes")))
+    store = SnapshotStore(spark, state_dir or f"{checkpoint_root(spark)}/like_high_water")
+    before = store.latest_before(start)
+    maxima = daily_class_maxima(t, start, end).groupBy("owner_id", "class").agg(F.max("m").alias("m"))
+    return store.write(end, P.like_high_water_step(store.read(before) if before else None, maxima))
 
 
 def als_training_ratings(spark: SparkSession, root: str) -> DataFrame:

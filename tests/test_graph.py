@@ -9,11 +9,8 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.common import (active_users, distinct_follows, memberships,
-                                         pair_within_groups, ranked_head, salted_join)
-from pulsegraph.operators import posts as post_ops
+from pulsegraph.functions.common import (pair_within_groups, ranked_head, salted_join)
 from pulsegraph.operators import social
-from pulsegraph.sources.tables import Tables
 
 
 def _edges(spark, rows):
@@ -173,17 +170,11 @@ def test_rec_hit_rate_and_histograms_match_brute_force(spark):
                     ("gender_hits", "f", 2): 1, ("gender_hits", None, 0): 1}
 
 
-def test_chunked_group_ranking_gives_the_same_recommendations(spark, root):
-    t = Tables(spark, root)
-    follows = distinct_follows(t.follow_edges)
-    active = active_users(t.login_log, "2025-06-01")
-    comps = social.mutual_components(t.follow_edges)
-    dislikes = spark.createDataFrame([], "user_id bigint, candidate_id bigint")
-    plain = social.component_candidates(follows, comps, active, dislikes)
-    split = social.component_candidates(follows, comps, active, dislikes, split_above=0)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
-    args = (memberships(t.goal_log), t.posts, t.post_likes,
-            t.follow_edges.select("leader_id", "follower_id").distinct(), active)
-    plain = post_ops.same_goal_posts(*args)
-    split = post_ops.same_goal_posts(*args, split_above=0)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+def test_every_large_group_is_split(spark):
+    # 12,000 groups above the chunk size
+    left = spark.range(36_000).select((F.col("id") % 12_000).alias("g"), F.col("id").alias("a"))
+    right = spark.range(24_000).select((F.col("id") % 12_000).alias("g"), F.col("id").alias("b"))
+    pairs = pair_within_groups(left, right, ["g"], "a", "b", chunk_rows=2)
+    plain = left.join(right, "g")
+    assert pairs.count() == plain.count() == 72_000
+    assert pairs.select("g", "a", "b").exceptAll(plain.select("g", "a", "b")).isEmpty()

@@ -38,6 +38,27 @@ def test_daily_high_water_runs_match_backfill(spark, root, tmp_path):
     assert rows_of_spark(resumed) == rows_of_spark(daily)
 
 
+def test_month_runs_continue_from_stored_state(spark, root, tmp_path):
+    water, scores = str(tmp_path / "water"), str(tmp_path / "scores")
+    whole = rows_of_spark(posts.like_high_water(spark, root, str(tmp_path / "other")))
+    posts.like_high_water(spark, root, water, end="2025-06-14")
+    assert rows_of_spark(posts.like_high_water(spark, root, water, start="2025-06-15")) == whole
+    whole = rows_of_spark(engagement.engagement_scores(spark, root))
+    engagement.engagement_scores(spark, root, scores, end="2025-06-14")
+    assert rows_of_spark(engagement.engagement_scores(spark, root, scores, start="2025-06-15")) == whole
+    assert rows_of_spark(SnapshotStore(spark, scores).read("2025-06-30")) == whole
+
+
+def test_trending_run_writes_its_lists_and_state(spark, root, tmp_path):
+    out = str(tmp_path)
+    got = posts.hot_post_scores(spark, root, out)
+    assert rows_of_spark(SnapshotStore(spark, f"{out}/trending").read(posts.TRENDING_END)) == rows_of_spark(got)
+    by_category = SnapshotStore(spark, f"{out}/by_category").read(posts.TRENDING_END)
+    assert rows_of_spark(by_category) == rows_of_spark(posts.hot_posts_by_category(spark, root))
+    water = SnapshotStore(spark, f"{out}/high_water").read(posts.TRENDING_END)
+    assert water.select("owner_id").distinct().count() == got.count()
+
+
 def _followee_lists(follow_edges: pd.DataFrame, likes: pd.DataFrame) -> dict:
     f = follow_edges[["leader_id", "follower_id"]].drop_duplicates()
     liked = likes[["user_id", "post_id"]].drop_duplicates()
