@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.state import checkpoint_root
 from pulsegraph.operators import health as H
 from pulsegraph.sources import wearables as W
 from pulsegraph.sources.tables import Tables
@@ -29,9 +31,18 @@ def _look_back(spark: SparkSession, root: str) -> DataFrame:
     return W.in_period(_records(spark, root), start, AS_OF)
 
 
-def normalize_step_activity(spark: SparkSession, root: str) -> DataFrame:
-    """One typed activity row per usable step upload."""
-    return W.normalize_step_activity(_records(spark, root))
+def normalize_step_activity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One typed activity row per usable step upload.
+
+    Writes them under ``out`` (default: a new folder in the shared state folder)
+    as ``activity``, partitioned by local date, and the uploads that cannot be
+    used with the reason as a new folder in ``quarantine``."""
+    out = out or f"{checkpoint_root(spark)}/step_activity/{uuid.uuid4().hex}"
+    records = _records(spark, root)
+    W.step_quarantine(records).write.parquet(f"{out}/quarantine/run={uuid.uuid4().hex}")
+    activity = W.normalize_step_activity(records)
+    W.write_step_activity(activity, f"{out}/activity")
+    return activity
 
 
 def step_records(spark: SparkSession, root: str) -> DataFrame:

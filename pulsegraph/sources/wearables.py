@@ -117,5 +117,6 @@ def write_step_activity(activity: DataFrame, path: str) -> None:
     """Write activity rows partitioned by local date; reruns replace only the
     dates they contain."""
     (activity.withColumn("local_date", local_date_ms(F.unix_millis("record_ts")))
+     .hint("rebalance", F.col("local_date"))  # few files a date; a very full date is split
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("local_date").parquet(path))

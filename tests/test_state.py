@@ -126,9 +126,10 @@ def test_step_quarantine_and_activity_cover_every_step_upload(spark, root, tmp_p
     assert kept.count() + bad.count() == steps_uploads.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert kept.where(F.col("steps") <= 0).count() == 0
-    out = str(tmp_path / "activity")
-    wearables.write_step_activity(kept.drop("record_time"), out)
-    back = spark.read.parquet(out)
+    out = str(tmp_path / "steps")
+    health.normalize_step_activity(spark, root, out)
+    assert spark.read.parquet(f"{out}/quarantine").count() == bad.count()
+    back = spark.read.parquet(f"{out}/activity")
     assert "local_date" in back.columns
     assert back.count() == kept.count()
 
