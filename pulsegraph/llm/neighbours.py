@@ -1,14 +1,16 @@
 """Nearest neighbours by inner product: an NN-descent graph and greedy search.
 
 The graph links each distinct vector with others close to it. It starts from
-exact neighbours within small blocks of a random-projection order and improves
-by comparing neighbours of neighbours, in Spark joins, until hardly any link
-changes. A search walks the graph from each query's start towards larger inner
-products.
+exact neighbours within small blocks of random-projection orders, more of them
+the more vectors there are, and improves by comparing neighbours of neighbours,
+in Spark joins, until hardly any link changes. A search walks the graph from each
+query's start towards larger inner products until it finds none.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -21,6 +23,9 @@ from pulsegraph.functions.common import top_k
 from pulsegraph.functions.state import checkpoint_root
 
 _BLOCK = 4096
+# Two vectors at 60 degrees are on the same side of a random plane with a chance
+# of 2/3, so each halving of the blocks' share of the table keeps 2/3 of such pairs.
+_KEPT_BY_HALVING = 2 / 3
 _LINKS = "array<struct<s:float,w:long>>"
 
 
@@ -31,6 +36,13 @@ def _matrix(column: pa.Array, kind: type = np.float32) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
+def orders_for(nodes: int, least: int = 4) -> int:
+    """Random-projection orders that bring a vector together with about four in
+    five of its neighbours in some block, however many vectors there are."""
+    together = _KEPT_BY_HALVING ** max(0.0, math.log2(max(1, nodes) / _BLOCK))
+    return max(least, math.ceil(1.6 / together))
+
+
 class NeighbourGraph:
     """A neighbour graph over the vectors of a table, kept in shared storage.
 
@@ -40,8 +52,9 @@ class NeighbourGraph:
     """
 
     def __init__(self, vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
-                 degree: int = 20, orders: int = 4, rounds: int = 6, least_change: float = 0.01, most: int = 20):
-        """``most`` is the largest number of neighbours that searches will ask for."""
+                 degree: int = 20, orders: int = 4, least_change: float = 0.01, most: int = 20):
+        """``orders`` is the least number of orders to start from. ``most`` is the
+        largest number of neighbours that searches will ask for."""
         self.spark, self.degree, self.most = vectors.sparkSession, degree, most
         self.folder = f"{checkpoint_root(self.spark)}/neighbour_graph/{uuid.uuid4().hex}"
         self.rows = self._save("rows", self._encoded(vectors, vec_id, embedding))
@@ -50,8 +63,10 @@ class NeighbourGraph:
         self.members = members.select("key", F.element_at("ids", 1).alias("node"), "ids")
         length = self.rows.agg(F.max("norm")).first()[0] or 1.0
         firsts = self.rows.join(self.members.select(F.col("node").alias("vec_id")), "vec_id", "left_semi")
+        self.size = self.members.count()
+        orders = orders_for(self.size, orders)
         self.nodes = self._save("nodes", self._placed(firsts, length, orders))
-        self.links = self._descend(self._start(orders), rounds, least_change)
+        self.links = self._descend(self._start(), least_change)
 
     def _save(self, name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{self.folder}/{name}")
@@ -98,15 +113,15 @@ class NeighbourGraph:
         return rows.select("vec_id", "vector").mapInArrow(
             placed, "node long, vector binary, unit binary, places array<double>")
 
-    def _start(self, orders: int) -> DataFrame:
+    def _start(self) -> DataFrame:
         """Exact neighbours within blocks of each order, merged."""
         degree = self.degree
 
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, units = batch.column(0).to_numpy(), _matrix(batch.column(1), np.float16).astype(np.float32)
-                parts = max(1, round(len(ids) / _BLOCK))
-                for own in np.array_split(np.arange(len(ids)), parts):
+                turns = np.split(np.arange(len(ids)), np.flatnonzero(np.diff(batch.column(2).to_numpy())) + 1)
+                for own in (b for t in turns for b in np.array_split(t, max(1, round(len(t) / _BLOCK)))):
                     k = min(degree, len(own) - 1)
                     for some in np.array_split(own, max(1, len(own) // 512)) if k else ():
                         close = _closeness(units[some], units[own])
@@ -114,20 +129,18 @@ class NeighbourGraph:
                         best = np.argpartition(-close, k - 1, axis=1)[:, :k]
                         yield _link_batch(ids[some], ids[own][best], np.take_along_axis(close, best, 1))
 
-        found = None
-        for i in range(orders):
-            place = F.element_at("places", i + 1)
-            part = (self.nodes.select("node", "unit", place.alias("place")).repartitionByRange("place")
-                    .sortWithinPartitions("place", "node").select("node", "unit")
-                    .mapInArrow(near, f"node long, links {_LINKS}"))
-            found = part if found is None else found.unionByName(part)
+        found = (self.nodes.select("node", "unit", F.posexplode("places").alias("turn", "place"))
+                 .repartitionByRange("turn", "place").sortWithinPartitions("turn", "place", "node")
+                 .select("node", "unit", "turn").mapInArrow(near, f"node long, links {_LINKS}"))
         return self._save("links_0", self._best(found))
 
     def _best(self, lists: DataFrame) -> DataFrame:
         """One list of the ``degree`` closest distinct neighbours for each node."""
-        together = F.array_distinct(F.flatten(F.collect_list("links")))
-        ordered = F.sort_array(together, asc=False)
-        return lists.groupBy("node").agg(F.slice(ordered, 1, self.degree).alias("links"))
+        ordered = F.sort_array(F.flatten(F.collect_list("links")), asc=False)
+        # Equal links are next to each other.
+        first = F.filter("links", lambda x, i: F.coalesce(x["w"] != F.get("links", i - 1)["w"], F.lit(True)))
+        return (lists.groupBy("node").agg(ordered.alias("links"))
+                .select("node", F.slice(first, 1, self.degree).alias("links")))
 
     def _around(self, links: DataFrame) -> DataFrame:
         """Each node with its neighbours and the closest of the nodes that link to it."""
@@ -136,7 +149,7 @@ class NeighbourGraph:
                      ["node"], [F.desc("s"), F.col("w")], self.degree)
         return forward.select("node", "w").unionByName(back.select("node", "w")).distinct()
 
-    def _descend(self, links: DataFrame, rounds: int, least_change: float) -> DataFrame:
+    def _descend(self, links: DataFrame, least_change: float) -> DataFrame:
         """Compare the neighbours around each node with each other and keep what
         is closer than a node's present neighbours."""
         degree = self.degree
@@ -158,7 +171,7 @@ class NeighbourGraph:
                     pairs, first = np.unique(np.column_stack((a, b)), axis=0, return_index=True)
                     yield _link_batch(pairs[:, 0], pairs[:, 1:], s[first][:, None])
 
-        for n in range(1, rounds + 1):
+        for n in itertools.count(1):
             full = F.when(F.size("links") >= degree, F.element_at("links", -1)["s"]).otherwise(F.lit(-2.0))
             about = (self.nodes.select("node", "unit").join(links.select("node", full.cast("float").alias("floor")), "node")
                      .withColumnRenamed("node", "w"))
@@ -171,20 +184,23 @@ class NeighbourGraph:
             changed, total = new.agg(F.sum("changed"), F.sum(F.size("links"))).first()
             links = new.select("node", "links")
             if (changed or 0) <= least_change * (total or 1):
-                break
-        return links
+                return links
 
-    def search(self, queries: DataFrame, k: int = 20, beam: int = 48, steps: int = 5, expand: int = 12) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, beam: int = 48, expand: int = 12) -> DataFrame:
         """The ``k`` nearest rows of each row id in ``queries`` (column ``vec_id``),
         itself left out: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
         The walk starts at the query's own node. Each step follows the links of the
-        ``expand`` best nodes not yet followed and keeps the ``beam`` best seen.
+        ``expand`` best nodes not yet followed and keeps the ``beam`` best seen. It
+        ends when every node kept has been followed. In a graph of over 50,000 nodes
+        both numbers grow with the square root of its size.
         Scores are inner products of the original vectors in double precision; ties
         go to the smaller id. Ids without a usable vector have no result.
         """
         if k > self.most:
             raise ValueError(f"the graph was built for at most {self.most} neighbours")
+        wider = max(1.0, self.size / 50_000) ** 0.5
+        beam, expand = round(beam * wider), round(expand * wider)
         around = self._save(f"around_{uuid.uuid4().hex}", self._around(self.links)
                             .groupBy("node").agg(F.collect_list("w").alias("next")))
         asked = self._save(f"asked_{uuid.uuid4().hex}", self.rows.join(queries.select("vec_id").distinct(), "vec_id")
@@ -203,7 +219,7 @@ class NeighbourGraph:
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(s)], ["query", "w", "s"])
 
         state = self._save(f"walk_{uuid.uuid4().hex}", seen.select("query", "found"))
-        for step in range(steps):
+        for step in itertools.count():
             open_nodes = F.slice(F.filter("found", lambda x: ~x["done"]), 1, expand)
             follow = state.select("query", F.explode(open_nodes).alias("x")).select("query", F.col("x.w").alias("node"))
             reached = follow.join(around, "node").select("query", F.explode("next").alias("w"))
@@ -227,6 +243,8 @@ class NeighbourGraph:
                 merged = F.concat(old, merged)
             state = self._save(f"walk_{uuid.uuid4().hex}", state.join(new, "query", "left").select(
                 "query", F.slice(F.sort_array(merged, asc=False), 1, max(beam, k + 1)).alias("found")))
+            if state.where(F.exists("found", lambda x: ~x["done"])).isEmpty():
+                break
         hits = (state.select("query", F.explode("found").alias("x"))
                 .select("query", F.col("x.w").alias("node"), F.col("x.s").alias("score"))
                 .join(self.members.select("node", "ids"), "node")

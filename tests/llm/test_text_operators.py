@@ -134,6 +134,18 @@ def test_search_finds_nearest_vectors(spark):
     assert len(got) == 30 and hits >= 0.95 * 600
 
 
+def test_search_follows_every_kept_node(spark):
+    v = np.random.default_rng(8).standard_normal((1500, 12))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = NeighbourGraph(table, degree=5).search(table.where("vec_id % 50 = 0"), beam=72, expand=6).collect()
+    hits = 0
+    for q in range(0, 1500, 50):
+        near = [i for i in np.argsort(-(v @ v[q])) if i != q][:20]
+        hits += len(set(near) & {r.vec_id for r in found if r.query_id == q})
+    assert hits >= 0.9 * 600
+
+
 def test_classifiers_on_held_out_labels(spark):
     rng = random.Random(9)
     rows, labels = [], []
