@@ -16,15 +16,17 @@ def probability(logits: np.ndarray) -> np.ndarray:
 class Logistic:
     """Weights of a logistic model on standardised features."""
 
-    def __init__(self, features: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 12):
+    def __init__(self, features: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 12,
+                 weight: np.ndarray | None = None):
         """Fit by Newton steps. Without two classes the model gives the share
-        of the one that there is."""
+        of the one that there is. A row counts ``weight`` times, by default once."""
+        weight = np.ones(len(target)) if weight is None else weight
         parts = [slice(i, i + _ROWS) for i in range(0, len(features), _ROWS)]
         n = max(1, len(features))
         self.mean = sum((features[i].sum(0, dtype=float) for i in parts), np.zeros(features.shape[1])) / n
         spread = np.sqrt(sum((np.square(features[i] - self.mean).sum(0) for i in parts), 0 * self.mean) / n)
         self.scale = np.where(spread > 1e-9, spread, 1.0)
-        share = (target.sum() + 0.5) / (len(target) + 1)
+        share = ((weight * target).sum() + 0.5) / (weight.sum() + 1)
         self.weights = np.zeros(features.shape[1] + 1)
         self.weights[0] = np.log(share / (1 - share))
         penalty = np.full(len(self.weights), ridge)
@@ -35,8 +37,8 @@ class Logistic:
                 x = (features[i] - self.mean) / self.scale
                 x = np.column_stack((np.ones(len(x)), x))
                 p = probability(x @ self.weights)
-                gradient += x.T @ (target[i] - p)
-                curvature += (x * (p * (1 - p))[:, None]).T @ x
+                gradient += x.T @ (weight[i] * (target[i] - p))
+                curvature += (x * (weight[i] * p * (1 - p))[:, None]).T @ x
             move = np.linalg.solve(curvature, gradient)
             self.weights += move * min(1.0, 5 / max(1e-12, np.abs(move).max()))
             if np.abs(move).max() < 1e-4:
@@ -51,10 +53,12 @@ class Logistic:
         return probability(self.logits(features))
 
 
-def out_of_fold(features: np.ndarray, target: np.ndarray, folds: np.ndarray, **options) -> np.ndarray:
+def out_of_fold(features: np.ndarray, target: np.ndarray, folds: np.ndarray, weight: np.ndarray | None = None,
+                **options) -> np.ndarray:
     """Logits of rows from models that did not see their fold."""
     out = np.zeros(len(features))
     for fold in np.unique(folds):
         own = folds == fold
-        out[own] = Logistic(features[~own], target[~own], **options).logits(features[own])
+        rest = None if weight is None else weight[~own]
+        out[own] = Logistic(features[~own], target[~own], weight=rest, **options).logits(features[own])
     return out

@@ -168,6 +168,20 @@ def test_classifiers_on_held_out_labels(spark):
     assert score_toxicity(table, known.limit(0)).where("toxic").count() == 0
 
 
+def test_toxic_words_of_a_rare_language_count(spark):
+    rng = random.Random(4)
+    rows, labels = [], []
+    for i in range(600):
+        rare, toxic = i % 10 == 0, i % 4 == 0
+        words = ["".join(rng.choices("aeionrst", k=6)) for _ in range(20)]
+        rows.append((i, " ".join(words + ["zonkwit" if rare else "blargh"] * toxic), "fr" if rare else "en"))
+        labels.append((i, int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int").where("doc_id < 120 or doc_id % 10 > 0")
+    got = {r.doc_id: r.toxic for r in score_toxicity(table, known).collect()}
+    assert np.mean([got[i] == bool(t) for i, t in labels if i % 10 == 0]) > 0.95
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.A.org:80/x/#top", 10, "response", {"ETag": '"1"', "X": "a"}, "one"),
             (2, "https://a.org/x", 20, "revisit", {"etag": 'W/"1"', "Date": "later", "X": "b"}, None),
