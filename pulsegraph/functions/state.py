@@ -135,3 +135,30 @@ class SnapshotStore:
         path = f"{self._key_path(key)}/{version}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
+
+
+class RunFolder:
+    """Tables that one run of a job writes for itself under the checkpoint root.
+
+    Every run has a new folder, so tables of other runs are never read or
+    replaced. ``drop`` removes a table once later ones no longer need it, and only
+    one that this object wrote.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+        self._written: set[str] = set()
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it as read back from storage."""
+        schema = df.schema
+        df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        self._written.add(name)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, name: str) -> None:
+        if name in self._written:
+            self._written.remove(name)
+            fs, jpath = _fs_and_path(self.spark, f"{self.path}/{name}")
+            fs.delete(jpath, True)
