@@ -7,11 +7,14 @@ long values where a reader only needs to compare them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegraph.llm.byte_pairs import decode_ids, encode_texts
+from pulsegraph.llm.codebooks import compress
 from pulsegraph.llm.mixing import fair_mix
 from pulsegraph.llm.neighbours import NeighbourGraph
 from pulsegraph.llm.ngram_join import near_duplicates
@@ -82,3 +85,24 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from ``labels``."""
     return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def document_token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document in the byte-level vocabulary for many languages, with
+    digests of the ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
+    both = decode_ids(encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as eight codes of one of 16 entries, with its error and that of all
+    vectors with its label."""
+    codes, books = compress(_table(spark, root, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    written = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return (codes.join(errors, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", written.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
