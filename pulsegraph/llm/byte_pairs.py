@@ -30,7 +30,7 @@ _VALUES = np.arange(1, 257, dtype=np.uint64)
 # No pair: above every rank.
 _NONE = np.int32(2**31 - 1)
 # Cells of a matrix that is merged at a time.
-_CELLS = 1 << 20
+_CELLS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -39,11 +39,12 @@ def _classes() -> np.ndarray:
     so that pieces are the same as there. A pattern that leaves text out gives the
     bytes of what it matches."""
     table = np.full(0x110000, _SIGN, np.uint8)
-    points = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
     single = {bytes([b]): b for b in range(256)}
     for pattern, kind in ((r"\p{L}", _LETTER), (r"\p{N}", _DIGIT), (r"\s", _SPACE)):
-        found = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary(points)
-        table[np.frombuffer(bytes(found).decode().encode("utf-32-le"), np.uint32)] = kind
+        library = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        for first in (*range(0, 0xD800, 0x800), *range(0xE000, 0x110000, 0x800)):
+            found = bytes(library.encode_ordinary("".join(map(chr, range(first, first + 0x800)))))
+            table[np.frombuffer(found.decode().encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -303,7 +304,7 @@ def _lists(counts: list[np.ndarray], values: list[np.ndarray], kind: pa.DataType
     return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), pa.array(flat, kind.value_type))
 
 
-def _small(batch: pa.RecordBatch, column: pa.Array, most: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def _small(batch: pa.RecordBatch, column: pa.Array, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose ``column`` takes about ``most`` bytes; one value may take more."""
     sizes = np.cumsum(np.asarray(column.fill_null(0), np.int64))
     first = 0
@@ -328,7 +329,7 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "id
         for whole in batches:
             for batch in _small(whole, pa.compute.binary_length(whole.column(whole.num_columns - 1))):
                 counts, found = [], []
-                for block in runs.blocks(batch.column(batch.num_columns - 1)):
+                for block in runs.blocks(batch.column(batch.num_columns - 1), 1 << 20):
                     sizes, tokens = memory.encode(block)
                     counts.append(sizes)
                     found.append(tokens)
