@@ -314,18 +314,31 @@ def _small(batch: pa.RecordBatch, column: pa.Array, most: int = 8 << 20) -> Iter
         first = last
 
 
-def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _decoded(words: Vocabulary, column: pa.Array) -> pa.Array:
+    """The bytes of each list of ids; null gives none."""
+    counts = np.asarray(pa.compute.list_value_length(column).fill_null(0), np.int64)
+    tokens = np.asarray(column.flatten())
+    before = np.concatenate(([0], np.cumsum(words.length[tokens])))
+    ends = np.cumsum(counts)
+    return _lists([before[ends] - before[ends - counts]], [words.decode(tokens)], pa.binary())
+
+
+def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each text in place of the text.
 
     ``ranks`` is the path of the vocabulary on every machine. No token is added, and
     the text of special tokens is ordinary text. A null or empty text has
-    no ids. Other columns are kept; one named like the result is replaced.
+    no ids. Other columns are kept; one named like a result is replaced. A name for
+    ``decoded`` adds the bytes that the ids stand for, for a check of the round trip
+    without another pass.
     """
-    kept = [c for c in docs.columns if c not in (text, ids)]
-    schema = docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema
+    kept = [c for c in docs.columns if c not in (text, ids, decoded)]
+    added = [F.array(F.lit(0)).alias(ids), *([F.lit(b"").alias(decoded)] if decoded else [])]
+    schema = docs.select(*kept, *added).schema
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = PieceMemory(vocabulary(ranks))
+        words = vocabulary(ranks)
+        memory = PieceMemory(words)
         for whole in batches:
             for batch in _small(whole, pa.compute.binary_length(whole.column(whole.num_columns - 1))):
                 counts, found = [], []
@@ -333,8 +346,8 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "id
                     sizes, tokens = memory.encode(block)
                     counts.append(sizes)
                     found.append(tokens)
-                column = _lists(counts, found, pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], [*batch.schema.names[:-1], ids])
+                columns = [*batch.columns[:-1], _lists(counts, found, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*columns, _decoded(words, columns[-1])] if decoded else columns, schema.names)
 
     return docs.select(*kept, F.col(text)).mapInArrow(encoded, schema)
 
@@ -349,13 +362,7 @@ def decode_ids(encoded: DataFrame, ranks: str, ids: str = "ids", decoded: str =
         words = vocabulary(ranks)
         for whole in batches:
             for batch in _small(whole, pa.compute.list_value_length(whole.column(whole.num_columns - 1))):
-                column = batch.column(batch.num_columns - 1)
-                counts = np.asarray(pa.compute.list_value_length(column).fill_null(0), np.int64)
-                tokens = np.asarray(column.flatten(), np.int64)
-                before = np.concatenate(([0], np.cumsum(words.length[tokens])))
-                ends = np.cumsum(counts)
-                sizes = before[ends] - before[ends - counts]
-                text = _lists([sizes], [words.decode(tokens)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, decoded])
+                text = _decoded(words, batch.column(batch.num_columns - 1))
+                yield pa.RecordBatch.from_arrays([*batch.columns, text], schema.names)
 
     return encoded.select(*kept, ids).mapInArrow(restored, schema)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegraph.llm.byte_pairs import decode_ids, encode_texts
+from pulsegraph.llm.byte_pairs import encode_texts
 from pulsegraph.llm.codebooks import compress
 from pulsegraph.llm.mixing import fair_mix
 from pulsegraph.llm.neighbours import NeighbourGraph
@@ -91,7 +91,7 @@ def document_token_ids(spark: SparkSession, root: str, tokenizers: str | None =
     """Tokens of every document in the byte-level vocabulary for many languages, with
     digests of the ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
-    both = decode_ids(encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks), ranks)
+    both = encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks, decoded="decoded")
     written = F.array_join(F.col("ids").cast("array<string>"), ",")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

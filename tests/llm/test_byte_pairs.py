@@ -71,4 +71,5 @@ def test_round_trip_of_a_table(spark, library):
     assert both.columns == ["doc_id", "node", "ids", "decoded"]
     got = {r.doc_id: (r.ids, bytes(r.decoded)) for r in both.collect()}
     assert got == {i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
+    assert sorted(encode_texts(docs, RANKS, decoded="decoded").collect()) == sorted(both.collect())
     assert decode_ids(encode_texts(docs.limit(0), RANKS), RANKS).collect() == []
