@@ -13,6 +13,7 @@ failed run can simply be redone.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -40,6 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def input_state(spark: SparkSession, job: str, root: str) -> str:
+    """Default folder for what ``job`` keeps or publishes about the tables under
+    ``root``. Other tables have another folder, so their states never mix."""
+    return f"{checkpoint_root(spark)}/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

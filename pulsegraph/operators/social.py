@@ -271,6 +271,34 @@ def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
 
 # ------------------------------------------------------- monitoring ----
 
+def published_rec_audit(lists: DataFrame, follows: DataFrame, dislikes: DataFrame) -> DataFrame:
+    """Published suggestions that should never be shown: one row per user, candidate and
+    ``reason`` ('self', 'followed', 'disliked'), with the candidate's first ``position``.
+
+    Only follows and dislikes from before a list was published count. They are looked up with semi
+    joins on the pair, so neither repeats nor a popular candidate add rows or meet in one task.
+    """
+    shown = (lists.select("user_id", "published_at", F.posexplode("candidates").alias("i", "candidate_id"))
+             .where(F.col("candidate_id").isNotNull())
+             .groupBy("user_id", "candidate_id", "published_at").agg((F.min("i") + 1).cast("int").alias("position")))
+
+    def known(pairs: DataFrame, at: str, reason: str) -> DataFrame:
+        pair = (F.col("user_id") == F.col("_u")) & (F.col("candidate_id") == F.col("_c"))
+        return shown.join(pairs, pair & (F.col(at) < F.col("published_at")), "left_semi").withColumn("reason", F.lit(reason))
+
+    followed = follows.select(F.col("follower_id").alias("_u"), F.col("leader_id").alias("_c"), "followed_at")
+    disliked = dislikes.select(F.col("user_id").alias("_u"), F.col("candidate_id").alias("_c"), "logged_at")
+    found = (shown.where("user_id = candidate_id").withColumn("reason", F.lit("self"))
+             .unionByName(known(followed, "followed_at", "followed")).unionByName(known(disliked, "logged_at", "disliked")))
+    return found.select("user_id", "candidate_id", "reason", "position")
+
+
+def join_published_recs(lists: DataFrame, accounts: DataFrame, attribute: str = "gender") -> DataFrame:
+    """Published lists as they are, with an attribute of the user who sees them; lists of
+    users without an account are left out."""
+    return lists.select("user_id", "candidates").join(accounts.select("user_id", attribute), "user_id")
+
+
 def rec_hit_rate(recs: DataFrame, actions: DataFrame) -> DataFrame:
     """Share of each user's distinct recommendations they acted on; only users
     present in both inputs. Both inputs are (user_id, item_id)."""

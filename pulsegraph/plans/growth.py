@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegraph.functions.common import memberships, new_users
+from pulsegraph.operators import churn
 from pulsegraph.operators import engagement as E
 from pulsegraph.operators import growth as R
 from pulsegraph.sources.sinks import write_report
@@ -80,6 +81,24 @@ def stay_histograms(spark: SparkSession, root: str) -> DataFrame:
     return R.stay_histograms(t.accounts, t.login_log, _activity(t), "2025-05-01", "2025-05-08", "2025-06-01")
 
 
+def stayed_or_lost(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each user of the 1-7 May 2025 cohort still logs in."""
+    t = Tables(spark, root)
+    return R.stayed_or_lost(t.accounts, t.login_log, "2025-05-01", "2025-05-08", "2025-06-01")
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active users of each day from January to June 2025."""
+    return R.rolling_active_users(Tables(spark, root).login_log, "2025-01-01", "2025-06-30",
+                                  {"day_users": 1, "week_users": 7, "month_users": 30})
+
+
+def churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Risk on 1 June 2025 that each recently active user stops coming back."""
+    t = Tables(spark, root)
+    return churn.churn_risk(t.login_log, t.post_likes, t.posts, t.follow_edges, t.social_log, "2025-06-01")
+
+
 def churned_user_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile histograms of churned users."""
     t = Tables(spark, root)
@@ -103,6 +122,20 @@ _NEW = """new AS (
   FROM accounts WHERE user_id >= 1075
     AND registered_at >= TIMESTAMPTZ '2025-05-31 16:00:00+00' AND registered_at < TIMESTAMPTZ '2025-06-30 16:00:00+00')"""
 
+STAYED_OR_LOST_SQL = """
+SELECT user_id, CASE WHEN user_id IN (SELECT uid FROM login_log WHERE login_time >= 1748707200000) THEN 'S' ELSE 'L' END AS status
+FROM accounts WHERE user_id >= 1075
+  AND registered_at >= TIMESTAMPTZ '2025-04-30 16:00:00+00' AND registered_at < TIMESTAMPTZ '2025-05-07 16:00:00+00'
+"""
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH d AS (SELECT DISTINCT uid, CAST(epoch_ms(login_time + 28800000) AS DATE) AS login FROM login_log WHERE uid >= 1075),
+c AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day, count(DISTINCT uid) FILTER (WHERE login = day) AS day_users,
+       count(DISTINCT uid) FILTER (WHERE login > day - 7) AS week_users, count(DISTINCT uid) AS month_users
+FROM c LEFT JOIN d ON login <= day AND login > day - 30 GROUP BY day
+"""
+
 REGISTRATIONS_SQL = f"""
 WITH {_NEW},
 r AS (SELECT 'total' AS dimension, 'all' AS value, count(*) AS n FROM new

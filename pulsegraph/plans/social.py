@@ -3,12 +3,15 @@ PageRank. Each job reads the tables under ``root`` and returns a DataFrame."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.common import active_users, distinct_follows, local_instant
+from pulsegraph.functions.common import active_users, distinct_follows, local_date, local_instant
 from pulsegraph.operators import social
 from pulsegraph.sources import logs
+from pulsegraph.sources.published import PublishedTable
 from pulsegraph.sources.sinks import publish_keyed
 from pulsegraph.sources.tables import Tables
 
@@ -90,6 +93,33 @@ def follower_pagerank(spark: SparkSession, root: str, run_id: str | None = None)
     return social.pagerank(Tables(spark, root).follow_edges, tol=1e-4, reset=0.15, run_id=run_id)
 
 
+def published_rec_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Published who-to-follow suggestions of the user, of someone already followed
+    and of someone disliked."""
+    t = Tables(spark, root)
+    feedback, _ = logs.feedback_events(t.app_log_lines)
+    return social.published_rec_audit(t.published_recs, t.follow_edges, logs.dated_dislikes(feedback))
+
+
+def join_published_recs(spark: SparkSession, root: str, attribute: str = "gender") -> DataFrame:
+    """Published who-to-follow lists with an attribute of their user."""
+    t = Tables(spark, root)
+    return social.join_published_recs(t.published_recs, t.accounts, attribute)
+
+
+def prune_published_versions(spark: SparkSession, root: str, keep_days: int = 7) -> DataFrame:
+    """Publish the who-to-follow lists day by day, each day as a new version of one table with all
+    lists so far, and remove versions from more than ``keep_days`` days before. Returns the
+    versions that are left: ``day``, ``lists`` in it, and those ``added`` that day."""
+    lists = Tables(spark, root).published_recs.withColumn("day", local_date("published_at"))
+    days = [r.day for r in lists.select("day").distinct().orderBy("day").collect()]
+    table = PublishedTable(spark, "who_to_follow")
+    for day in days:
+        table.publish(day, lists.where(F.col("day") == F.lit(day)), "user_id")
+        table.prune(day - dt.timedelta(days=keep_days))
+    return table.summary()
+
+
 REC_CUTOFF = "2025-06-01"
 
 
@@ -151,6 +181,29 @@ r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY common DESC, b) AS rn
 SELECT a AS user_id, b AS similar_id, common FROM r WHERE rn <= 200
 """
 
+PUBLISHED_REC_AUDIT_SQL = """
+WITH r AS (SELECT user_id, published_at, unnest(candidates) AS candidate_id, generate_subscripts(candidates, 1) AS i FROM published_recs),
+s AS (SELECT user_id, candidate_id, published_at, min(i) AS position FROM r WHERE candidate_id IS NOT NULL GROUP BY ALL),
+fb AS (SELECT logged_at, try_cast(json_extract_string(line, '$.id') AS BIGINT) AS user_id, CAST(json_extract(line, '$.candidates') AS VARCHAR[]) AS c
+       FROM app_log_lines WHERE source = 'feedback' AND json_valid(line) AND json_extract_string(line, '$.action') = 'dislike'),
+dis AS (SELECT logged_at, user_id, trim(unnest(string_split(c, ','))) AS piece FROM (SELECT logged_at, user_id, unnest(c) AS c FROM fb))
+SELECT user_id, candidate_id, 'self' AS reason, CAST(position AS INT) AS position FROM s WHERE user_id = candidate_id
+UNION ALL SELECT user_id, candidate_id, 'followed', position FROM s
+  WHERE EXISTS (SELECT 1 FROM follow_edges f WHERE f.follower_id = s.user_id AND f.leader_id = s.candidate_id AND f.followed_at < s.published_at)
+UNION ALL SELECT user_id, candidate_id, 'disliked', position FROM s
+  WHERE EXISTS (SELECT 1 FROM dis d WHERE d.user_id = s.user_id AND d.piece = CAST(s.candidate_id AS VARCHAR) AND d.logged_at < s.published_at)
+"""
+
+JOIN_PUBLISHED_RECS_SQL = """
+SELECT user_id, candidates, gender FROM published_recs JOIN accounts USING (user_id)
+"""
+
+PRUNE_PUBLISHED_VERSIONS_SQL = """
+WITH p AS (SELECT CAST(published_at + INTERVAL 8 HOUR AS DATE) AS day, count(*) AS added FROM published_recs GROUP BY 1)
+SELECT day, CAST(sum(added) OVER (ORDER BY day) AS BIGINT) AS lists, added FROM p
+QUALIFY day >= max(day) OVER () - 7
+"""
+
 ALSO_FOLLOWED_RECS_SQL = f"""
 WITH {_ACTIVE_FOLLOWS_SQL},
 {_DISLIKES_SQL},

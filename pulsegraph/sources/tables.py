@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "accounts", "follow_edges", "posts", "post_likes", "topics", "goal_log",
     "wearable_records", "login_log", "chat_messages", "social_log",
-    "flag_list", "app_log_lines",
+    "flag_list", "app_log_lines", "published_recs",
 )
 
 
@@ -77,3 +77,7 @@ class Tables:
     @cached_property
     def app_log_lines(self) -> DataFrame:
         return self.read("app_log_lines")
+
+    @cached_property
+    def published_recs(self) -> DataFrame:
+        return self.read("published_recs")
