@@ -129,7 +129,7 @@ def age_at(birthday: str | Column, as_of: str, malformed: int = -1) -> Column:
     and shortly before the birthday). Anything else gives ``malformed``.
     """
     b = col(birthday)
-    pattern = r"^([0-9]+)-([0-9]{2})-([0-9]{2})$"
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
     ok = b.rlike(pattern)
     year = F.regexp_extract(b, pattern, 1).try_cast("bigint")
     month_day = F.concat(F.regexp_extract(b, pattern, 2), F.lit("-"),

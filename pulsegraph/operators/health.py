@@ -8,6 +8,8 @@ of users), so no task ever holds every user.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,9 +174,33 @@ def max_heart_rate(accounts: DataFrame, records: DataFrame, as_of: str = "2025-0
                     .cast("int").alias("bpm")))
 
 
-def sport_need_mask(accounts: DataFrame, records: DataFrame) -> DataFrame:
-    """1 female + 2 latest body fat over 30 + 4 poor latest sleep."""
-    fat = _latest(records, "picooc", F.lit(True), F.col("info.body_fat_race") > 30) \
+# Sports for each need mask, and those that suit everyone.
+SPORTS = {
+    0: ("打羽毛球", "踢足球", "打篮球", "打网球", "攀岩", "爬山", "跑步", "跳舞", "滑冰", "滑雪", "骑行", "健身"),
+    1: ("打羽毛球", "跑步", "练瑜伽", "打网球", "攀岩", "爬山", "滑冰", "跳舞", "骑行", "健身"),
+    2: ("打羽毛球", "慢走", "骑行", "慢跑"),
+    3: ("打羽毛球", "慢走", "瑜伽", "慢跑", "骑行"),
+    4: ("滑冰", "健身"),
+    5: ("滑冰", "练习健美操", "练瑜伽", "跳舞", "滑雪", "健身"),
+    6: ("健身",),
+    7: ("瑜伽", "健身"),
+}
+SPORTS_FOR_ALL = ("打乒乓球", "打高尔夫", "踢毽子", "打台球", "练习太极", "慢走", "做广播体操")
+
+
+def sport_plans(masks: DataFrame, sports: dict[int, Sequence[str]] = SPORTS, for_all: Sequence[str] = SPORTS_FOR_ALL) -> DataFrame:
+    """One row per user and sport: those that ``sports`` lists for the user's mask and those for all, each once."""
+    rules = [(mask, sport) for mask in range(8) for sport in dict.fromkeys((*sports.get(mask, ()), *for_all))]
+    table = masks.sparkSession.createDataFrame(rules, "mask int, sport string")
+    # The rules are a few dozen rows of configuration.
+    return masks.join(F.broadcast(table), "mask").select("user_id", "sport", "mask")
+
+
+def sport_need_mask(accounts: DataFrame, records: DataFrame, measured: bool = False) -> DataFrame:
+    """1 female + 2 latest body fat over 30 + 4 poor latest sleep. With ``measured`` the latest
+    record that holds a body fat rate counts, otherwise the latest of the scale."""
+    rate = F.col("info.body_fat_race")
+    fat = _latest(records, "picooc", rate.isNotNull() if measured else F.lit(True), rate > 30) \
         .select(F.col("uid").alias("user_id"), F.col("v").alias("fat"))
     sleep = latest_sleep(records).select(F.col("uid").alias("user_id"), "good_sleep")
     g = accounts.select("user_id", (norm_text("gender") == "f").alias("female"))

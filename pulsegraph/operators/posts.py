@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, is_real, norm_text,
                                          pair_within_groups, ranked_head, top_k, ts_lit,
                                          utc_instant)
+from pulsegraph.functions.ranking import numbered
 
 
 def like_counts(likes: DataFrame, name: str = "likes") -> DataFrame:
@@ -361,24 +362,15 @@ def als_candidates(likes: DataFrame, posts: DataFrame, min_likes: int = 5,
 
 
 def dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
-    """Map the distinct values of ``col`` to dense 0-based integers.
-
-    Rows are numbered within each partition; a partition's offset is the
-    number of rows in the partitions before it, from a table with one row
-    per partition. No task sees more than its own partition.
-    """
-    distinct = ids.select(col).distinct().withColumn("_p", F.spark_partition_id())
-    numbered = distinct.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy(col)))
-    sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_o"))
-    return (numbered.join(F.broadcast(offsets), "_p")
-            .select(col, (F.col("_o") + F.col("_r") - 1).cast("int").alias(out)))
+    """Map the distinct values of ``col`` to dense 0-based integers in their order."""
+    return numbered(ids.select(col).distinct(), [F.col(col)], out).select(col, F.col(out).cast("int").alias(out))
 
 
 def als_factors(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.1,
-                seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Fit explicit ALS on (user_id, post_id, rating) and return the factor
-    tables ``(user_id, uf)`` and ``(post_id, pf)``.
+                seed: int = 7, implicit: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Fit ALS on (user_id, post_id, rating) and return the factor
+    tables ``(user_id, uf)`` and ``(post_id, pf)``. With ``implicit`` a pair without a
+    rating counts as weak dislike, which suits ratings that only tell of likes.
 
     ALS needs 32-bit ids, so users and posts are mapped to dense indexes
     first and mapped back afterwards.
@@ -388,7 +380,7 @@ def als_factors(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: f
     items = dense_index(ratings, "post_id", "i")
     train = ratings.join(users, "user_id").join(items, "post_id").select("u", "i", "rating")
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i",
-              ratingCol="rating", coldStartStrategy="drop", seed=seed)
+              ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=implicit)
     model = als.fit(train)
     uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf")).join(users, "u")
     pf = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("pf")).join(items, "i")

@@ -216,7 +216,7 @@ c AS (SELECT cohort_day, coalesce(gender, 'all') AS gender, coalesce(platform, '
 SELECT *, active / signed AS rate FROM c WHERE active > 0
 """
 
-_AGE_AS_OF_JULY = """CASE WHEN regexp_full_match(birthday, '([0-9]+)-([0-9]{2})-([0-9]{2})')
+_AGE_AS_OF_JULY = """CASE WHEN regexp_full_match(birthday, '([0-9]{4})-([0-9]{2})-([0-9]{2})')
             THEN 2025 - CAST(substr(birthday, 1, strpos(birthday, '-') - 1) AS INT)
                  + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
             ELSE -1 END"""

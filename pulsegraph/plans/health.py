@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.state import checkpoint_root
+from pulsegraph.functions.state import RunFolder, checkpoint_root, input_state
 from pulsegraph.operators import health as H
 from pulsegraph.sources import wearables as W
+from pulsegraph.sources.sinks import publish_latest
 from pulsegraph.sources.tables import Tables
 
 WEEK = ("2025-06-23", "2025-06-30")
@@ -168,6 +169,15 @@ def record_type_users(spark: SparkSession, root: str) -> DataFrame:
     return H.record_type_users(_records(spark, root))
 
 
+def sport_plans(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
+    """Sports for every user by their needs, published as one plan per user that replaces an earlier one
+    (default: in the shared state folder of these tables)."""
+    masks = H.sport_need_mask(Tables(spark, root).accounts, _records(spark, root), measured=True)
+    plans = RunFolder(spark, "sport_plans").write("rows", H.sport_plans(masks))
+    publish_latest(plans, "user_id", ["sport"], publish_to or input_state(spark, "published_sport_plans", root), ascending=True)
+    return plans
+
+
 def weekly_health_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Weekly JSON health report per user for the week ending 2025-06-30."""
     report = H.weekly_health_report(_week(spark, root), Tables(spark, root).follow_edges, WEEK[1])
@@ -310,7 +320,7 @@ SELECT ksteps, bmi, count(*) AS users FROM per JOIN body USING (uid) GROUP BY 1,
 """
 
 _WHO = """who AS (SELECT user_id AS uid, lower(trim(gender)) AS gender,
-               CASE WHEN regexp_full_match(birthday, '([0-9]+)-([0-9]{2})-([0-9]{2})')
+               CASE WHEN regexp_full_match(birthday, '([0-9]{4})-([0-9]{2})-([0-9]{2})')
                     THEN 2025 - CAST(substr(birthday, 1, strpos(birthday, '-') - 1) AS INT)
                          + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
                     END AS a
@@ -361,7 +371,7 @@ WITH sleep AS (
     AND info.shallowSleepTime IS NOT NULL AND info.deepSleepTime IS NOT NULL),
 latest AS (SELECT uid, (s + d > 360 AND d > 180) AS good FROM sleep WHERE rn = 1),
 acc AS (SELECT user_id,
-               CASE WHEN regexp_full_match(birthday, '([0-9]+)-([0-9]{2})-([0-9]{2})')
+               CASE WHEN regexp_full_match(birthday, '([0-9]{4})-([0-9]{2})-([0-9]{2})')
                     THEN 2025 - CAST(substr(birthday, 1, strpos(birthday, '-') - 1) AS INT)
                          + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
                     ELSE 22 END AS age
@@ -370,6 +380,24 @@ SELECT a.user_id, CAST(220 - a.age - CASE WHEN l.good = false THEN 20 ELSE 0 END
 FROM acc a LEFT JOIN latest l ON l.uid = a.user_id
 """
 
+SPORT_PLANS_SQL = """
+WITH fat AS (SELECT uid, arg_max(info.body_fat_race > 30, (info.created, record_id)) AS high FROM wearable_records
+             WHERE lower(trim(device)) = 'picooc' AND info.created IS NOT NULL AND info.body_fat_race IS NOT NULL GROUP BY uid),
+sleep AS (SELECT uid, arg_max(info.shallowSleepTime + info.deepSleepTime <= 360 OR info.deepSleepTime <= 180, (info.created, record_id)) AS poor
+          FROM wearable_records WHERE lower(trim(device)) = 'mi_band' AND info.created IS NOT NULL
+            AND info.shallowSleepTime IS NOT NULL AND info.deepSleepTime IS NOT NULL GROUP BY uid),
+ids AS (SELECT user_id FROM accounts UNION SELECT uid FROM fat UNION SELECT uid FROM sleep),
+m AS (SELECT i.user_id, CAST((CASE WHEN lower(trim(a.gender)) = 'f' THEN 1 ELSE 0 END) + (CASE WHEN f.high THEN 2 ELSE 0 END)
+                             + (CASE WHEN s.poor THEN 4 ELSE 0 END) AS INT) AS mask
+      FROM ids i LEFT JOIN accounts a USING (user_id) LEFT JOIN fat f ON f.uid = i.user_id LEFT JOIN sleep s ON s.uid = i.user_id),
+rules(mask, sports) AS (VALUES
+  (0, '打羽毛球 踢足球 打篮球 打网球 攀岩 爬山 跑步 跳舞 滑冰 滑雪 骑行 健身'), (1, '打羽毛球 跑步 练瑜伽 打网球 攀岩 爬山 滑冰 跳舞 骑行 健身'),
+  (2, '打羽毛球 慢走 骑行 慢跑'), (3, '打羽毛球 慢走 瑜伽 慢跑 骑行'), (4, '滑冰 健身'), (5, '滑冰 练习健美操 练瑜伽 跳舞 滑雪 健身'),
+  (6, '健身'), (7, '瑜伽 健身'))
+SELECT DISTINCT user_id, unnest(string_split(sports || ' 打乒乓球 打高尔夫 踢毽子 打台球 练习太极 慢走 做广播体操', ' ')) AS sport, mask
+FROM m JOIN rules USING (mask)
+"""
+
 SPORT_NEED_MASK_SQL = """
 WITH fat AS (
   SELECT uid, info.body_fat_race > 30 AS high,

@@ -12,7 +12,7 @@ from pulsegraph.functions.common import (active_users, distinct_follows, is_real
                                          memberships, ts_lit, utc_instant)
 from pulsegraph.functions.state import SnapshotStore, checkpoint_root
 from pulsegraph.operators import posts as P
-from pulsegraph.operators import social, tags
+from pulsegraph.operators import factors, social, tags
 from pulsegraph.plans import social as social_plans
 from pulsegraph.sources.sinks import publish_keyed, upsert_keyed
 from pulsegraph.sources.tables import Tables
@@ -230,6 +230,12 @@ def als_post_recs(spark: SparkSession, root: str) -> DataFrame:
     return P.als_post_recs(ratings, t.post_likes, t.posts)
 
 
+def post_recs_vs_popular(spark: SparkSession, root: str) -> DataFrame:
+    """Likes held back from training that learned and popular lists of 20 posts contain."""
+    t = Tables(spark, root)
+    return factors.post_recs_vs_popular(P.als_training_ratings(t.post_likes, t.posts, t.accounts))
+
+
 def post_like_counts(spark: SparkSession, root: str) -> DataFrame:
     """Like rows for the 1,000 lowest liked post ids and the hot post."""
     t = Tables(spark, root)

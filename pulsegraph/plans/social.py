@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.common import active_users, distinct_follows, local_date, local_instant
+from pulsegraph.functions.common import (active_users, age_at, distinct_follows, is_real, local_date,
+                                         local_instant)
 from pulsegraph.operators import social
 from pulsegraph.sources import logs
 from pulsegraph.sources.published import PublishedTable
@@ -64,6 +65,12 @@ def user_profile(spark: SparkSession, root: str) -> DataFrame:
     return social.user_profile(t.accounts, t.follow_edges, t.posts, AS_OF)
 
 
+def user_ages(spark: SparkSession, root: str, day: str = AS_OF, malformed: int = -1) -> DataFrame:
+    """Age of every real account on ``day``; ``malformed`` where the birthday can't be read."""
+    real = Tables(spark, root).accounts.where(is_real("user_id"))
+    return real.select("user_id", age_at("birthday", day, malformed).alias("age"))
+
+
 def followee_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean age, ratio and common tags of each user's followees by gender."""
     t = Tables(spark, root)
@@ -255,7 +262,7 @@ top AS (SELECT user_id, list_sort(list(CAST(tag_id AS VARCHAR))) AS top_tags FRO
 SELECT a.user_id,
        CASE WHEN lower(trim(a.gender)) IN ('f', 'm') THEN lower(trim(a.gender)) END AS gender,
        a.city,
-       CASE WHEN regexp_full_match(a.birthday, '([0-9]+)-([0-9]{2})-([0-9]{2})')
+       CASE WHEN regexp_full_match(a.birthday, '([0-9]{4})-([0-9]{2})-([0-9]{2})')
             THEN 2025 - CAST(substr(a.birthday, 1, strpos(a.birthday, '-') - 1) AS INT)
                  + CASE WHEN '07-01' > right(a.birthday, 5) THEN 1 ELSE 0 END
             ELSE -1 END AS age,
@@ -285,6 +292,13 @@ SELECT user_id, candidate_id, followers FROM
 WHERE rn <= 200
 """
 
+USER_AGES_SQL = """
+SELECT user_id, CASE WHEN regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN 2025 - CAST(left(birthday, 4) AS INT) + CASE WHEN '07-01' > right(birthday, 5) THEN 1 ELSE 0 END
+                     ELSE -1 END AS age
+FROM accounts WHERE user_id >= 1075
+"""
+
 FOLLOWEE_PROFILE_SQL = f"""
 WITH prof AS ({USER_PROFILE_SQL}),
 f AS (SELECT DISTINCT follower_id AS user_id, leader_id AS followee FROM follow_edges WHERE follower_id >= 1075),
