@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, job: str = "components", run_id: str
     neighbours is spread over several tasks at run time. No task holds a
     whole component.
     """
-    store = RoundStore(edges.sparkSession, job, run_id)
+    store = RoundStore(edges.sparkSession, job, run_id, edges)
     last = store.last_complete()
     if last is None:
         a, b = F.col("a"), F.col("b")

@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -72,11 +73,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 class RoundStore:
-    """Per-round state of an iterative job under the checkpoint root."""
+    """Per-round state of an iterative job under the checkpoint root. A named run belongs to its
+    ``source``: the same name with other rows is another run."""
 
-    def __init__(self, spark: SparkSession, job: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, job: str, run_id: str | None = None, source: DataFrame | None = None):
         self.spark = spark
         self.run_id = run_id or uuid.uuid4().hex
+        if run_id and source is not None:
+            rows, total = source.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*source.columns).cast("decimal(38,0)"))).first()
+            self.run_id += f"-{rows}-{total or 0}"
         self.base = f"{checkpoint_root(spark)}/{job}/{self.run_id}"
 
     def _round_path(self, n: int) -> str:

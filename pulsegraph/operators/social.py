@@ -232,7 +232,7 @@ def pagerank(follow_edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
                 .unionByName(vertices.select(F.col("v").alias("src"), F.col("v").alias("dst"),
                                              F.lit(0.0).alias("w"), F.lit(True).alias("own")))
                 .cache())
-    store = RoundStore(follow_edges.sparkSession, "pagerank", run_id)
+    store = RoundStore(follow_edges.sparkSession, "pagerank", run_id, edges)
     last = store.last_complete()
     if last is None:
         ranks = store.write(0, vertices.withColumn("rank", F.lit(reset)))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegraph.functions.common import memberships, new_users
+from pulsegraph.functions.state import input_state
 from pulsegraph.operators import churn
 from pulsegraph.operators import engagement as E
 from pulsegraph.operators import growth as R
@@ -106,11 +109,10 @@ def churned_user_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def real_user_profiles_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Cleaned real-user account rows; with ``out`` also written as a
-    tab-separated report."""
+    """Cleaned real-user account rows, also written as a tab-separated report to ``out`` (default:
+    a new folder in the shared state folder of these tables)."""
     rows = R.real_user_profiles_export(Tables(spark, root).accounts)
-    if out:
-        write_report(rows, out, "tsv")
+    write_report(rows, out or f"{input_state(spark, 'profile_report', root)}/{uuid.uuid4().hex}", "tsv")
     return rows
 
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.state import RunFolder, checkpoint_root, input_state
+from pulsegraph.functions.state import RunFolder, SnapshotStore, checkpoint_root, input_state
 from pulsegraph.operators import health as H
 from pulsegraph.sources import wearables as W
 from pulsegraph.sources.sinks import publish_latest
@@ -179,10 +179,12 @@ def sport_plans(spark: SparkSession, root: str, publish_to: str | None = None) -
 
 
 def weekly_health_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Weekly JSON health report per user for the week ending 2025-06-30."""
+    """Weekly JSON health report per user for the week ending 2025-06-30. It replaces the report of its
+    week only, in ``out`` or by default in the shared state folder of these tables."""
     report = H.weekly_health_report(_week(spark, root), Tables(spark, root).follow_edges, WEEK[1])
-    if out:
-        H.write_weekly_report(report, out, WEEK[1])
+    if not out:
+        return SnapshotStore(spark, input_state(spark, "weekly_health_report", root)).write(WEEK[1], report)
+    H.write_weekly_report(report, out, WEEK[1])
     return report
 
 

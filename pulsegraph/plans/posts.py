@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (active_users, distinct_follows, is_real,
                                          memberships, ts_lit, utc_instant)
-from pulsegraph.functions.state import SnapshotStore, checkpoint_root
+from pulsegraph.functions.state import SnapshotStore, checkpoint_root, input_state
 from pulsegraph.operators import posts as P
 from pulsegraph.operators import factors, social, tags
 from pulsegraph.plans import social as social_plans
-from pulsegraph.sources.sinks import publish_keyed, upsert_keyed
+from pulsegraph.sources.sinks import publish, upsert_keyed
 from pulsegraph.sources.tables import Tables
 
 ACTIVE_SINCE = "2025-06-01"
@@ -24,15 +24,13 @@ TRENDING_END = "2025-06-30"
 
 def followee_liked_posts(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
     """Posts liked by a few of an active user's followees, with one liking
-    followee as the reason."""
+    followee as the reason, published as one list per user."""
     t = Tables(spark, root)
     follows = (t.follow_edges.where(is_real("leader_id") & is_real("follower_id"))
                .select("leader_id", "follower_id").distinct())
     likes = t.post_likes.where(is_real("user_id")).select("user_id", "post_id").distinct()
     out = P.followee_liked_posts(follows, likes, t.posts, active_users(t.login_log, ACTIVE_SINCE))
-    if publish_to:
-        publish_keyed(out, "user_id", ["likes", "post_id"], publish_to)
-    return out
+    return publish(out, "user_id", ["likes", "post_id"], publish_to, input_state(spark, "published_followee_liked", root))
 
 
 def same_goal_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +108,7 @@ def hot_post_scores(spark: SparkSession, root: str, out: str | None = None) -> D
     day. The high-water state continues from that of the newest earlier day.
     """
     t = Tables(spark, root)
-    out = out or f"{checkpoint_root(spark)}/trending_posts"
+    out = out or input_state(spark, "trending_posts", root)
     counts = _trending_counts(t, TRENDING_END)
     scores = SnapshotStore(spark, f"{out}/trending").write(TRENDING_END, P.hot_post_scores(counts, decay=8.0))
     SnapshotStore(spark, f"{out}/by_category").write(TRENDING_END, P.hot_posts_by_category(scores, t.posts, t.topics))
@@ -202,7 +200,7 @@ def like_high_water(spark: SparkSession, root: str, state_dir: str | None = None
     ``run_like_high_water`` keeps a snapshot of every day.
     """
     t = Tables(spark, root)
-    store = SnapshotStore(spark, state_dir or f"{checkpoint_root(spark)}/like_high_water")
+    store = SnapshotStore(spark, state_dir or input_state(spark, "like_high_water", root))
     before = store.latest_before(start)
     maxima = daily_class_maxima(t, start, end).groupBy("owner_id", "class").agg(F.max("m").alias("m"))
     return store.write(end, P.like_high_water_step(store.read(before) if before else None, maxima))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (active_users, age_at, distinct_follows, is_real, local_date,
                                          local_instant)
+from pulsegraph.functions.state import input_state
 from pulsegraph.operators import social
 from pulsegraph.sources import logs
 from pulsegraph.sources.published import PublishedTable
-from pulsegraph.sources.sinks import publish_keyed
+from pulsegraph.sources.sinks import publish
 from pulsegraph.sources.tables import Tables
 
 ACTIVE_SINCE = "2025-06-01"
@@ -32,13 +33,12 @@ def similar_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def also_followed_recs(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
-    """Who-to-follow from leaders followed together, minus disliked users."""
+    """Who-to-follow from leaders followed together, minus disliked users, published as one
+    list per user."""
     t, follows, active = _inputs(spark, root)
     dislikes = logs.feedback_dislikes(t.app_log_lines)
     recs = social.also_followed(follows, active, dislikes)
-    if publish_to:
-        publish_keyed(recs, "user_id", ["score", "candidate_id"], publish_to)
-    return recs
+    return publish(recs, "user_id", ["score", "candidate_id"], publish_to, input_state(spark, "published_also_followed", root))
 
 
 def mutual_follows(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,8 @@ def followee_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def rerank_user_recs(spark: SparkSession, root: str, run_id: str | None = None,
                      publish_to: str | None = None) -> DataFrame:
-    """Both who-to-follow lists re-ranked by closeness to the user's followees."""
+    """Both who-to-follow lists re-ranked by closeness to the user's followees, published as
+    one list per user."""
     t, follows, active = _inputs(spark, root)
     dislikes = logs.feedback_dislikes(t.app_log_lines)
     also = social.also_followed(follows, active, dislikes)
@@ -90,9 +91,8 @@ def rerank_user_recs(spark: SparkSession, root: str, run_id: str | None = None,
     prof = social.user_profile(t.accounts, t.follow_edges, t.posts, AS_OF)
     fprof = social.followee_profile(t.follow_edges, prof)
     out = social.rerank_users(cands, prof, fprof)
-    if publish_to:
-        publish_keyed(out, "user_id", ["distance", "candidate_id"], publish_to, ascending=True)
-    return out
+    return publish(out, "user_id", ["distance", "candidate_id"], publish_to, input_state(spark, "published_reranked", root),
+                   ascending=True)
 
 
 def follower_pagerank(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

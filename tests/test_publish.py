@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from pulsegraph.plans import posts, social, tags
+from pulsegraph.functions.graph import connected_components
+from pulsegraph.functions.state import SnapshotStore, input_state
+from pulsegraph.plans import engagement, growth, health, posts, social, tags
 from pulsegraph.sources import sinks
 
 CASES = [
@@ -31,6 +33,42 @@ def test_published_lists_read_back_in_rank_order(spark, root, tmp_path, job, key
     assert got == dict(want)
 
 
+@pytest.mark.parametrize("job,table,key,item", [
+    (social.also_followed_recs, "published_also_followed", "user_id", "candidate_id"),
+    (posts.followee_liked_posts, "published_followee_liked", "user_id", "post_id"),
+    (tags.similar_tags, "published_similar_tags", "tag_id", "other_id")], ids=lambda x: getattr(x, "__name__", None))
+def test_jobs_publish_without_being_asked(spark, root, job, table, key, item):
+    want = {(r[key], r[item]) for r in job(spark, root).collect()}
+    back = SnapshotStore(spark, input_state(spark, table, root)).read("all")
+    assert {(r[key], i[item]) for r in back.collect() for i in r["items"]} == want != set()
+
+
+def test_reports_are_written_without_being_asked(spark, root):
+    want = sorted(health.weekly_health_report(spark, root).collect())
+    assert sorted(SnapshotStore(spark, input_state(spark, "weekly_health_report", root)).read(health.WEEK[1]).collect()) == want
+    rows = growth.real_user_profiles_export(spark, root).count()
+    assert spark.read.option("header", True).option("sep", "\t").csv(input_state(spark, "profile_report", root) + "/*").count() % rows == 0
+
+
+def test_states_of_two_inputs_do_not_mix(spark, root, tmp_path):
+    other = tmp_path / "tables"
+    other.mkdir()
+    for table in ("post_likes", "follow_edges", "posts", "social_log", "wearable_records", "accounts", "login_log", "flag_list"):
+        spark.read.parquet(f"{root}/{table}.parquet").limit(0).write.parquet(f"{other}/{table}.parquet")
+    alone = sorted(engagement.engagement_scores(spark, root, start="2025-06-15").collect())
+    engagement.engagement_scores(spark, str(other), end="2025-06-14")
+    assert sorted(engagement.engagement_scores(spark, root, start="2025-06-15").collect()) == alone
+    assert engagement.engagement_scores(spark, str(other), start="2025-06-15").count() == 0
+
+
+def test_a_run_id_with_other_edges_is_another_run(spark):
+    first = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    assert {r.label for r in connected_components(first, run_id="again").collect()} == {1}
+    other = first.unionByName(spark.createDataFrame([(0, 3)], "a long, b long"))
+    assert {r.label for r in connected_components(other, run_id="again").collect()} == {0}
+    assert {r.label for r in connected_components(first, run_id="again").collect()} == {1}
+
+
 def test_publish_replaces_by_key_into_a_new_folder(spark, tmp_path):
     first = spark.createDataFrame([(1, 10, 5), (1, 11, 7), (2, 20, 1)], "user_id bigint, post_id bigint, likes bigint")
     second = spark.createDataFrame([(2, 21, 3), (3, 30, 2)], "user_id bigint, post_id bigint, likes bigint")
