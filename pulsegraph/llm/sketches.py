@@ -18,13 +18,14 @@ def _once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def sketch(text: str | Column, words: int = 5, scale: int = 8) -> Column:
+def sketch(text: str | Column, words: int = 5, scale: int = 2) -> Column:
     """Ascending distinct 32-bit hashes of one in ``scale`` shingles.
 
-    Case and the kind of white space do not count. A text with fewer than
-    ``words`` words is one shingle. A text none of whose hashes lies below the
-    threshold keeps its smallest one, so only texts without words, and null,
-    have an empty sketch.
+    Case and the kind of white space do not count. Whether a shingle is kept depends on
+    its own hash alone, so what a short text keeps is kept by every longer one that holds
+    it. A text with fewer than ``words`` words is one shingle, which is always kept. Texts
+    without words, and null, have an empty sketch; so has one in ``scale ** n`` of the texts
+    with only ``n`` shingles. A larger ``scale`` makes smaller sketches, for longer texts.
     """
     text = F.col(text) if isinstance(text, str) else text
     found = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -34,13 +35,9 @@ def sketch(text: str | Column, words: int = 5, scale: int = 8) -> Column:
         last = F.greatest(F.size(h) - words, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(words))))
 
-    def kept(s: Column) -> Column:
-        below = F.filter(s, lambda x: x < F.lit(limit))
-        return F.when(F.exists(s, lambda x: x < F.lit(limit)), below).otherwise(F.array(F.array_min(s)))
-
     hashes = F.transform(found, lambda w: F.xxhash64(w))
-    chosen = _once(hashes, lambda h: F.when(F.size(h) > 0, _once(shingled(h), kept)).otherwise(
-        F.array().cast("array<bigint>")))
+    chosen = _once(hashes, lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>"))
+                   .when(F.size(h) < words, shingled(h)).otherwise(F.filter(shingled(h), lambda x: x < F.lit(limit))))
     return F.array_sort(F.array_distinct(F.transform(chosen, lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)))))
 
 

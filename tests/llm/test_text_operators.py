@@ -116,6 +116,20 @@ def test_sketches_estimate_containment(spark):
     assert r.whole > 0.97 and abs(r.part - 0.2) < 0.06 and r.none == 0
 
 
+def test_short_passages_are_found_in_long_texts(spark):
+    words = [f"w{i}" for i in range(6000)]
+    rows = [(i, " ".join(words[i:i + 10])) for i in range(0, 5000, 10)]
+    long = spark.createDataFrame([(" ".join(words),)], "text string").select(sketches.sketch("text").alias("long"))
+    short = spark.createDataFrame(rows, "id int, text string").select("id", sketches.sketch("text").alias("short"))
+    # The sketch of one text is used for 500 rows.
+    both = short.crossJoin(long).select(F.size("short").alias("n"), sketches.containment("short", "long").alias("c"),
+                                        (sketches.merge("short", "long") == F.col("long")).alias("union"))
+    found = both.collect()
+    assert all(r.c == 1 and r.union for r in found) and sum(r.n == 0 for r in found) < 20
+    few = spark.createDataFrame([("one two",), ("ONE  two",), (" ",)], "t string").select(sketches.sketch("t").alias("s")).collect()
+    assert few[0].s == few[1].s and [len(r.s) for r in few] == [1, 1, 0]
+
+
 def test_search_finds_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     v = rng.standard_normal((600, 16))
