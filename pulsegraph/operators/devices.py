@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegraph.functions.common import norm_text, phone_model, screen_size
+from pulsegraph.functions.common import norm_text, phone_model, screen_size, strict_gender
 
 LISTED_MODELS = ("Mi6", "iPhone7", "P20Pro")
 FEATURES = ("following", "followers", "likes", "posts")
@@ -95,6 +95,26 @@ def model_activity_means(accounts: DataFrame, activity_wide: DataFrame,
     return (long.where(F.col("n") > 0).groupBy("model", "feature").agg(F.avg("n").alias("mean")))
 
 
+def gender_chat_words(chats: DataFrame, accounts: DataFrame, max_messages: int = 100) -> DataFrame:
+    """Women and men who use each word in chat, and how far it leans to women.
+
+    Senders with more than ``max_messages`` messages are left out. A sender counts once for a word.
+    """
+    light = (chats.groupBy(F.col("from").alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") <= max_messages).select("user_id"))
+    people = accounts.select("user_id", strict_gender("gender").alias("gender")).where(F.col("gender").isNotNull())
+    first = F.try_element_at(F.col("payload.bodies"), F.lit(1))["msg"]
+    used = (chats.select(F.col("from").alias("user_id"), F.explode(F.split(F.lower(first), r"(?U)\s+")).alias("piece"))
+            .select("user_id", F.regexp_replace("piece", CHAT_STRIP, "").alias("word")).where(F.col("word") != "").distinct()
+            .join(light, "user_id", "left_semi").join(people, "user_id"))
+    women, men = (F.when(F.col("gender") == g, F.col("user_id")) for g in "fm")
+    senders = used.select("user_id", "gender").distinct().agg(F.count(women).alias("_w"), F.count(men).alias("_m"))
+    words = used.groupBy("word").agg(F.count(women).alias("women"), F.count(men).alias("men"))
+    # One row of totals.
+    lean = ((F.col("women") + 1) / (F.col("_w") + 2)) / ((F.col("men") + 1) / (F.col("_m") + 2))
+    return words.crossJoin(F.broadcast(senders)).select("word", "women", "men", lean.alias("lean"))
+
+
 def chat_corpus(chats: DataFrame, max_messages: int = 100) -> DataFrame:
     """Cleaned first-body texts of senders with at most ``max_messages``
     messages, in sending order."""

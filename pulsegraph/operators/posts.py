@@ -304,6 +304,21 @@ def like_high_water_step(state: DataFrame | None, maxima: DataFrame, base: int =
     return merged.select("owner_id", "class", value.alias("max_likes"))
 
 
+def home_feed(lists: dict[str, DataFrame], posts: DataFrame, likes: DataFrame, k: int = 50) -> DataFrame:
+    """One feed per user from several recommended lists (user_id, post_id, likes): posts on more lists
+    first, then those with the best place on any. Deleted, own and already liked posts are left out."""
+    placed = None
+    for name, rows in lists.items():
+        w = Window.partitionBy("user_id").orderBy(F.col("likes").desc(), "post_id")
+        one = rows.select("user_id", "post_id", F.row_number().over(w).alias("at"), F.lit(name).alias("list"))
+        placed = one if placed is None else placed.unionByName(one)
+    merged = placed.groupBy("user_id", "post_id").agg(F.sort_array(F.collect_set("list")).alias("lists"), F.min("at").alias("best_place"))
+    shown = (merged.join(posts.where("not is_deleted").select("post_id", "owner_id"), "post_id")
+             .where(F.col("owner_id") != F.col("user_id")).join(likes.select("user_id", "post_id"), ["user_id", "post_id"], "left_anti"))
+    return (top_k(shown, ["user_id"], [F.size("lists").desc(), F.col("best_place"), F.col("post_id")], k, "place")
+            .select("user_id", "place", "post_id", "lists", "best_place"))
+
+
 # ------------------------------------------------------------------ ALS ----
 
 def als_training_ratings(likes: DataFrame, posts: DataFrame, accounts: DataFrame, min_likes: int = 5,

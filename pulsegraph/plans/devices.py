@@ -25,6 +25,12 @@ def device_chat_rate(spark: SparkSession, root: str) -> DataFrame:
     return D.device_chat_rate(t.accounts, t.chat_messages)
 
 
+def gender_chat_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that women and men use in chat, and which lean to women."""
+    t = Tables(spark, root)
+    return D.gender_chat_words(t.chat_messages, t.accounts)
+
+
 def screen_models(spark: SparkSession, root: str) -> DataFrame:
     """Distinct phone models per screen size."""
     return D.screen_models(Tables(spark, root).accounts)
@@ -73,6 +79,17 @@ SELECT "by", key, senders / users AS rate, users FROM a
 WHERE senders > 0 AND (("by" = 'screen' AND users >= 100) OR ("by" = 'model' AND users > 100))
 """
 
+GENDER_CHAT_WORDS_SQL = """
+WITH light AS (SELECT "from" AS user_id FROM chat_messages GROUP BY 1 HAVING count(*) <= 100),
+p AS (SELECT "from" AS user_id, unnest(regexp_split_to_array(lower(payload.bodies[1].msg), '[\\s\\v\\x{85}\\p{Z}]+')) AS piece FROM chat_messages),
+w AS (SELECT DISTINCT user_id, lower(trim(gender)) AS g, regexp_replace(piece, '[\\s()\\[\\]{}<>,.!?;:''"]', '', 'g') AS word
+      FROM p JOIN light USING (user_id) JOIN accounts USING (user_id) WHERE lower(trim(gender)) IN ('f', 'm')),
+u AS (SELECT * FROM w WHERE word <> ''),
+n AS (SELECT count(DISTINCT user_id) FILTER (WHERE g = 'f') AS w, count(DISTINCT user_id) FILTER (WHERE g = 'm') AS m FROM u),
+c AS (SELECT word, count(*) FILTER (WHERE g = 'f') AS women, count(*) FILTER (WHERE g = 'm') AS men FROM u GROUP BY 1)
+SELECT word, women, men, ((women + 1) / (n.w + 2)) / ((men + 1) / (n.m + 2)) AS lean FROM c, n
+"""
+
 CHAT_CORPUS_SQL = """
 WITH light AS (SELECT "from" AS user_id FROM chat_messages GROUP BY 1 HAVING count(*) <= 100),
 texts AS (SELECT "from" AS user_id, sent_at, msg_id,

@@ -90,6 +90,12 @@ def stayed_or_lost(spark: SparkSession, root: str) -> DataFrame:
     return R.stayed_or_lost(t.accounts, t.login_log, "2025-05-01", "2025-05-08", "2025-06-01")
 
 
+def onboarding_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many new users follow, then like, then post in their first 30 days."""
+    t = Tables(spark, root)
+    return R.onboarding_funnel(t.accounts, t.follow_edges, t.post_likes, t.posts)
+
+
 def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Daily, weekly and monthly active users of each day from January to June 2025."""
     return R.rolling_active_users(Tables(spark, root).login_log, "2025-01-01", "2025-06-30",
@@ -130,6 +136,21 @@ FROM accounts WHERE user_id >= 1075
   AND registered_at >= TIMESTAMPTZ '2025-04-30 16:00:00+00' AND registered_at < TIMESTAMPTZ '2025-05-07 16:00:00+00'
 """
 
+ONBOARDING_FUNNEL_SQL = """
+WITH n AS (SELECT user_id, CAST(date_trunc('month', registered_at + INTERVAL 8 HOUR) AS DATE) AS month, registered_at AS r,
+                  CASE WHEN lower(channel) LIKE '%ios%' OR lower(channel) LIKE '%appstore%' THEN 'ios'
+                       WHEN lower(channel) LIKE '%android%' THEN 'android' ELSE 'unknown' END AS platform
+           FROM accounts WHERE user_id >= 1075),
+f AS (SELECT user_id, min(followed_at) AS f FROM n JOIN follow_edges ON follower_id = user_id
+      WHERE followed_at >= r AND followed_at < r + INTERVAL 720 HOUR GROUP BY 1),
+l AS (SELECT user_id, min(liked_at) AS l FROM n JOIN f USING (user_id) JOIN post_likes USING (user_id)
+      WHERE liked_at >= f AND liked_at < r + INTERVAL 720 HOUR GROUP BY 1),
+p AS (SELECT DISTINCT user_id, 1 AS p FROM n JOIN l USING (user_id) JOIN posts ON owner_id = user_id
+      WHERE created_at >= l AND created_at < r + INTERVAL 720 HOUR)
+SELECT month, platform, count(*) AS signed_up, count(f) AS followed, count(l) AS liked, count(p) AS posted
+FROM n LEFT JOIN f USING (user_id) LEFT JOIN l USING (user_id) LEFT JOIN p USING (user_id) GROUP BY 1, 2
+"""
+
 ROLLING_ACTIVE_USERS_SQL = """
 WITH d AS (SELECT DISTINCT uid, CAST(epoch_ms(login_time + 28800000) AS DATE) AS login FROM login_log WHERE uid >= 1075),
 c AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS day)

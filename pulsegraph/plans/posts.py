@@ -83,6 +83,15 @@ def similar_tag_posts(spark: SparkSession, root: str) -> DataFrame:
     return P.similar_tag_posts(sim, t.posts, t.post_likes)
 
 
+def home_feed(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
+    """The four personal post lists merged into one feed per user, published in place of the user's
+    earlier feed."""
+    t = Tables(spark, root)
+    jobs = (followee_liked_posts, same_goal_posts, nearby_posts, similar_user_posts)
+    feed = P.home_feed({job.__name__: job(spark, root) for job in jobs}, t.posts, t.post_likes)
+    return publish(feed, "user_id", ["place"], publish_to, input_state(spark, "published_home_feed", root), ascending=True)
+
+
 def gender_hot_posts(spark: SparkSession, root: str) -> DataFrame:
     """Cold-start lists of most liked card posts by owner gender."""
     t = Tables(spark, root)
@@ -463,3 +472,15 @@ SELECT user_id, post_id, likes, goal_id FROM
   (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY likes DESC, post_id) AS rn FROM c)
 WHERE rn <= 100
 """
+
+HOME_FEED_SQL = f"""
+WITH a AS ({FOLLOWEE_LIKED_POSTS_SQL}), b AS ({SAME_GOAL_POSTS_SQL}), c AS ({NEARBY_POSTS_SQL}), d AS ({SIMILAR_USER_POSTS_SQL}),
+u AS (SELECT user_id, post_id, likes, 'followee_liked_posts' AS list FROM a UNION ALL SELECT user_id, post_id, likes, 'same_goal_posts' FROM b
+      UNION ALL SELECT user_id, post_id, likes, 'nearby_posts' FROM c UNION ALL SELECT user_id, post_id, likes, 'similar_user_posts' FROM d),
+p AS (SELECT *, row_number() OVER (PARTITION BY list, user_id ORDER BY likes DESC, post_id) AS spot FROM u),
+m AS (SELECT user_id, post_id, list_sort(list(DISTINCT list)) AS lists, min(spot) AS best_place FROM p GROUP BY 1, 2),
+s AS (SELECT m.* FROM m JOIN posts USING (post_id) WHERE NOT is_deleted AND owner_id <> user_id
+      AND NOT EXISTS (SELECT 1 FROM post_likes l WHERE l.user_id = m.user_id AND l.post_id = m.post_id))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY len(lists) DESC, best_place, post_id) AS INT) AS place,
+       post_id, lists, best_place FROM s QUALIFY place <= 50
+"""

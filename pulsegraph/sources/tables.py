@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "accounts", "follow_edges", "posts", "post_likes", "topics", "goal_log",
     "wearable_records", "login_log", "chat_messages", "social_log",
-    "flag_list", "app_log_lines", "published_recs",
+    "flag_list", "app_log_lines", "published_recs", "position_log",
 )
 
 
@@ -78,6 +78,10 @@ class Tables:
     def app_log_lines(self) -> DataFrame:
         return self.read("app_log_lines")
 
+    @cached_property
+    def position_log(self) -> DataFrame:
+        return self.read("position_log")
+
     @cached_property
     def published_recs(self) -> DataFrame:
         return self.read("published_recs")

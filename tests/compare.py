@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ("accounts", "follow_edges", "posts", "post_likes", "topics", "goal_log",
           "wearable_records", "login_log", "chat_messages", "social_log", "flag_list",
-          "app_log_lines", "published_recs")
+          "app_log_lines", "published_recs", "position_log")
 
 
 def data_dir(sf: str = "sf0.001") -> str:
