@@ -215,10 +215,10 @@ def _allowed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return np.where(100 * np.minimum(a, b) >= percent * np.maximum(a, b), a + b - 2 * needed, -1)
 
 
-def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, one_each: bool) -> DataFrame:
+def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, draw: int | None) -> DataFrame:
     """Pairs (a, b) of nodes with different labels that share a column and whose
-    sizes and signatures allow a link; with ``one_each`` only the partner with the
-    smallest id of each node.
+    sizes and signatures allow a link; with ``draw`` only one partner of each node,
+    another one for each number.
 
     The nodes of a column are dealt to blocks of about ``_BLOCK``, and every two
     blocks are compared on their own, wherever Spark puts them. So no task holds
@@ -226,6 +226,17 @@ def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, on
     """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Columns with much the same nodes give the same pairs, which leave a task once.
+        held, size = [], 0
+        for pairs in in_columns(batches):
+            held.append(pairs)
+            size += pairs.shape[1]
+            if size > 500_000:
+                yield _distinct(held)
+                held, size = [], 0
+        yield _distinct(held)
+
+    def in_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         waiting = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
@@ -236,9 +247,9 @@ def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, on
             end = int(new[-1]) if len(new) else 0
             waiting = rows.slice(end).combine_chunks()
             if end:
-                yield _compare(rows.slice(0, end), percent, one_each)
+                yield _compare(rows.slice(0, end), percent, draw)
         if waiting is not None:
-            yield _compare(waiting, percent, one_each)
+            yield _compare(waiting, percent, draw)
 
     columns = entries.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("long").alias("blocks"))
     own, other = F.col("own"), F.col("other")
@@ -249,18 +260,24 @@ def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, on
                      "own", "node", "size", "label", "signature"))
     pairs = (dealt.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
              .mapInArrow(compared, "a long, b long"))
-    if one_each:
-        pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    if draw is not None:
+        pairs = pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(draw))).alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _compare(rows: pa.Table, percent: int, one_each: bool) -> pa.RecordBatch:
+def _distinct(pairs: list[np.ndarray]) -> pa.RecordBatch:
+    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _compare(rows: pa.Table, percent: int, draw: int | None) -> np.ndarray:
     """Compare each row with all later ones of its pair of blocks: first with the
     next row, then with the one after it, and so on, for all rows at once."""
     gram, low, high, own, node, size, label = (rows.column(i).to_numpy() for i in range(7))
     bits = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(node), -1)
-    first = node.copy()
-    found = []
+    order = runs.mix(node.view(np.uint64) ^ np.uint64(draw or 0))
+    partner, best = np.arange(len(node)), np.full(len(node), np.iinfo(np.uint64).max, np.uint64)
+    found = [np.zeros((2, 0), np.int64)]
     left, step = np.arange(len(node)), 0
     while len(left):
         step += 1
@@ -274,15 +291,17 @@ def _compare(rows: pa.Table, percent: int, one_each: bool) -> pa.RecordBatch:
         p, q, slack = p[slack >= 0], q[slack >= 0], slack[slack >= 0]
         alike = np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= slack
         p, q = p[alike], q[alike]
-        if one_each:
-            first[q] = np.minimum(first[q], node[p])
-            first[p] = np.minimum(first[p], node[q])
-        else:
+        if draw is None:
             found.append(np.stack((node[p], node[q])))
-    if one_each:
-        found = [np.stack((node, first))[:, first < node]]
-    a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            continue
+        for one, two in ((p, q), (q, p)):
+            # A row occurs once in each of the two.
+            better = order[two] < best[one]
+            partner[one[better]], best[one[better]] = two[better], order[two[better]]
+    if draw is not None:
+        own = np.flatnonzero(partner != np.arange(len(node)))
+        found = [np.stack((node[own], node[partner[own]]))]
+    return np.concatenate(found, axis=1)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
@@ -308,9 +327,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     3. Columns whose nodes are all in one component are done. The others are
        cut into blocks of nodes, and every two blocks are multiplied on their
        own: pairs below the bounds that follow from their sizes are discarded
-       there. In a first pass each node is compared in full with one partner in
-       another component only, which joins large groups by few pairs; in a
-       second pass, with all that are left.
+       there. Each node is first compared in full with one partner in another
+       component, and again with another one as long as one in ten is linked. So
+       large groups join by few pairs in few rounds. A last pass compares all
+       pairs that are left.
     """
     folder = f"{checkpoint_root(docs.sparkSession)}/near_duplicates/{uuid.uuid4().hex}"
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -335,7 +355,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     links = _saved(_linked(best, _sets(_texts(docs, nodes, best), "text", words), percent), folder, "first_links")
     labels = connected_components(links, "near_duplicates")
 
-    for n, one_each in enumerate((True, False)):
+    n, last = 0, False
+    while True:
         grouped = (entries.select("gram", "node", "size").join(labels.withColumnRenamed("v", "node"), "node", "left")
                    .withColumn("label", F.coalesce("label", "node")))
         grouped = _saved(grouped, folder, f"grouped_{n}")
@@ -347,10 +368,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
                         .where("low < high").groupBy("nodes", "one_hash", "other_hash").agg(F.min("gram").alias("gram"))
                         .select("gram"))
         entries = _saved(grouped.join(open_columns, "gram", "left_semi"), folder, f"open_entries_{n}")
-        pairs = _saved(_pairs_in_blocks(entries, signatures, percent, one_each), folder, f"pairs_{n}")
-        more = _linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent)
-        links = _saved(links.unionByName(more), folder, f"links_{n}")
-        labels = connected_components(links, "near_duplicates")
+        pairs = _saved(_pairs_in_blocks(entries, signatures, percent, None if last else n), folder, f"pairs_{n}")
+        more = _saved(_linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent), folder, f"links_{n}")
+        found = more.count()
+        if found:
+            links = links.unionByName(more)
+            labels = connected_components(links, "near_duplicates")
+        if last:
+            break
+        # Once few partners are linked, few pairs are left for the pass over all of them.
+        n, last = n + 1, found == 0 or 10 * found < pairs.count()
 
     grouped = nodes.join(labels.withColumnRenamed("v", "node"), "node").select("node", "label", "first")
     smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
