@@ -328,7 +328,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
        cut into blocks of nodes, and every two blocks are multiplied on their
        own: pairs below the bounds that follow from their sizes are discarded
        there. Each node is first compared in full with one partner in another
-       component, and again with another one as long as one in ten is linked. So
+       component, and again with another one as long as one in four is linked. So
        large groups join by few pairs in few rounds. A last pass compares all
        pairs that are left.
     """
@@ -377,7 +377,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         if last:
             break
         # Once few partners are linked, few pairs are left for the pass over all of them.
-        n, last = n + 1, found == 0 or 10 * found < pairs.count()
+        n, last = n + 1, found == 0 or 4 * found < pairs.count()
 
     grouped = nodes.join(labels.withColumnRenamed("v", "node"), "node").select("node", "label", "first")
     smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
