@@ -50,11 +50,11 @@ def fair_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
     """How many words of each document a mix with the given source weights takes.
 
     The documents of a source queue in an order shuffled by ``seed``, up to
-    ``most`` times over. A document's virtual finish time is the number of words
+    ``most`` times over. The virtual finish time of each copy is the number of words
     queued in its source up to its end, divided by the source's weight.
     Serving all sources by finish time gives each its weighted share at any
-    moment; the mix ends when it has as many words as the input. The document
-    being served then is taken in part.
+    moment. The queue is cut at the time by which it has served as many words as
+    the input holds; copies being served then are taken in part.
 
     Returns a row per input row, in the order of service: ``doc_id``, ``source``,
     ``size`` (words), ``source_size``, ``target``, ``taken`` (words, repeats
@@ -75,21 +75,23 @@ def fair_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
     parts = parts.withColumn("queued", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, most)
     parts = (parts.alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
-             .select("p.source", "bucket", "queued", "source_size", "weight", "target"))
+             .select("p.source", "bucket", "queued", "source_size", "weight", "target", "horizon"))
     own = (Window.partitionBy("s.source", "s.bucket").orderBy("turn", "doc_id", "size")
            .rowsBetween(Window.unboundedPreceding, 0))
     queue = (sized.alias("s").withColumn("within", F.sum("size").over(own))
              .join(parts.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source"))
                    & (F.col("s.bucket") == F.col("p.bucket")))
              .withColumn("start", F.col("queued") + F.col("within") - F.col("size")))
-    served = F.lit(0).cast("long")
-    for again in range(most):
-        left = F.round("target").cast("long") - F.col("start") - again * F.col("source_size")
-        served = served + F.greatest(F.lit(0), F.least("size", left))
+    # A copy is served in the time before its finish; what is served by the end of the budget is taken.
+    finish = F.transform(F.sequence(F.lit(0), F.lit(most - 1)),
+                         lambda n: (F.col("start") + F.col("size") + n * F.col("source_size")) / F.col("weight"))
+    served = F.transform("finish", lambda f: F.greatest(F.lit(0), F.least(
+        "size", F.round(F.col("size") - F.col("weight") * (f - F.col("horizon"))).cast("long"))))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")).cast("int"))
-    return (queue.withColumn("taken", served)
+    return (queue.withColumn("finish", finish)
+            .withColumn("taken", F.aggregate(served, F.lit(0).cast("long"), lambda a, b: a + b))
             .select("doc_id", "s.source", "size", "source_size", "target", "taken", copies.alias("copies"),
-                    ((F.col("start") + F.col("size")) / F.col("weight")).alias("virtual_finish"))
+                    F.col("finish")[0].alias("virtual_finish"))
             .orderBy("virtual_finish", "doc_id"))
 
 
