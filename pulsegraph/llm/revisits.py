@@ -54,21 +54,24 @@ def resolve_revisits(records: DataFrame, hours: int = 24) -> DataFrame:
     ``response_id``, ``outcome`` ("resolved", "changed" if a validator differs,
     "no response" if none is earlier), and for resolved ones ``headers`` (the
     response's, updated by what a 304 may change) and ``body``. A null URL or
-    time has no earlier response. Of repeated record ids one response counts.
+    time has no earlier response. Revisits that share an id are resolved each for
+    itself; of responses that share id, address and time one counts.
 
     Bodies stay out of the search. A URL's captures are cut into spans of
     ``hours``; the last response of every span is carried to later ones, so a URL
     with very many captures is spread over tasks.
     """
     folder = f"{checkpoint_root(records.sparkSession)}/revisits/{uuid.uuid4().hex}"
-    r = records.select("record_id", "url", "captured_at", "kind", "body", _lower_names("headers").alias("headers"))
-    full = (F.col("kind") == "response") & F.col("body").isNotNull()
-    slim = (r.where(F.col("captured_at").isNotNull() & F.col("url").isNotNull() & (full | (F.col("kind") == "revisit")))
-            .select("record_id", F.xxhash64(canonical_url("url")).alias("page"), canonical_url("url").alias("address"),
-                    "captured_at", full.alias("full"),
+    r = records.select("record_id", "url", "captured_at", "kind", "body", _lower_names("headers").alias("headers"),
+                       canonical_url("url").alias("address"))
+    full, revisit = (F.col("kind") == "response") & F.col("body").isNotNull(), F.col("kind") == "revisit"
+    placed = F.col("captured_at").isNotNull() & F.col("address").isNotNull()
+    slim = (r.where(placed & (full | revisit))
+            .select("record_id", "address", "captured_at", full.alias("full"),
                     F.floor(F.unix_seconds("captured_at") / (3600 * hours)).alias("span"),
                     F.regexp_replace(_header(F.col("headers"), "etag"), r"^\s*W/", "").alias("etag"),
-                    _header(F.col("headers"), "last-modified").alias("modified")))
+                    _header(F.col("headers"), "last-modified").alias("modified"),
+                    F.when(revisit, F.struct("url", "headers")).alias("visit")))
     slim.write.parquet(f"{folder}/slim")
     slim = records.sparkSession.read.parquet(f"{folder}/slim")
     response = F.when(F.col("full"), F.struct("captured_at", "record_id", "etag", "modified"))
@@ -84,19 +87,23 @@ def resolve_revisits(records: DataFrame, hours: int = 24) -> DataFrame:
     same = (F.when(F.col("etag").isNotNull(), F.coalesce(F.col("etag") == F.col("hit.etag"), F.lit(False)))
             .when(F.col("modified").isNotNull(), F.coalesce(F.col("modified") == F.col("hit.modified"), F.lit(False)))
             .otherwise(True))
-    found.select("record_id", F.col("hit.record_id").alias("response_id"),
-                 F.when(F.col("hit").isNull(), "no response").when(same, "resolved").otherwise("changed")
-                 .alias("outcome")).distinct().write.parquet(f"{folder}/found")
+    outcome = F.when(F.col("hit").isNull(), "no response").when(same, "resolved").otherwise("changed")
+    found.select("record_id", "visit.url", "captured_at", "visit.headers", "address", F.col("hit.record_id").alias("response_id"),
+                 F.col("hit.captured_at").alias("stored_at"), outcome.alias("outcome")).write.parquet(f"{folder}/found")
     found = records.sparkSession.read.parquet(f"{folder}/found")
-    stored = r.where(full).select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "body").dropDuplicates(["response_id"])
+    stored = (r.where(full & placed).select(F.col("record_id").alias("response_id"), "address", F.col("captured_at").alias("stored_at"),
+                                            F.col("headers").alias("stored"), "body")
+              .dropDuplicates(["response_id", "address", "stored_at"]))
     updates = F.map_filter("headers", lambda k, _: k.isin(*UPDATED_BY_304))
     kept = F.map_filter("stored", lambda k, _: ~F.map_contains_key(updates, k))
-    revisits = r.where(F.col("kind") == "revisit").select("record_id", "url", "captured_at", "headers")
-    matched = revisits.join(found, "record_id", "left").withColumn("outcome", F.coalesce("outcome", F.lit("no response")))
-    resolved = matched.where("outcome = 'resolved'").join(stored, "response_id")
-    rest = matched.where("outcome != 'resolved'")
-    return (resolved.select("record_id", "url", "captured_at", "response_id", "outcome",
+    same_response = (F.col("f.response_id").eqNullSafe(F.col("s.response_id")) & (F.col("f.address") == F.col("s.address"))
+                     & (F.col("f.stored_at") == F.col("s.stored_at")))
+    resolved = found.where("outcome = 'resolved'").alias("f").join(stored.alias("s"), same_response)
+    lost = r.where(revisit & ~placed).withColumn("response_id", F.lit(None).cast(r.schema["record_id"].dataType)) \
+        .withColumn("outcome", F.lit("no response"))
+    shown = ["record_id", "url", "captured_at", "response_id", "outcome"]
+    rest = found.where("outcome != 'resolved'").select(*shown).unionByName(lost.select(*shown))
+    return (resolved.select("record_id", "url", "captured_at", "f.response_id", "outcome",
                             F.map_concat(kept, updates).alias("headers"), "body")
-            .unionByName(rest.select("record_id", "url", "captured_at", "response_id", "outcome",
-                                     F.lit(None).cast("map<string,string>").alias("headers"),
+            .unionByName(rest.select(*shown, F.lit(None).cast("map<string,string>").alias("headers"),
                                      F.lit(None).cast(records.schema["body"].dataType).alias("body"))))

@@ -211,3 +211,30 @@ def test_revisits_take_the_latest_earlier_response(spark):
         7: ("no response", None)}
     assert got[2].headers == {"etag": 'W/"1"', "date": "later", "x": "a"}
     assert spark.range(1).select(canonical_url(F.lit("HTTP://WWW.b.org/P?q=1#f"))).first()[0] == "b.org/P?q=1"
+
+
+def test_revisits_match_a_search_through_all_responses(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):  # made-up captures, half of them of one page, with repeated ids, times and whole rows
+        page = "https://a.org/hot" if rng.random() < 0.5 else f"https://a.org/{rng.randrange(20)}"
+        version = str(rng.randrange(2))
+        headers = rng.choice([{"ETag": version}, {"Last-Modified": version}, {}, None])
+        full = rng.random() < 0.4
+        rows.append((rng.randrange(400) if not full else 1000 + i, page, rng.randrange(1, 400) * 3600,
+                     "response" if full else "revisit", headers, f"body {i}" if full else None))
+    rows += [r for r in rows if r[3] == "revisit"][:20]
+
+    def resolve(row):
+        earlier = [r for r in rows if r[3] == "response" and r[1] == row[1] and r[2] < row[2]]
+        if not earlier:
+            return row[0], row[2], "no response", None
+        hit = max(earlier, key=lambda r: (r[2], r[0]))
+        same = all((hit[4] or {}).get(k) == v for k, v in (row[4] or {}).items())
+        return row[0], row[2], "resolved" if same else "changed", hit[5] if same else None
+
+    table = spark.createDataFrame(rows, "record_id long, url string, t long, kind string, headers map<string,string>, "
+                                        "body string").withColumn("captured_at", F.timestamp_seconds("t"))
+    got = resolve_revisits(table).select("record_id", F.unix_seconds("captured_at"), "outcome", "body").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted((resolve(r) for r in rows if r[3] == "revisit"), key=repr)
+    assert resolve_revisits(table.limit(0)).count() == 0
