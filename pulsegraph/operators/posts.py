@@ -256,7 +256,8 @@ def hot_post_scores(counts: DataFrame, decay: float = 8.0, half_life: float = 8.
                     base: float = 3.0) -> DataFrame:
     """Best card post per owner by follower and non-follower like surprise,
     ``sum((n + 1) * ln((n + 1) / base))`` over the classes with likes, with
-    an exponential time decay."""
+    an exponential time decay. A post without any like in the run is not
+    trending, however low the score of the owner's other posts is."""
     scored = counts.withColumn("score", surprise(F.col("n_f"), base) + surprise(F.col("n_o"), base))
     best = top_k(scored, ["owner_id"], [F.col("score").desc(), F.col("post_id")], 1)
     factor = math.exp(-math.log(2) * abs(decay) / half_life)
@@ -382,10 +383,11 @@ def dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def als_factors(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.1,
-                seed: int = 7, implicit: bool = False) -> tuple[DataFrame, DataFrame]:
+                seed: int = 7, implicit: bool = False, alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Fit ALS on (user_id, post_id, rating) and return the factor
     tables ``(user_id, uf)`` and ``(post_id, pf)``. With ``implicit`` a pair without a
-    rating counts as weak dislike, which suits ratings that only tell of likes.
+    rating counts as weak dislike, which suits ratings that only tell of likes; a like
+    then weighs ``1 + alpha`` times as much as a missing one.
 
     ALS needs 32-bit ids, so users and posts are mapped to dense indexes
     first and mapped back afterwards.
@@ -395,7 +397,7 @@ def als_factors(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: f
     items = dense_index(ratings, "post_id", "i")
     train = ratings.join(users, "user_id").join(items, "post_id").select("u", "i", "rating")
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="u", itemCol="i",
-              ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=implicit)
+              ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=implicit, alpha=alpha)
     model = als.fit(train)
     uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf")).join(users, "u")
     pf = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("pf")).join(items, "i")
@@ -404,16 +406,19 @@ def als_factors(ratings: DataFrame, rank: int = 10, iterations: int = 10, reg: f
 
 def als_post_recs(ratings: DataFrame, likes: DataFrame, posts: DataFrame, min_likes: int = 5,
                   rank: int = 10, iterations: int = 10, reg: float = 0.1, min_score: float = 0.5,
-                  k: int = 100, seed: int = 7) -> DataFrame:
+                  k: int = 100, seed: int = 7, alpha: float = 40.0) -> DataFrame:
     """Fit ALS on the ratings and score the tag-matched candidates; top ``k``
     per user with score at least ``min_score``.
 
+    Ratings only tell of likes, so posts that a user did not like count as weak
+    dislikes (``alpha`` as in ``als_factors``). Scores near 1 mean a likely like.
+
     The factor vectors join the two small sides before the candidate pairs
     are expanded, and each pair is scored by a built-in dot product, so the
     expanded pairs are never shuffled for scoring. Users and posts unseen in
     training have no factors and get no recommendations.
     """
-    uf, pf = als_factors(ratings, rank, iterations, reg, seed)
+    uf, pf = als_factors(ratings, rank, iterations, reg, seed, implicit=True, alpha=alpha)
     cands = als_candidates(likes, posts, min_likes, users=uf, items=pf)
     # the rank is fixed, so the dot product is a plain sum that whole-stage
     # code generation compiles

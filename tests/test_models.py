@@ -4,6 +4,9 @@ and recovery of planted structure with fixed seeds."""
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from pulsegraph.operators import clustering, health, posts
 
 
@@ -91,7 +94,8 @@ def test_behaviour_clusters_separate_planted_groups(spark):
     assert agree >= 0.9 * len(out)
 
 
-def test_als_factors_rank_held_out_likes_of_the_same_group_higher(spark):
+@pytest.mark.parametrize("implicit", [False, True])
+def test_als_factors_rank_held_out_likes_of_the_same_group_higher(spark, implicit):
     rnd = random.Random(5)
     group_a_posts, group_b_posts = list(range(500, 530)), list(range(600, 630))
     train, held = [], []
@@ -103,7 +107,7 @@ def test_als_factors_rank_held_out_likes_of_the_same_group_higher(spark):
     # a few cross-group likes, so that both groups are linked
     train += [(2000, 600, 1.0), (2021, 500, 1.0)]
     ratings = spark.createDataFrame(train, "user_id bigint, post_id bigint, rating double")
-    uf, pf = posts.als_factors(ratings, rank=4, iterations=15, reg=0.05, seed=11)
+    uf, pf = posts.als_factors(ratings, rank=4, iterations=15, reg=0.05, seed=11, implicit=implicit, alpha=40.0)
     uf = {r.user_id: r.uf for r in uf.collect()}
     pf = {r.post_id: r.pf for r in pf.collect()}
 
@@ -123,3 +127,16 @@ def test_dense_index_is_dense_and_one_to_one(spark):
     idx = posts.dense_index(ids.repartition(5), "post_id", "i").collect()
     assert sorted(r.i for r in idx) == list(range(500))
     assert len({r.post_id for r in idx}) == 500
+
+
+def test_trending_score_counts_followers_and_others_apart(spark):
+    likes = [(u, 1) for u in range(2000, 2007)] + [(3000, 3)]
+    cards = spark.createDataFrame([(1, 1100), (2, 1100), (3, 1200), (4, 1200), (5, 1300)], "post_id long, owner_id long") \
+        .withColumn("type", F.lit("card"))
+    follows = [(1100, u) for u in range(2000, 2005)] + [(1200, 2000), (1300, 2000)]
+    counts = posts.class_counts(cards, spark.createDataFrame(likes, "user_id long, post_id long"),
+                                spark.createDataFrame(follows, "leader_id long, follower_id long"))
+    got = {r.owner_id: r for r in posts.hot_post_scores(counts).collect()}
+    assert (got[1100].post_id, round(got[1100].score, 6), round(got[1100].decayed, 6)) == (1, 4.158883, 2.079442)
+    # One like scores below zero, but a post without likes never takes its place.
+    assert got[1200].post_id == 3 and got[1200].score < 0 and set(got) == {1100, 1200}
