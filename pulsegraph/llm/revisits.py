@@ -32,6 +32,11 @@ def _header(headers: Column, name: str) -> Column:
     return F.try_element_at(headers, F.lit(name))
 
 
+def _key(record_id: str) -> Column:
+    """A record id as text that is never null."""
+    return F.coalesce(F.concat(F.lit("id "), F.col(record_id).cast("string")), F.lit("")).alias("response_key")
+
+
 def _lower_names(headers: str) -> Column:
     """A header map with names in lower case; of a repeated one the first counts."""
     entries = F.coalesce(F.map_entries(headers), F.array().cast("array<struct<key:string,value:string>>"))
@@ -91,19 +96,18 @@ def resolve_revisits(records: DataFrame, hours: int = 24) -> DataFrame:
     found.select("record_id", "visit.url", "captured_at", "visit.headers", "address", F.col("hit.record_id").alias("response_id"),
                  F.col("hit.captured_at").alias("stored_at"), outcome.alias("outcome")).write.parquet(f"{folder}/found")
     found = records.sparkSession.read.parquet(f"{folder}/found")
-    stored = (r.where(full & placed).select(F.col("record_id").alias("response_id"), "address", F.col("captured_at").alias("stored_at"),
-                                            F.col("headers").alias("stored"), "body")
-              .dropDuplicates(["response_id", "address", "stored_at"]))
+    # Deduplicated and joined on the same columns, so that bodies are shuffled once.
+    key = ["response_key", "address", "stored_at"]
+    stored = (r.where(full & placed).select(_key("record_id"), "address", F.col("captured_at").alias("stored_at"),
+                                            F.col("headers").alias("stored"), "body").dropDuplicates(key))
     updates = F.map_filter("headers", lambda k, _: k.isin(*UPDATED_BY_304))
     kept = F.map_filter("stored", lambda k, _: ~F.map_contains_key(updates, k))
-    same_response = (F.col("f.response_id").eqNullSafe(F.col("s.response_id")) & (F.col("f.address") == F.col("s.address"))
-                     & (F.col("f.stored_at") == F.col("s.stored_at")))
-    resolved = found.where("outcome = 'resolved'").alias("f").join(stored.alias("s"), same_response)
+    resolved = found.where("outcome = 'resolved'").select("*", _key("response_id")).join(stored, key)
     lost = r.where(revisit & ~placed).withColumn("response_id", F.lit(None).cast(r.schema["record_id"].dataType)) \
         .withColumn("outcome", F.lit("no response"))
     shown = ["record_id", "url", "captured_at", "response_id", "outcome"]
     rest = found.where("outcome != 'resolved'").select(*shown).unionByName(lost.select(*shown))
-    return (resolved.select("record_id", "url", "captured_at", "f.response_id", "outcome",
+    return (resolved.select("record_id", "url", "captured_at", "response_id", "outcome",
                             F.map_concat(kept, updates).alias("headers"), "body")
             .unionByName(rest.select(*shown, F.lit(None).cast("map<string,string>").alias("headers"),
                                      F.lit(None).cast(records.schema["body"].dataType).alias("body"))))
