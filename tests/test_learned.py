@@ -4,11 +4,12 @@ rows are made up for the tests."""
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import local_epoch_ms
 from pulsegraph.functions.ranking import numbered
-from pulsegraph.operators import churn, factors
+from pulsegraph.operators import churn, factors, posts
 
 
 def test_positions_in_a_sorted_table(spark):
@@ -86,3 +87,23 @@ def test_risk_without_history(spark):
     risks = _risks(spark, logins)
     assert risks.keys() == {1100, 1101} and 0 <= risks[1100][1] < risks[1101][1] <= 1
     assert _risks(spark, logins.limit(0)) == {}
+
+
+def test_best_products_of_a_tag_are_those_of_all_pairs():
+    rng = np.random.default_rng(3)
+    users, items = rng.standard_normal((40, 4)).astype(np.float32), rng.standard_normal((90, 4)).astype(np.float32)
+    tables = [pa.table({name: np.arange(len(v)), factor: list(v)}) for name, factor, v in (("user_id", "uf", users), ("post_id", "pf", items))]
+    found = posts._best_products(*tables, 5, 0.5).to_pandas()
+    for user, scores in enumerate(users @ items.T):
+        best = [i for i in np.argsort(-scores)[:5] if scores[i] >= 0.5]
+        assert sorted(found[found.user_id == user].post_id) == sorted(best)
+
+
+def test_best_of_a_large_block_are_those_of_a_full_sort():
+    rng = np.random.default_rng(4)
+    users, items = (rng.integers(-9, 10, (n, 4)).astype(np.float32) for n in (64, 3000))
+    parts = [pa.table({"kind": np.full(len(v), kind), "id": np.arange(len(v)), "other": pa.nulls(len(v), pa.int64()),
+                       "vector": pa.array(list(v), pa.list_(pa.float32()))}) for kind, v in ((0, users), (1, items))]
+    found = factors._best_of_block(pa.concat_tables(parts), 20).to_pandas()
+    for user, scores in enumerate(users @ items.T):
+        assert list(found[found.user_id == user].item_id) == list(np.argsort(-scores, kind="stable")[:20])
