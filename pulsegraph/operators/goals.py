@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, is_real, local_date,
-                                         norm_text, salted_join, top_k)
+                                         norm_text, top_k)
 
 
 def gender_goals(members: DataFrame, accounts: DataFrame, min_members: int = 30,
@@ -27,15 +27,19 @@ def gender_goal_recs(members: DataFrame, accounts: DataFrame, assigned: DataFram
                      min_id: int = REAL_USER_MIN_ID) -> DataFrame:
     """Every goal assigned to a real user's gender that they have not joined.
 
-    Gender has very few values, so each one holds a large share of all
-    users; the join is salted so one gender's users are spread over many
-    tasks.
+    The goals of a gender are sent to its users as a few arrays, from which those
+    already joined are taken out before they become rows. So the rows, which are
+    very many by nature, are never shuffled.
     """
     users = (accounts.where(is_real("user_id", min_id))
              .select("user_id", norm_text("gender").alias("gender")).where(F.col("gender").isNotNull()))
-    recs = salted_join(users, assigned.select("goal_id", "gender"), ["gender"])
-    return recs.join(members.select("user_id", "goal_id"), ["user_id", "goal_id"], "left_anti") \
-        .select("user_id", "goal_id", "gender")
+    goals = (assigned.groupBy("gender", F.pmod(F.xxhash64("goal_id"), F.lit(64)).alias("part"))
+             .agg(F.collect_list("goal_id").alias("goals")).drop("part"))
+    joined = (members.join(assigned.select("goal_id"), "goal_id", "left_semi")
+              .groupBy("user_id").agg(F.collect_set("goal_id").alias("joined")))
+    left = F.when(F.col("joined").isNull(), F.col("goals")).otherwise(F.array_except("goals", "joined"))
+    return (users.join(joined, "user_id", "left").join(F.broadcast(goals), "gender")
+            .select("user_id", F.explode(left).alias("goal_id"), "gender"))
 
 
 def peer_goal_recs(members: DataFrame, size_range=(10, 800), min_shared: int = 2, k: int = 100) -> DataFrame:
