@@ -1,9 +1,10 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from pulsegraph.functions.shared_keys import top_shared
+from pulsegraph.functions.shared_keys import best_listed, top_shared
 
 
 @pytest.mark.parametrize("heavy_pairs", [40, 10**9])
@@ -32,3 +33,38 @@ def test_items_that_share_only_common_keys_are_found(spark):
     known = spark.range(20).selectExpr("7L as u", "id as i")
     rows = top_shared(left, right, "key", "u", "i", 3, "n", known, heavy_pairs=1000).collect()
     assert len(rows) == 900 and {r.i for r in rows if r.u == 7} == {20, 21, 22} and {r.i for r in rows if r.u == 8} == {0, 1, 2}
+
+
+def exchanges(df):
+    return re.findall(r"hashpartitioning\(([^()]*)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("heavy_pairs", [500, 10**9])
+def test_single_pairs_are_not_shuffled(spark, heavy_pairs):
+    left = spark.range(300).selectExpr("id as u", "id % 7 * (id % 3) as key")
+    right = spark.range(300).selectExpr("id % 7 * (id % 3) as key", "id as i")
+    known = spark.range(20).selectExpr("7L as u", "id as i")
+    sent = exchanges(top_shared(left, right, "key", "u", "i", 3, "n", known, heavy_pairs=heavy_pairs))
+    assert sent and not [keys for keys in sent if re.match(r"u#\d+L, i#\d+L", keys)]
+
+
+@pytest.mark.parametrize("scores", [1, 4, 1000])
+def test_best_listed_equals_a_look_at_every_list(spark, scores):
+    rng = random.Random(scores)
+    # User 0 has every group, user 1 knows nearly all items, and the others have a few groups.
+    members = {(u, g) for u in range(40) for g in range(50) if u == 0 or rng.random() < 0.2}
+    lists = {(g, i): rng.randrange(scores) for g in range(50) for i in range(400) if rng.random() < 0.15}
+    known = {(u, i) for u in range(45) for i in range(400) if rng.random() < (0.98 if u == 1 else 0.1)}
+    want = []
+    for u in range(40):
+        best = {}
+        for (g, i), s in lists.items():
+            if (u, g) in members and (u, i) not in known:
+                best[i] = max(s, best.get(i, 0))
+        want += [(u, i, -s) for s, i in sorted((-s, i) for i, s in best.items())[:12]]
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in
+              ((sorted(members), "u long, g long"), ([(g, i, s) for (g, i), s in lists.items()], "g long, i long, s long"),
+               (sorted(known) * 2, "u long, i long"))]
+    got = best_listed(frames[0], frames[1], "g", "u", "i", "s", 12, frames[2])
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert not [keys for keys in exchanges(got) if re.match(r"u#\d+L, i#\d+L", keys)]
