@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.common import (REAL_USER_MIN_ID, is_real, local_date,
-                                         norm_text, top_k)
+                                         norm_text, tasks_for, top_k)
 
 
 def gender_goals(members: DataFrame, accounts: DataFrame, min_members: int = 30,
@@ -46,15 +46,26 @@ def peer_goal_recs(members: DataFrame, size_range=(10, 800), min_shared: int = 2
     """Goals of peers who share at least ``min_shared`` mid-sized goals.
 
     Only goals with at most ``size_range[1]`` members are paired, which
-    bounds the pairs per goal.
+    bounds the pairs per goal. Each member gets the goal's list of members, so
+    that no single pair is sent between tasks.
+
+    A peer offers at least the mid-sized goals that the user lacks. Once
+    closer peers offer ``k`` goals, peers who share fewer are left out.
     """
-    sizes = members.groupBy("goal_id").agg(F.count(F.lit(1)).alias("size"))
-    mid = members.join(sizes.where(F.col("size").between(*size_range)).select("goal_id"), "goal_id", "left_semi")
-    a = mid.select("goal_id", "user_id")
-    b = mid.select("goal_id", F.col("user_id").alias("peer_id"))
-    peers = (a.join(b, "goal_id").where(F.col("user_id") != F.col("peer_id"))
-             .groupBy("user_id", "peer_id").agg(F.count(F.lit(1)).alias("shared"))
+    sizes = (members.groupBy("goal_id").agg(F.count(F.lit(1)).alias("size"))
+             .where(F.col("size").between(*size_range)))
+    mid = members.join(sizes.select("goal_id"), "goal_id", "left_semi")
+    own = mid.groupBy("user_id").agg(F.count(F.lit(1)).alias("own"))
+    lists = (mid.join(own, "user_id").groupBy("goal_id")
+             .agg(F.sort_array(F.collect_list(F.struct(F.col("user_id").alias("peer_id"), "own"))).alias("peers")))
+    pairs = sizes.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0
+    met = (mid.join(lists, "goal_id").repartition(tasks_for(members.sparkSession, pairs), "user_id")
+           .select("user_id", F.inline("peers")).where(F.col("user_id") != F.col("peer_id")))
+    peers = (met.groupBy("user_id", "peer_id").agg(F.count(F.lit(1)).alias("shared"), F.max("own").alias("own"))
              .where(F.col("shared") >= min_shared))
+    closer = Window.partitionBy("user_id").orderBy(F.col("shared").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    peers = (peers.withColumn("offered", F.coalesce(F.sum(F.col("own") - F.col("shared")).over(closer), F.lit(0)))
+             .where(F.col("offered") < k).select("user_id", "peer_id", "shared"))
     offers = (peers.join(members.select(F.col("user_id").alias("peer_id"), "goal_id"), "peer_id")
               .join(members.select("user_id", "goal_id"), ["user_id", "goal_id"], "left_anti"))
     return top_k(offers, ["user_id"], [F.col("shared").desc(), F.col("goal_id"), F.col("peer_id")], k) \
