@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from pulsegraph.functions import common
 from pulsegraph.functions.shared_keys import best_listed, top_shared
 
 
@@ -68,3 +69,11 @@ def test_best_listed_equals_a_look_at_every_list(spark, scores):
     got = best_listed(frames[0], frames[1], "g", "u", "i", "s", 12, frames[2])
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert not [keys for keys in exchanges(got) if re.match(r"u#\d+L, i#\d+L", keys)]
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(common, "_PAIRS_PER_TASK", 1000)
+    left = spark.range(300).selectExpr("id as u", "id % 3 as key")
+    right = spark.range(300).selectExpr("id % 3 as key", "id as i")
+    # Three keys of 100 users and 100 items each.
+    assert any(re.fullmatch(r"u#\d+L, 30", keys) for keys in exchanges(top_shared(left, right, "key", "u", "i", 3, "n")))
