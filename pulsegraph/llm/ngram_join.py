@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.graph import connected_components
@@ -22,6 +22,10 @@ _SENT_IDS = 1_000_000
 _BITS = 1024
 # Nodes of a column that are compared with as many others in one step.
 _BLOCK = 256
+# Columns in which each node looks for partners at a time.
+_TURNS = 6
+# Columns before the present one by which a pair is known to have been found.
+_EARLIER = 4
 
 
 def _saved(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -196,18 +200,6 @@ def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(needed) if few else needed, "doc_id").select("node", "text")
 
 
-def _promising(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs that their sizes and their overlap within the prefixes allow.
-
-    Outside the prefixes, the set whose prefix ends first has at most
-    ``ceil(percent * size / 100) - 1`` entries left to share.
-    """
-    a, b = F.col("size_a"), F.col("size_b")
-    needed = F.ceil(percent * (a + b) / F.lit(100 + percent) - 1e-9)
-    left = F.greatest(*(F.ceil(percent * n / F.lit(100) - 1e-9) - 1 for n in (a, b)))
-    return pairs.where((100 * F.least(a, b) >= percent * F.greatest(a, b)) & (F.col("shared") + left >= needed))
-
-
 def _allowed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """In how many n-grams two linked sets of sizes ``a`` and ``b`` may differ;
     below 0 if sizes so different cannot be linked."""
@@ -215,28 +207,67 @@ def _allowed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return np.where(100 * np.minimum(a, b) >= percent * np.maximum(a, b), a + b - 2 * needed, -1)
 
 
-def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, draw: int | None) -> DataFrame:
-    """Pairs (a, b) of nodes with different labels that share a column and whose
-    sizes and signatures allow a link; with ``draw`` only one partner of each node,
-    another one for each number.
+def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """The entries of columns whose nodes are not all in one component yet, with
+    each node's ``label`` and each column's commonest label ``main``, whose nodes
+    fill ``main_blocks`` blocks and all others ``other_blocks``."""
+    entries = (entries.select("gram", "node", "size").join(labels.withColumnRenamed("v", "node"), "node", "left")
+               .withColumn("label", F.coalesce("label", "node")).repartition("gram"))
+    same_nodes = [F.bit_xor(F.xxhash64("node")).alias("one_hash"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("other_hash")]
+    columns = (entries.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("n"), *same_nodes)
+               .groupBy("gram").agg(F.sum("n").alias("nodes"), F.max(F.struct("n", "label")).alias("most"),
+                                    F.bit_xor("one_hash").alias("one_hash"), F.bit_xor("other_hash").alias("other_hash"))
+               .where(F.col("nodes") > F.col("most.n")))
+    # Columns with the same nodes would give the same pairs; one of them is enough.
+    columns = (columns.groupBy("nodes", "one_hash", "other_hash").agg(F.min(F.struct("gram", "most")).alias("x"))
+               .select("x.gram", F.col("x.most.label").alias("main"),
+                       F.ceil(F.col("x.most.n") / _BLOCK).cast("long").alias("main_blocks"),
+                       F.ceil((F.col("nodes") - F.col("x.most.n")) / _BLOCK).cast("long").alias("other_blocks")))
+    return entries.join(columns, "gram")
+
+
+def _likely_pairs(entries: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """For each node a few partners (a, b) that its size and signature allow.
+
+    Each node goes once to one of its columns in each of ``_TURNS`` turns: the one
+    that a random order of all columns puts first, so that nodes with much the same
+    columns meet. There it is compared with the nodes next to it, in blocks of
+    ``_BLOCK``. The cost is linear in the nodes, however large a group is.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turn, gram = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            new = np.flatnonzero((turn[1:] != turn[:-1]) | (gram[1:] != gram[:-1])) + 1
+            first = np.zeros(len(gram), np.int64)
+            first[new] = new
+            place = np.arange(len(gram)) - np.maximum.accumulate(first)
+            group = np.cumsum(place % _BLOCK == 0)
+            node, size, bits = batch.column(2).to_numpy(), batch.column(3).to_numpy(), _bits(batch.column(4))
+            yield _distinct(_two_partners(node, bits, *_alike(group, size, node, bits, percent)))
+
+    chosen = F.array(*(F.struct(F.lit(t).alias("turn"), F.min(F.struct(F.xxhash64("gram", F.lit(t)).alias("place"), "gram"))
+                                .alias("at")) for t in range(_TURNS)))
+    dealt = (entries.groupBy("node", "size").agg(chosen.alias("chosen")).join(signatures, "node")
+             .select("node", "size", "signature", F.explode("chosen").alias("x"))
+             .select("x.turn", "x.at.gram", "node", "size", "signature"))
+    order = ["turn", "gram", F.xxhash64("node", "turn")]
+    return (dealt.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(compared, "a long, b long"))
+
+
+def _all_pairs(entries: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of nodes with different labels that share a column and whose
+    sizes and signatures allow a link.
 
     The nodes of a column are dealt to blocks of about ``_BLOCK``, and every two
-    blocks are compared on their own, wherever Spark puts them. So no task holds
-    a whole column, and only pairs that pass leave it.
+    blocks are compared on their own, wherever Spark puts them; so no task holds a
+    whole column. Nodes with the column's main label have their own blocks, which
+    are only compared with those of the other nodes. Each node carries the
+    ``_EARLIER`` columns before this one: a pair that shares one of them was found there.
     """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Columns with much the same nodes give the same pairs, which leave a task once.
-        held, size = [], 0
-        for pairs in in_columns(batches):
-            held.append(pairs)
-            size += pairs.shape[1]
-            if size > 500_000:
-                yield _distinct(held)
-                held, size = [], 0
-        yield _distinct(held)
-
-    def in_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         waiting = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
@@ -247,60 +278,79 @@ def _pairs_in_blocks(entries: DataFrame, signatures: DataFrame, percent: int, dr
             end = int(new[-1]) if len(new) else 0
             waiting = rows.slice(end).combine_chunks()
             if end:
-                yield _compare(rows.slice(0, end), percent, draw)
+                yield _distinct(in_blocks(rows.slice(0, end)))
         if waiting is not None:
-            yield _compare(waiting, percent, draw)
-
-    columns = entries.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("long").alias("blocks"))
-    own, other = F.col("own"), F.col("other")
-    dealt = (entries.join(columns, "gram").join(signatures, "node")
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            yield _distinct(in_blocks(waiting))
+
+    def in_blocks(rows: pa.Table) -> np.ndarray:
+        gram, low, high, own, node, size, label = (rows.column(i).to_numpy() for i in range(7))
+        group = np.cumsum(np.concatenate(([True], (gram[1:] != gram[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))))
+        p, q = _alike(group, size, label, _bits(rows.column(7)), percent, own, low == high)
+        known = np.zeros(len(p), bool)
+        before = [rows.column(8 + i).fill_null(0).to_numpy() for i in range(_EARLIER)]
+        for one in before:
+            for two in before:
+                known |= (one[p] == two[q]) & (one[p] != 0)
+        return np.stack((node[p[~known]], node[q[~known]]))
+
+    by_node = Window.partitionBy("node").orderBy("gram")
+    earlier = [F.lag("gram", i + 1).over(by_node).alias(f"before_{i}") for i in range(_EARLIER)]
+    own, other, main = F.col("own"), F.col("other"), F.col("label") == F.col("main")
+    dealt = (entries.select("*", *earlier).join(signatures, "node")
+             .withColumn("own", F.when(main, -1 - F.pmod(F.xxhash64("node"), "main_blocks"))
+                         .otherwise(F.pmod(F.xxhash64("node"), "other_blocks")))
+             .withColumn("other", F.explode(F.sequence(F.when(main, F.lit(0).cast("long")).otherwise(-F.col("main_blocks")),
+                                                       F.col("other_blocks") - 1)))
              .select("gram", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
-                     "own", "node", "size", "label", "signature"))
-    pairs = (dealt.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
-             .mapInArrow(compared, "a long, b long"))
-    if draw is not None:
-        pairs = pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(draw))).alias("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                     "own", "node", "size", "label", "signature", *(f"before_{i}" for i in range(_EARLIER))))
+    return (dealt.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
+            .mapInArrow(compared, "a long, b long"))
+
 
+def _bits(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint64).reshape(-1, _BITS // 64)
 
-def _distinct(pairs: list[np.ndarray]) -> pa.RecordBatch:
-    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), np.int64)
+
+def _distinct(pairs: np.ndarray) -> pa.RecordBatch:
+    both = np.sort(pairs, axis=0)
+    a, b = np.unique(both, axis=1) if both.size else both
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _compare(rows: pa.Table, percent: int, draw: int | None) -> np.ndarray:
-    """Compare each row with all later ones of its pair of blocks: first with the
-    next row, then with the one after it, and so on, for all rows at once."""
-    gram, low, high, own, node, size, label = (rows.column(i).to_numpy() for i in range(7))
-    bits = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(node), -1)
-    order = runs.mix(node.view(np.uint64) ^ np.uint64(draw or 0))
-    partner, best = np.arange(len(node)), np.full(len(node), np.iinfo(np.uint64).max, np.uint64)
-    found = [np.zeros((2, 0), np.int64)]
-    left, step = np.arange(len(node)), 0
+def _alike(group: np.ndarray, size: np.ndarray, label: np.ndarray, bits: np.ndarray, percent: int,
+           own: np.ndarray | None = None, single: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Places of two rows of one group that have different labels and that sizes
+    and signatures allow to be linked. With ``own``, only rows of different blocks,
+    except in groups of a ``single`` block. Each row is compared with the next one,
+    then with the one after it, and so on, for all rows at once."""
+    ones, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    left, step = np.arange(len(group)), 0
     while len(left):
         step += 1
-        left = left[left + step < len(node)]
-        right = left + step
-        same = (gram[left] == gram[right]) & (low[left] == low[right]) & (high[left] == high[right])
-        left, right = left[same], right[same]
-        use = (label[left] != label[right]) & ((own[left] != own[right]) | (low[left] == high[left]))
-        p, q = left[use], right[use]
-        slack = _allowed(size[p], size[q], percent)
-        p, q, slack = p[slack >= 0], q[slack >= 0], slack[slack >= 0]
-        alike = np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64) <= slack
-        p, q = p[alike], q[alike]
-        if draw is None:
-            found.append(np.stack((node[p], node[q])))
-            continue
-        for one, two in ((p, q), (q, p)):
-            # A row occurs once in each of the two.
-            better = order[two] < best[one]
-            partner[one[better]], best[one[better]] = two[better], order[two[better]]
-    if draw is not None:
-        own = np.flatnonzero(partner != np.arange(len(node)))
-        found = [np.stack((node[own], node[partner[own]]))]
+        left = left[left + step < len(group)]
+        left = left[group[left] == group[left + step]]
+        use = label[left] != label[left + step]
+        if own is not None:
+            use &= (own[left] != own[left + step]) | single[left]
+        p = left[use]
+        slack = _allowed(size[p], size[p + step], percent)
+        p, slack = p[slack >= 0], slack[slack >= 0]
+        p = p[np.bitwise_count(bits[p] ^ bits[p + step]).sum(axis=1, dtype=np.int64) <= slack]
+        ones.append(p)
+        others.append(p + step)
+    return np.concatenate(ones), np.concatenate(others)
+
+
+def _two_partners(node: np.ndarray, bits: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Of the pairs of rows (p, q), two for each row: that with the closest
+    signature, which is the likeliest link, and that whose partner comes first in a
+    random order, so that most rows of a group choose the same one."""
+    one, two = np.concatenate((p, q)), np.concatenate((q, p))
+    found = [np.zeros((2, 0), np.int64)]
+    for key in (np.bitwise_count(bits[one] ^ bits[two]).sum(axis=1, dtype=np.int64), runs.mix(node[two].view(np.uint64))):
+        order = np.lexsort((key, one))
+        order = order[np.flatnonzero(np.diff(one[order], prepend=-1))]
+        found.append(np.stack((node[one[order]], node[two[order]])))
     return np.concatenate(found, axis=1)
 
 
@@ -321,16 +371,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     1. Each node keeps the few rarest entries one of which any partner must
        share. The ``common_grams`` commonest n-grams are broadcast to put them
        last; that number only decides the order, never the result.
-    2. Each node is compared with the first node of its columns that it shares
-       most with. That joins most copies of a text at a cost that is linear in
-       their number.
-    3. Columns whose nodes are all in one component are done. The others are
-       cut into blocks of nodes, and every two blocks are multiplied on their
-       own: pairs below the bounds that follow from their sizes are discarded
-       there. Each node is first compared in full with one partner in another
-       component, and again with another one as long as one in four is linked. So
-       large groups join by few pairs in few rounds. A last pass compares all
-       pairs that are left.
+    2. Nodes with much the same entries meet in blocks, and each is compared in
+       full with a few partners there. That joins most copies of a text at a cost
+       that is linear in their number.
+    3. Columns whose nodes are all in one component are done. In the others, all
+       pairs of nodes of different components are compared, block by block: pairs
+       below the bounds that follow from their sizes are discarded there.
     """
     folder = f"{checkpoint_root(docs.sparkSession)}/near_duplicates/{uuid.uuid4().hex}"
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -339,51 +385,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
               .orderBy(F.desc("n"), "gram").limit(common_grams).select("gram").toPandas()["gram"])
     common = common.to_numpy(np.int64).view(np.uint64)[::-1].copy()
     described = about.where("doc_id is not null").select("doc_id", "size", "node")
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    signatures = (about.where("node is not null").groupBy("node").agg(F.first("signature").alias("signature")))
+    nodes = _saved(about.where("node is not null").groupBy("node")
+                   .agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature")), folder, "nodes")
+    signatures = nodes.select("node", "signature")
 
-    entries = _saved(_prefixes(docs, "text", words, percent, common), folder, "entries")
+    entries = _saved(_prefixes(docs, "text", words, percent, common), folder, "entries").repartition("gram")
     columns = (entries.groupBy("gram").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
-               .where("head < tail").select("gram", "head"))
+               .where("head < tail").select("gram"))
     entries = _saved(entries.join(columns, "gram").distinct(), folder, "shared_entries")
 
-    sizes = entries.select(F.col("node").alias("b"), F.col("size").alias("size_b")).distinct()
-    best = (entries.where("node != head").groupBy("node", "size", "head").agg(F.count(F.lit(1)).alias("shared"))
-            .groupBy(F.col("node").alias("a"), F.col("size").alias("size_a"))
-            .agg(F.max_by("head", F.struct("shared", "head")).alias("b"), F.max("shared").alias("shared")))
-    best = _saved(_promising(best.join(sizes, "b"), percent).select("a", "b"), folder, "first_pairs")
-    links = _saved(_linked(best, _sets(_texts(docs, nodes, best), "text", words), percent), folder, "first_links")
-    labels = connected_components(links, "near_duplicates")
-
-    n, last = 0, False
-    while True:
-        grouped = (entries.select("gram", "node", "size").join(labels.withColumnRenamed("v", "node"), "node", "left")
-                   .withColumn("label", F.coalesce("label", "node")))
-        grouped = _saved(grouped, folder, f"grouped_{n}")
-        # Columns with the same nodes would give the same pairs; one of them is enough.
-        same_nodes = [F.count(F.lit(1)).alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("one_hash"),
-                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("other_hash")]
-        open_columns = (grouped.groupBy("gram")
-                        .agg(F.min("label").alias("low"), F.max("label").alias("high"), *same_nodes)
-                        .where("low < high").groupBy("nodes", "one_hash", "other_hash").agg(F.min("gram").alias("gram"))
-                        .select("gram"))
-        entries = _saved(grouped.join(open_columns, "gram", "left_semi"), folder, f"open_entries_{n}")
-        pairs = _saved(_pairs_in_blocks(entries, signatures, percent, None if last else n), folder, f"pairs_{n}")
-        more = _saved(_linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent), folder, f"links_{n}")
-        found = more.count()
-        if found:
-            links = links.unionByName(more)
-            labels = connected_components(links, "near_duplicates")
-        if last:
-            break
-        # Once few partners are linked, few pairs are left for the pass over all of them.
-        n, last = n + 1, found == 0 or 4 * found < pairs.count()
-
-    grouped = nodes.join(labels.withColumnRenamed("v", "node"), "node").select("node", "label", "first")
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = _saved(pairs.distinct(), folder, f"{name}_pairs")
+        return _saved(_linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent), folder, f"{name}_links")
+
+    labels = connected_components(linked(_likely_pairs(entries, signatures, percent), "likely"), "near_duplicates")
+    open_entries = _saved(_open_entries(entries, labels), folder, "open_entries")
+    more = linked(_all_pairs(open_entries, signatures, percent), "other")
+    if not more.isEmpty():
+        # The components found before are stars already.
+        stars = labels.select(F.col("v").alias("a"), F.col("label").alias("b"))
+        labels = connected_components(more.unionByName(stars), "near_duplicates")
+
+    grouped = (nodes.join(labels.withColumnRenamed("v", "node"), "node", "left")
+               .select("node", "first", F.coalesce("label", "node").alias("label")))
     smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
-    member = _saved(grouped.join(smallest, "label").select("node", "component_id")
-                    .unionByName(nodes.join(labels, nodes["node"] == labels["v"], "left_anti")
-                                 .select("node", F.col("first").alias("component_id"))), folder, "members")
+    member = _saved(grouped.join(smallest, "label").select("node", "component_id"), folder, "members")
     return (described.join(member, "node", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.coalesce("component_id", "doc_id").alias("component_id")))

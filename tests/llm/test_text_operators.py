@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulsegraph.llm import sketches
+from pulsegraph.llm import ngram_join, sketches
 from pulsegraph.llm.neighbours import NeighbourGraph
 from pulsegraph.llm.ngram_join import near_duplicates
 from pulsegraph.llm.packing import pack
@@ -67,6 +67,33 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_that_share_many_columns_leave_tasks_once(spark):
+    # 60 nodes share 40 columns; each column has one much larger node of its own.
+    rows = [(gram, node, 100) for gram in range(1, 41) for node in range(60)]
+    rows += [(gram, 1000 + gram, 5000) for gram in range(1, 41)]
+    entries = spark.createDataFrame(rows, "gram long, node long, size long")
+    signatures = entries.select("node", F.lit(bytes(128)).alias("signature")).distinct()
+    labels = spark.createDataFrame([], "v long, label long")
+    got = ngram_join._all_pairs(ngram_join._open_entries(entries, labels), signatures, 85)
+    pairs = sorted((min(r), max(r)) for r in got.collect())
+    assert pairs == [(a, b) for a in range(60) for b in range(a + 1, 60)]
+
+
+def test_large_groups_of_near_copies_are_joined(spark):
+    # Made-up texts: every copy has one or two words of its own, 15 others have twenty.
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(700):
+        own = list(base)
+        for k in range(20 if i >= 685 else 1 + i % 2):
+            own[rng.randrange(10, 140)] = f"own{i}x{k}"
+        rows.append((i, " ".join(own)))
+    got = {r.doc_id: r.component_id
+           for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert got == {i: i if i >= 685 else 0 for i in range(700)}
+
+
 def test_token_counts_and_packed_ids_match_the_library(docs, texts):
     counter = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, f"{TOKENIZERS}/word_bpe_49k.json").collect()}
