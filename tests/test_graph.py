@@ -122,6 +122,15 @@ def test_pagerank_matches_power_iteration_and_resumes(spark):
     assert again == got
 
 
+def test_pagerank_of_slow_graphs_needs_few_steps(spark):
+    # Two users with many followers pass their rank back and forth: plain steps take over 90.
+    rows = [(1, f) for f in range(100, 2100)] + [(1, 2), (2, 1), (2, 3), (4, 3)]
+    want = _pagerank_numpy([(f, l) for l, f in rows], tol=1e-9)
+    got = {r.user_id: r.rank for r in social.pagerank(_edges(spark, rows), max_rounds=40).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[v] - want[v]) for v in want) < 1e-3
+
+
 def test_also_followed_excludes_self_followed_and_disliked(spark):
     rows = [(l, f) for f in range(2000, 2010) for l in (1100, 1101, 1102)]
     rows += [(1100, 3000), (1101, 3001)]
