@@ -20,6 +20,8 @@ _COUNT_AT_ONCE = 2_000_000
 _SENT_IDS = 1_000_000
 # Bits of a set's signature, a power of two.
 _BITS = 1024
+# Classes of hashes whose n-grams are counted before whole sets are fetched, a power of two.
+_CLASSES = 2048
 # Nodes of a column that are compared with as many others in one step.
 _BLOCK = 256
 # Columns in which each node looks for partners at a time.
@@ -170,6 +172,41 @@ def _sets(docs: DataFrame, text: str, words: int) -> DataFrame:
     return docs.select("node", text).mapInArrow(found, "node long, grams binary")
 
 
+def _class_counts(docs: DataFrame, text: str, words: int) -> DataFrame:
+    """How many n-grams each document has in each of ``_CLASSES`` classes of hashes, as
+    bytes of at most 255: (node, size, counts)."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, counts = [], []
+            for grams in runs.word_shingle_sets(batch.column(1), words):
+                each = np.bincount((grams & np.uint64(_CLASSES - 1)).astype(np.int64), minlength=_CLASSES)
+                sizes.append(len(grams))
+                counts.append(np.minimum(each, 255).astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
+                                             ["node", "size", "counts"])
+
+    return docs.select("node", text).mapInArrow(found, "node long, size long, counts binary")
+
+
+def _close_pairs(pairs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their class counts allow to be linked. The counts never differ
+    by more than the sets do. Long texts have n-grams in every class, so their signatures
+    say little, but their counts still tell them apart."""
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([np.abs(np.subtract(*(np.frombuffer(x.as_buffer(), np.uint8).astype(np.int16) for x in both))).sum()
+                              for both in zip(batch.column(4), batch.column(5))], np.int64)
+            allowed = _allowed(batch.column(2).to_numpy(), batch.column(3).to_numpy(), percent)
+            yield batch.select([0, 1]).filter(pa.array(apart <= allowed))
+
+    left, right = (counts.select(F.col("node").alias(node), F.col("size").alias(f"{node}_size"), F.col("counts").alias(f"{node}_counts"))
+                   for node in ("a", "b"))
+    return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_size", "b_size", "a_counts", "b_counts")
+            .mapInArrow(checked, "a long, b long"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are at least ``percent`` alike."""
 
@@ -377,6 +414,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     3. Columns whose nodes are all in one component are done. In the others, all
        pairs of nodes of different components are compared, block by block: pairs
        below the bounds that follow from their sizes are discarded there.
+
+    Whole sets are only fetched for pairs that are still close when their n-grams
+    are counted by classes.
     """
     folder = f"{checkpoint_root(docs.sparkSession)}/near_duplicates/{uuid.uuid4().hex}"
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -396,6 +436,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         pairs = _saved(pairs.distinct(), folder, f"{name}_pairs")
+        counts = _saved(_class_counts(_texts(docs, nodes, pairs), "text", words), folder, f"{name}_counts")
+        pairs = _saved(_close_pairs(pairs, counts, percent), folder, f"{name}_close_pairs")
         return _saved(_linked(pairs, _sets(_texts(docs, nodes, pairs), "text", words), percent), folder, f"{name}_links")
 
     labels = connected_components(linked(_likely_pairs(entries, signatures, percent), "likely"), "near_duplicates")

@@ -79,6 +79,25 @@ def test_pairs_that_share_many_columns_leave_tasks_once(spark):
     assert pairs == [(a, b) for a in range(60) for b in range(a + 1, 60)]
 
 
+def test_only_close_pairs_of_long_texts_are_compared_in_full(spark, monkeypatch):
+    # Made-up texts: 20 long ones share only a passage, and one of them has a near copy.
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(900)]
+    rows = [(i, " ".join(passage + [f"w{rng.randrange(10 ** 6)}" for _ in range(4000)])) for i in range(20)]
+    rows.append((20, rows[7][1] + " one more word"))
+    compared = []
+    linked = ngram_join._linked
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 7 if i == 20 else i for i in range(21)}
+    assert sum(compared) == 1
+
+
 def test_large_groups_of_near_copies_are_joined(spark):
     # Made-up texts: every copy has one or two words of its own, 15 others have twenty.
     rng = random.Random(4)
