@@ -77,3 +77,7 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     right = spark.range(300).selectExpr("id % 3 as key", "id as i")
     # Three keys of 100 users and 100 items each.
     assert any(re.fullmatch(r"u#\d+L, 30", keys) for keys in exchanges(top_shared(left, right, "key", "u", "i", 3, "n")))
+
+
+def test_a_task_ranks_a_million_pairs_at_most(spark):
+    assert common.tasks_for(spark, 90_000_000) >= 90
